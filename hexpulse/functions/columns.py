@@ -35,7 +35,9 @@ def _cell_index_udf(resolution: int):
         lat_np = pd.to_numeric(lat, errors="coerce").to_numpy(dtype=np.float64, na_value=np.nan)
         lon_np = pd.to_numeric(lon, errors="coerce").to_numpy(dtype=np.float64, na_value=np.nan)
         cells = hexgrid.cells_from_degrees(lat_np, lon_np, resolution).astype(np.int64)
-        return pd.Series(pd.array(cells, dtype="Int64").where(cells != 0))
+        out = pd.Series(cells, dtype="Int64")
+        out[cells == 0] = pd.NA
+        return out
 
     return F.pandas_udf(cell_index, LongType())
 

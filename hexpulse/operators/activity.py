@@ -21,7 +21,8 @@ from hexpulse.functions.columns import (
 FEATURES = ["device_count", "record_count", "unique_days"]
 
 
-def placed_pings(pings: DataFrame, resolution: int = DEFAULT_RESOLUTION) -> DataFrame:
+def placed_pings(pings: DataFrame, resolution: int = DEFAULT_RESOLUTION,
+                 keep: tuple[str, ...] = ()) -> DataFrame:
     """Pings that can be placed in a cell and a day, with hex_id and day.
 
     Rows with null, NaN or infinite coordinates, or a null timestamp, are
@@ -30,6 +31,7 @@ def placed_pings(pings: DataFrame, resolution: int = DEFAULT_RESOLUTION) -> Data
     """
     kept = pings.where(has_position() & F.col("timestamp").isNotNull())
     return kept.select(
+        *keep,
         "device_id",
         cell_id("lat", "lon", resolution).alias("hex_id"),
         epoch_to_day("timestamp").alias("day"),

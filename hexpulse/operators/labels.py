@@ -107,23 +107,33 @@ def pseudo_label_counts(features: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def label_coverage(labels: DataFrame, targets: DataFrame, features: DataFrame) -> DataFrame:
-    """One row describing how labels and targets are covered by features."""
+    """One row describing how labels and targets are covered by features.
+
+    Label and target rows are stacked into one table, flagged by a left
+    join to the distinct featured cells, and counted in one aggregation.
+    """
     cells = features.select("hex_id").distinct().withColumn("_has", F.lit(True))
-    lab = labels.join(cells, "hex_id", "left").agg(
-        F.count(F.lit(1)).alias("label_rows"),
-        F.countDistinct("hex_id").alias("labelled_cells"),
-        F.count(nan_to_null("cost_of_living")).alias("usable_labels"),
-        F.count("_has").alias("labels_with_features"),
-        F.sum(F.when(F.col("hex_id") != F.lower(F.trim("hex_id")), 1).otherwise(0))
-        .cast("bigint").alias("unnormalised_ids"),
-    )
-    tgt = targets.join(cells, "hex_id", "left").agg(
-        F.count(F.lit(1)).alias("target_rows"),
-        F.count("_has").alias("targets_with_features"),
+    stacked = (labels.select(F.lit("label").alias("_kind"), "hex_id",
+                             nan_to_null("cost_of_living").alias("_value"))
+               .unionByName(targets.select(F.lit("target").alias("_kind"), "hex_id",
+                                           F.lit(None).cast("double").alias("_value"))))
+    flagged = stacked.join(cells, "hex_id", "left")
+    is_label = F.col("_kind") == "label"
+    is_target = F.col("_kind") == "target"
+    has = F.coalesce(F.col("_has"), F.lit(False))
+
+    def n(cond):
+        return F.count(F.when(cond, F.lit(1))).cast("bigint")
+
+    return flagged.agg(
+        n(is_label).alias("label_rows"),
+        F.countDistinct(F.when(is_label, F.col("hex_id"))).cast("bigint").alias("labelled_cells"),
+        n(is_label & F.col("_value").isNotNull()).alias("usable_labels"),
+        n(is_label & has).alias("labels_with_features"),
+        n(is_target).alias("target_rows"),
+        n(is_target & has).alias("targets_with_features"),
+        n(is_label & (F.col("hex_id") != F.lower(F.trim("hex_id")))).alias("unnormalised_ids"),
     )
-    return lab.crossJoin(tgt).select(
-        "label_rows", "labelled_cells", "usable_labels", "labels_with_features",
-        "target_rows", "targets_with_features", "unnormalised_ids")
 
 
 def distinct_features(saved: DataFrame) -> DataFrame:
@@ -154,3 +164,8 @@ def refreshed_features(saved: DataFrame, rebuilt: DataFrame) -> DataFrame:
     new = rebuilt.select("hex_id", *FEATURES, F.lit("new").alias("source"))
     kept = s.join(rebuilt.select("hex_id"), "hex_id", "left_anti").withColumn("source", F.lit("saved"))
     return new.unionByName(kept)
+
+
+def with_clipped(scored: DataFrame, score_col: str = "score", out: str = "clipped") -> DataFrame:
+    """Add the score clamped to [0, 1]; null and NaN scores stay missing."""
+    return scored.withColumn(out, clip_unit(score_col))

@@ -42,6 +42,11 @@ CELL_TARGETS = _schema(("hex_id", StringType()), ("district", StringType()))
 DAILY_ACTIVITY = _schema(("hex_id", StringType()), ("day", DateType()),
                          ("device_count", LongType()), ("record_count", LongType()))
 
+LANDED = _schema(("device_id", LongType()), ("lat", DoubleType()), ("lon", DoubleType()),
+                 ("timestamp", LongType()), ("hex_id", StringType()), ("day", DateType()))
+BATCHED_PARTIALS = _schema(("batch_no", LongType()), ("hex_id", StringType()), ("day", DateType()),
+                           ("device_count", LongType()), ("record_count", LongType()))
+
 SCHEMAS = {
     "pings": PINGS,
     "daily_partials": DAILY_PARTIALS,
@@ -121,6 +126,16 @@ def read_csv_checked(spark: SparkSession, path: str, declared: StructType,
     return raw.select(*cols)
 
 
+def with_row_identity(df: DataFrame) -> DataFrame:
+    """Add _file and _row, the stored position of each row of a file scan.
+
+    Together they identify a row even among exact copies, independent of how
+    Spark splits the files into tasks.
+    """
+    return df.select("*", F.col("_metadata.file_path").alias("_file"),
+                     F.col("_metadata.row_index").alias("_row"))
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     """Replace path with df as CSV with a header line."""
     out = df.coalesce(1) if single_file else df
@@ -173,3 +188,62 @@ def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of df by checkpointing it to the shared folder."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def _first_line(spark: SparkSession, path: str) -> str:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = fs.open(p)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        return reader.readLine() or ""
+    finally:
+        stream.close()
+
+
+def read_csv_by_name(spark: SparkSession, paths: list[str], declared: StructType) -> DataFrame:
+    """Read CSV files whose columns come in different orders, aligned by name.
+
+    A multi-file CSV read binds columns by position, so files are grouped by
+    their header line (one small read per file) and each group is read with
+    its own column order; the groups are then unioned by name.
+    """
+    groups: dict[str, list[str]] = {}
+    for path in paths:
+        groups.setdefault(_first_line(spark, path).strip(), []).append(path)
+    frames = [read_csv_checked(spark, group, declared, multiline=False) for group in groups.values()]
+    if not frames:
+        return spark.createDataFrame([], declared)
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
+def append_shard(spark: SparkSession, table_path: str, shard: DataFrame,
+                 declared: StructType = DAILY_PARTIALS) -> bool:
+    """Append one shard of daily partials to a table partitioned by shard_no.
+
+    The shard's schema is checked first.  If the table already holds any row
+    with one of the shard's shard_no values, nothing is written (a restart
+    after a completed append is a no-op); returns whether rows were added.
+    Spark's job commit makes the append all-or-nothing.
+    """
+    check_schema(shard.schema, declared, "shard")
+    numbers = [r["shard_no"] for r in shard.select("shard_no").distinct().collect()]
+    try:
+        existing = spark.read.schema(declared).parquet(table_path)
+        if existing.where(F.col("shard_no").isin(numbers)).limit(1).count() > 0:
+            return False
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+    shard.select(*[F.col(f.name).cast(f.dataType) for f in declared.fields]).write.mode(
+        "append").partitionBy("shard_no").parquet(table_path)
+    return True
+
+
+def is_local(path: str) -> bool:
+    """True for a path on this machine's file system."""
+    return "://" not in path or path.startswith("file:")
