@@ -76,7 +76,7 @@ class ForestSettings:
             minInstancesPerNode=self.min_instances(),
             featureSubsetStrategy=str(self.features_per_split()),
             maxBins=256, impurity="variance", bootstrap=True, subsamplingRate=1.0,
-            seed=self.seed)
+            cacheNodeIds=True, maxMemoryInMB=128, seed=self.seed)
 
 
 PREDICTION_FOREST = ForestSettings()
@@ -97,6 +97,8 @@ def tuning_grid(seed: int = 42) -> list[ForestSettings]:
 
 
 _ASSEMBLER = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="error")
+_FILLED = [f"_filled_{c}" for c in FEATURES]
+_SCORING_ASSEMBLER = VectorAssembler(inputCols=_FILLED, outputCol="features", handleInvalid="error")
 
 
 def assemble(rows: DataFrame) -> DataFrame:
@@ -139,9 +141,10 @@ def fit_forest(train_rows: DataFrame, settings: ForestSettings = PREDICTION_FORE
 
 def score(model: RandomForestRegressionModel, rows: DataFrame, out: str = "score") -> DataFrame:
     """Add the unclipped prediction; missing features are read as 0."""
-    filled = rows.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in FEATURES})
+    filled = rows.withColumns({f: F.coalesce(F.col(c).cast("double"), F.lit(0.0))
+                               for f, c in zip(_FILLED, FEATURES)})
     keep = rows.columns
-    return model.transform(_ASSEMBLER.transform(filled)).select(
+    return model.transform(_SCORING_ASSEMBLER.transform(filled)).select(
         *[F.col(c) for c in keep], F.col("prediction").alias(out))
 
 
@@ -171,34 +174,65 @@ def describe_trees(model: RandomForestRegressionModel) -> list[tuple[int, int, i
     return [(i, int(t.depth), int((t.numNodes + 1) // 2)) for i, t in enumerate(model.trees)]
 
 
+def _tree_chunks(counts: list[int]) -> list[int]:
+    """Sizes of nested tree chunks whose running sums are the given counts."""
+    out, prev = [], 0
+    for n in sorted(set(counts)):
+        out.append(n - prev)
+        prev = n
+    return out
+
+
 def fold_scores(folded: DataFrame, candidates: list[ForestSettings], k: int = 5,
-                parallelism: int = 4) -> dict[tuple, list[tuple[int, int, float]]]:
+                parallelism: int = 3) -> dict[tuple, list[tuple[int, int, float]]]:
     """Validation MSE of each distinct MLlib setting on each of k folds.
 
     folded holds training rows with a fold column.  Candidates that map to
-    the same MLlib forest are fitted once, and each fold's training rows are
-    laid out and cached once for all settings.  Fits run as concurrent Spark
-    jobs from a small thread pool, as Spark's own cross-validator does.
+    the same MLlib forest are scored once.  Candidates that differ only in
+    their number of trees share trees: for counts 100, 300, 500 and 1000 the
+    fold fits chunks of 100, 200, 200 and 500 trees (seeds seed, seed + 1,
+    ...), and the n-tree forest is the union of the chunks up to n.  A
+    forest predicts the mean of its trees, so the union's prediction is the
+    tree-weighted mean of the chunk predictions, and one aggregation scores
+    every count of a fold.  Each fold's training rows are laid out and cached
+    once; fits run as concurrent Spark jobs from a small thread pool, as
+    Spark's own cross-validator does.
     Returns {mllib_key: [(fold, n_validation, mse), ...]} in fold order.
     """
     folded = folded.select("hex_id", *FEATURES, LABEL, "fold")
-    distinct = {c.mllib_key(): c for c in candidates}
+    groups: dict[tuple, tuple[ForestSettings, set[int]]] = {}
+    for c in candidates:
+        _, depth, inst, feats = c.mllib_key()
+        base, counts = groups.setdefault((depth, inst, feats), (c, set()))
+        counts.add(c.n_estimators)
     sizes = {r["fold"]: r["n"] for r in folded.groupBy("fold").agg(
         F.count(F.lit(1)).alias("n")).collect()}
     train = {f: prepare(folded.where(F.col("fold") != f)) for f in range(k)}
-    held = {f: folded.where(F.col("fold") == f).cache() for f in range(k)}
-    tasks = [(key, f) for f in range(k) for key in distinct]
+    held = {f: assemble(folded.where(F.col("fold") == f)).cache() for f in range(k)}
+    tasks = [(g, f) for f in range(k) for g in groups]
 
     def run(task):
-        key, f = task
-        model = fit_prepared(train[f], distinct[key])
-        return key, f, mse(score(model, held[f]))
-
-    out: dict[tuple, list[tuple[int, int, float]]] = {key: [] for key in distinct}
+        g, f = task
+        base, counts = groups[g]
+        counts = sorted(counts)
+        chunks = _tree_chunks(counts)
+        scored = held[f]
+        for i, n in enumerate(chunks):
+            model = fit_prepared(train[f], replace(base, n_estimators=n, seed=base.seed + i))
+            scored = model.transform(scored).withColumnRenamed("prediction", f"_p{i}")
+        errors = []
+        for j, total in enumerate(counts):
+            pred = sum(F.col(f"_p{i}") * F.lit(chunks[i]) for i in range(j + 1)) / F.lit(total)
+            errors.append(F.avg(F.pow(F.col(LABEL) - pred, 2)).alias(f"_mse{j}"))
+        row = scored.agg(*errors).first()
+        return [((n, *g), f, float(row[f"_mse{j}"] or 0.0)) for j, n in enumerate(counts)]
+
+    out: dict[tuple, list[tuple[int, int, float]]] = {}
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            for key, f, value in pool.map(run, tasks):
-                out[key].append((f, int(sizes.get(f, 0)), float(value)))
+            for results in pool.map(run, tasks):
+                for key, f, value in results:
+                    out.setdefault(key, []).append((f, int(sizes.get(f, 0)), value))
     finally:
         for frame in (*train.values(), *held.values()):
             frame.unpersist()

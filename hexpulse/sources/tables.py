@@ -247,3 +247,12 @@ def append_shard(spark: SparkSession, table_path: str, shard: DataFrame,
 def is_local(path: str) -> bool:
     """True for a path on this machine's file system."""
     return "://" not in path or path.startswith("file:")
+
+
+def list_files(spark: SparkSession, folder: str, prefix: str = "part-") -> list[str]:
+    """Full paths of the files in folder whose names start with prefix."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(s.getPath().toString() for s in fs.listStatus(p)
+                  if s.isFile() and s.getPath().getName().startswith(prefix))
