@@ -96,14 +96,16 @@ def tuning_grid(seed: int = 42) -> list[ForestSettings]:
         GRID_TREES, GRID_DEPTHS, GRID_SPLITS, GRID_LEAVES, GRID_FEATURES)]
 
 
-_ASSEMBLER = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="error")
 _FILLED = [f"_filled_{c}" for c in FEATURES]
-_SCORING_ASSEMBLER = VectorAssembler(inputCols=_FILLED, outputCol="features", handleInvalid="error")
+
+
+def _assembler(cols: list[str]) -> VectorAssembler:
+    return VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="error")
 
 
 def assemble(rows: DataFrame) -> DataFrame:
     """Add the unscaled feature vector [device_count, record_count, unique_days]."""
-    return _ASSEMBLER.transform(rows.withColumns({c: F.col(c).cast("double") for c in FEATURES}))
+    return _assembler(FEATURES).transform(rows.withColumns({c: F.col(c).cast("double") for c in FEATURES}))
 
 
 def feature_vectors(rows: DataFrame) -> DataFrame:
@@ -144,7 +146,7 @@ def score(model: RandomForestRegressionModel, rows: DataFrame, out: str = "score
     filled = rows.withColumns({f: F.coalesce(F.col(c).cast("double"), F.lit(0.0))
                                for f, c in zip(_FILLED, FEATURES)})
     keep = rows.columns
-    return model.transform(_SCORING_ASSEMBLER.transform(filled)).select(
+    return model.transform(_assembler(_FILLED).transform(filled)).select(
         *[F.col(c) for c in keep], F.col("prediction").alias(out))
 
 

@@ -12,6 +12,7 @@ than recomputed, which also cuts the lineage for later steps.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,12 +76,12 @@ def ingest(spark: SparkSession, pings: DataFrame, out_dir: str,
     """
     checked = pings.withColumn("reason", quality.ingest_reason())
     (checked.where(F.col("reason").isNotNull())
-     .write.mode("overwrite").parquet(f"{out_dir}/quarantine"))
+     .write.parquet(f"{out_dir}/quarantine"))
     clean = checked.where(F.col("reason").isNull()).select(
         "device_id", "lat", "lon", "timestamp",
         cell_id("lat", "lon", resolution).alias("hex_id"),
         utc_day("timestamp").alias("day"))
-    clean.write.mode("overwrite").partitionBy("day").parquet(f"{out_dir}/clean")
+    clean.write.partitionBy("day").parquet(f"{out_dir}/clean")
     return read_landed(spark, f"{out_dir}/clean")
 
 
@@ -248,10 +249,12 @@ def compact_shards(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def sink_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write partials as CSV and as Parquet, read both back with the declared schema."""
-    out = _out(spark, "sink_roundtrip", out_dir)
+    # The outputs live in a folder made by this run, so replacing them can
+    # never remove anything the caller owns.
+    out = f"{_out(spark, 'sink_roundtrip', out_dir)}/{uuid.uuid4().hex}"
     partials = _partials(spark, data_dir)
-    tables.write_csv(partials, f"{out}/csv")
-    tables.write_parquet(partials, f"{out}/parquet")
+    tables.write_csv(partials, f"{out}/csv", mode="overwrite")
+    tables.write_parquet(partials, f"{out}/parquet", mode="overwrite")
     from_csv = tables.read_csv_checked(spark, f"{out}/csv", tables.DAILY_PARTIALS, multiline=False)
     from_parquet = tables.read_parquet_checked(spark, f"{out}/parquet", tables.DAILY_PARTIALS)
     return (from_csv.select(F.lit("csv").alias("format"), "*")

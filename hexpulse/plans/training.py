@@ -398,7 +398,7 @@ def tune(spark: SparkSession, rows: DataFrame, out: str):
     ranked = _ranked(grid, scores)
     best = _best(ranked)
     model = forest.fit_forest(fitting, ranked[best][0])
-    model.write().overwrite().save(f"{out}/best_model")
+    model.write().save(f"{out}/best_model")
     c, m = ranked[best]
     jobs.write_report(spark, f"{out}/best_settings.json", {
         "candidate": best, "n_estimators": c.n_estimators, "max_depth": c.max_depth,

@@ -136,19 +136,19 @@ def with_row_identity(df: DataFrame) -> DataFrame:
                      F.col("_metadata.row_index").alias("_row"))
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
-    """Replace path with df as CSV with a header line."""
+def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> str:
+    """Write df as CSV with a header line; by default path must not exist yet."""
     out = df.coalesce(1) if single_file else df
-    (out.write.mode("overwrite").option("header", True).option("escape", '"')
+    (out.write.mode(mode).option("header", True).option("escape", '"')
      .option("quoteAll", False).option("emptyValue", '""').csv(path))
     return path
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                  single_file: bool = False) -> str:
-    """Replace path with df as Parquet."""
+                  single_file: bool = False, mode: str = "errorifexists") -> str:
+    """Write df as Parquet; by default path must not exist yet."""
     out = df.coalesce(1) if single_file else df
-    writer = out.write.mode("overwrite")
+    writer = out.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
