@@ -76,7 +76,7 @@ class ForestSettings:
             minInstancesPerNode=self.min_instances(),
             featureSubsetStrategy=str(self.features_per_split()),
             maxBins=256, impurity="variance", bootstrap=True, subsamplingRate=1.0,
-            cacheNodeIds=True, maxMemoryInMB=128, seed=self.seed)
+            cacheNodeIds=True, maxMemoryInMB=32, seed=self.seed)
 
 
 PREDICTION_FOREST = ForestSettings()
