@@ -13,7 +13,8 @@ needed to split, rows per leaf, features tried per split) and translated:
 * An unlimited depth becomes MLlib's maximum of 30.
 
 Bootstrap weights in MLlib depend on which partition a row sits in, so the
-training rows are hash-partitioned into a fixed number of partitions and
+training rows are hash-partitioned into a number of partitions set by their
+count and
 sorted before fitting; the same input and seed then give the same trees on
 any cluster.
 """
@@ -38,7 +39,10 @@ from hexpulse.functions.columns import clip_unit
 FEATURES = ["device_count", "record_count", "unique_days"]
 LABEL = "cost_of_living"
 MLLIB_MAX_DEPTH = 30
-FIT_PARTITIONS = 8
+# Training rows per fit partition; the count follows the data, not the
+# cluster, so the same input always gets the same layout and trees.
+ROWS_PER_FIT_PARTITION = 50_000
+MAX_FIT_PARTITIONS = 256
 
 
 @dataclass(frozen=True)
@@ -69,14 +73,15 @@ class ForestSettings:
         """Settings that give the same MLlib forest share this key."""
         return (self.n_estimators, self.mllib_depth(), self.min_instances(), self.features_per_split())
 
-    def estimator(self, features_col: str = "features", label_col: str = LABEL) -> RandomForestRegressor:
+    def estimator(self, features_col: str = "features", label_col: str = LABEL,
+                  memory_mb: int = 64) -> RandomForestRegressor:
         return RandomForestRegressor(
             featuresCol=features_col, labelCol=label_col, predictionCol="prediction",
             numTrees=self.n_estimators, maxDepth=self.mllib_depth(),
             minInstancesPerNode=self.min_instances(),
             featureSubsetStrategy=str(self.features_per_split()),
             maxBins=256, impurity="variance", bootstrap=True, subsamplingRate=1.0,
-            cacheNodeIds=True, maxMemoryInMB=32, seed=self.seed)
+            cacheNodeIds=True, maxMemoryInMB=memory_mb, seed=self.seed)
 
 
 PREDICTION_FOREST = ForestSettings()
@@ -114,25 +119,57 @@ def feature_vectors(rows: DataFrame) -> DataFrame:
         "hex_id", vector_to_array("features").alias("features"), F.col(LABEL).alias("label"))
 
 
-def prepare(rows: DataFrame, partitions: int = FIT_PARTITIONS) -> DataFrame:
-    """Training rows in a fixed layout: hashed into a fixed number of
-    partitions by hex_id, sorted within them, with the feature vector.
+def fit_partitions(n_rows: int) -> int:
+    return max(1, min(MAX_FIT_PARTITIONS, math.ceil(n_rows / ROWS_PER_FIT_PARTITION)))
+
+
+def _heap_mb(spark) -> float:
+    sc = spark.sparkContext
+    if sc.master.startswith("local"):
+        return sc._jvm.java.lang.Runtime.getRuntime().maxMemory() / 2**20
+    return sc._jvm.org.apache.spark.util.Utils.memoryStringToMb(
+        spark.conf.get("spark.executor.memory", "1g")) * 1.0
+
+
+def memory_budget_mb(spark, partitions: int, concurrent_fits: int = 1) -> int:
+    """Per-task memory for split statistics.
+
+    MLlib gives every task of a fit a statistics buffer of this size,
+    however few rows the task holds, so the budget is an eighth of an
+    executor's heap shared by the tasks that can run on it at once.
+    """
+    sc = spark.sparkContext
+    if sc.master.startswith("local"):
+        slots = max(1, min(partitions * concurrent_fits, sc.defaultParallelism))
+    else:
+        slots = max(1, int(spark.conf.get("spark.executor.cores", "1")))
+    return int(max(8, min(256, _heap_mb(spark) / 8 / slots)))
+
+
+def prepare(rows: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Training rows in a fixed layout: hashed into a number of partitions
+    set by the row count, by hex_id, sorted within them, with the feature
+    vector.
 
     The layout fixes MLlib's per-partition bootstrap streams, so a fit does
     not depend on the cluster's partitioning.  The result is cached because
     a tuning run fits many forests on the same rows.
     """
     cols = ["hex_id", *FEATURES, LABEL]
+    if partitions is None:
+        partitions = fit_partitions(rows.count())
     stable = rows.select(*cols).repartition(partitions, "hex_id").sortWithinPartitions(*cols)
     return assemble(stable).cache()
 
 
-def fit_prepared(prepared: DataFrame, settings: ForestSettings = PREDICTION_FOREST) -> RandomForestRegressionModel:
-    return settings.estimator().fit(prepared)
+def fit_prepared(prepared: DataFrame, settings: ForestSettings = PREDICTION_FOREST,
+                 concurrent_fits: int = 1) -> RandomForestRegressionModel:
+    budget = memory_budget_mb(prepared.sparkSession, prepared.rdd.getNumPartitions(), concurrent_fits)
+    return settings.estimator(memory_mb=budget).fit(prepared)
 
 
 def fit_forest(train_rows: DataFrame, settings: ForestSettings = PREDICTION_FOREST,
-               partitions: int = FIT_PARTITIONS) -> RandomForestRegressionModel:
+               partitions: int | None = None) -> RandomForestRegressionModel:
     """Fit the forest on rows holding the three features and the label."""
     prepared = prepare(train_rows, partitions)
     try:
@@ -220,7 +257,8 @@ def fold_scores(folded: DataFrame, candidates: list[ForestSettings], k: int = 5,
         chunks = _tree_chunks(counts)
         scored = held[f]
         for i, n in enumerate(chunks):
-            model = fit_prepared(train[f], replace(base, n_estimators=n, seed=base.seed + i))
+            model = fit_prepared(train[f], replace(base, n_estimators=n, seed=base.seed + i),
+                                 concurrent_fits=parallelism)
             scored = model.transform(scored).withColumnRenamed("prediction", f"_p{i}")
         errors = []
         for j, total in enumerate(counts):
