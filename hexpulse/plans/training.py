@@ -311,7 +311,7 @@ def score_all_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _parallelism(spark: SparkSession) -> int:
-    return max(1, min(2, spark.sparkContext.defaultParallelism))
+    return max(1, min(4, spark.sparkContext.defaultParallelism))
 
 
 def cross_validated_mse(spark: SparkSession, data_dir: str) -> DataFrame:
