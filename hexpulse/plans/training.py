@@ -123,7 +123,9 @@ def stage_one_dump(model: RandomForestRegressionModel, targets: DataFrame, featu
 
 # Single-stage prediction ----------------------------------------------------
 
-def _single_stage_rows(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+def _single_stage_rows(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """Daily table, features and labelled features from pings, each saved; returns
+    (features, rows with a usable label)."""
     pings = tables.read_table(spark, data_dir, "pings")
     daily = activity.daily_activity(activity.placed_pings(pings))
     tables.write_parquet(daily, f"{out}/daily")

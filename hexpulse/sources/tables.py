@@ -244,11 +244,6 @@ def append_shard(spark: SparkSession, table_path: str, shard: DataFrame,
     return True
 
 
-def is_local(path: str) -> bool:
-    """True for a path on this machine's file system."""
-    return "://" not in path or path.startswith("file:")
-
-
 def list_files(spark: SparkSession, folder: str, prefix: str = "part-") -> list[str]:
     """Full paths of the files in folder whose names start with prefix."""
     jvm = spark.sparkContext._jvm

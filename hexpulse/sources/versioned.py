@@ -14,7 +14,6 @@ merge job recognise a load it has already applied.
 from __future__ import annotations
 
 import json
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,11 +61,6 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p, _ = _hadoop_fs(spark, path)
-    return bool(fs.exists(p))
-
-
 class VersionedTable:
     """A Parquet table at root whose versions live in root/v=<n>."""
 
@@ -118,11 +112,3 @@ class VersionedTable:
         write_text(self.spark, f"{self._version_dir(n)}/{MARKER}",
                    json.dumps({"version": n, "previous": current, "loads": loads, **(extra or {})}))
         return n
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def join_path(*parts: str) -> str:
-    return os.path.join(*parts) if is_local_path(parts[0]) else "/".join(p.strip("/") for p in parts)

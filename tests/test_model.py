@@ -9,6 +9,7 @@ from hexpulse.plans import training
 
 
 def _rows(spark, n=210):
+    # Made-up training rows with a label that depends on the features.
     return spark.range(n).select(
         F.format_string("88%013x", F.col("id")).alias("hex_id"),
         (F.col("id") % 17).alias("device_count"), (F.col("id") % 29 + 1).alias("record_count"),
