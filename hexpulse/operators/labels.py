@@ -6,7 +6,8 @@ checks key uniqueness, so a key present k times on the right yields k rows,
 as a plain relational left join does.  Label and target tables are small
 next to the features (they grow with the surveyed area, not with the pings),
 but nothing here assumes it: Spark's adaptive planner picks a broadcast only
-when the runtime size of a side allows it.
+when the runtime size of a side allows it, and ``left_join`` keeps a key
+copied many times on the right side from landing in one task.
 """
 
 from __future__ import annotations
@@ -19,6 +20,25 @@ from hexpulse.functions.columns import clip_unit, nan_to_null
 FEATURES = ["device_count", "record_count", "unique_days"]
 
 
+def left_join(left: DataFrame, right: DataFrame, key: str = "hex_id") -> DataFrame:
+    """left LEFT OUTER JOIN right on key, planned so a hot key can be split.
+
+    Spark's adaptive skew handling splits only the preserved side of an
+    outer join, so a key that the right side repeats very often (copied
+    label or feature rows) would be joined in one task.  The same rows come
+    from the inner join, whose skewed partitions can be split on either
+    side, plus the left rows without a match, found against the distinct
+    right keys (collapsed map-side before the shuffle) and given null right
+    columns.  Left rows with a null key never match and keep null columns.
+    """
+    rest = [c for c in right.columns if c != key]
+    matched = left.join(right, key, "inner")
+    keys = right.select(key).distinct()
+    nulls = [F.lit(None).cast(right.schema[c].dataType).alias(c) for c in rest]
+    unmatched = left.join(keys, key, "left_anti").select(*left.columns, *nulls)
+    return matched.unionByName(unmatched)
+
+
 def clean_labels(labels: DataFrame) -> DataFrame:
     """Labels with NaN read as missing."""
     return labels.select("hex_id", nan_to_null("cost_of_living").alias("cost_of_living"))
@@ -26,7 +46,7 @@ def clean_labels(labels: DataFrame) -> DataFrame:
 
 def features_with_labels(features: DataFrame, labels: DataFrame) -> DataFrame:
     """Every feature row with its label(s); unlabelled cells keep a null label."""
-    return features.join(clean_labels(labels), "hex_id", "left").select(
+    return left_join(features, clean_labels(labels)).select(
         "hex_id", *FEATURES, "cost_of_living")
 
 
@@ -36,7 +56,7 @@ def labels_with_features(labels: DataFrame, features: DataFrame) -> DataFrame:
     Missing features and missing labels (null or NaN) both become 0, as the
     self-training job's first stage trains on them.
     """
-    j = labels.join(features, "hex_id", "left")
+    j = left_join(labels, features.select("hex_id", *FEATURES))
     return j.select(
         "hex_id",
         F.coalesce(nan_to_null("cost_of_living"), F.lit(0.0)).alias("cost_of_living"),
@@ -56,13 +76,13 @@ def with_target_order(targets: DataFrame) -> DataFrame:
 def targets_with_features(targets: DataFrame, features: DataFrame) -> DataFrame:
     """Every target row (only hex_id is used) with its features, null when inactive."""
     cols = [c for c in targets.columns if c in ("hex_id", "_target_file", "_target_row")]
-    return targets.select(*cols).join(features, "hex_id", "left").select(*cols, *FEATURES)
+    return left_join(targets.select(*cols), features.select("hex_id", *FEATURES)).select(*cols, *FEATURES)
 
 
 def scored_with_labels(scored: DataFrame, labels: DataFrame, score_col: str = "predicted") -> DataFrame:
     """Each scored row beside its true label(s); truth is null when unknown."""
     truth = clean_labels(labels).withColumnRenamed("cost_of_living", "truth")
-    return scored.join(truth, "hex_id", "left").select("hex_id", score_col, "truth")
+    return left_join(scored, truth).select("hex_id", score_col, "truth")
 
 
 def pseudo_labels(scored_features: DataFrame, labels: DataFrame, score_col: str = "score") -> DataFrame:
@@ -72,7 +92,7 @@ def pseudo_labels(scored_features: DataFrame, labels: DataFrame, score_col: str
     with a label but no features do not appear.
     """
     truth = clean_labels(labels).withColumnRenamed("cost_of_living", "_truth")
-    j = scored_features.join(truth, "hex_id", "left")
+    j = left_join(scored_features, truth)
     known = F.col("_truth").isNotNull()
     return j.select(
         "hex_id", *FEATURES,
