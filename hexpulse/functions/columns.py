@@ -50,7 +50,12 @@ def cell_index(lat: Column | str, lon: Column | str, resolution: int = DEFAULT_R
 
 def cell_id(lat: Column | str, lon: Column | str, resolution: int = DEFAULT_RESOLUTION) -> Column:
     """H3 cell of (lat, lon) as 15 lower-case hex digits; null for missing input."""
-    return F.lower(F.hex(cell_index(lat, lon, resolution)))
+    return cell_id_of_index(cell_index(lat, lon, resolution))
+
+
+def cell_id_of_index(index: Column | str) -> Column:
+    """A 64-bit H3 index written as lower-case hex digits; null stays null."""
+    return F.lower(F.hex(F.col(index) if isinstance(index, str) else index))
 
 
 def finite(c: Column) -> Column:

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from hexpulse.functions.columns import (
     DEFAULT_RESOLUTION,
     cell_id,
+    cell_id_of_index,
+    cell_index,
     epoch_to_day,
     has_position,
 )
@@ -50,6 +52,27 @@ def daily_activity(placed: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def daily_activity_of_pings(pings: DataFrame, resolution: int = DEFAULT_RESOLUTION) -> DataFrame:
+    """daily_activity(placed_pings(pings)), grouped on the 64-bit cell index.
+
+    Writing an index as hex digits is one-to-one, so grouping on the index
+    gives the same groups as grouping on the text id.  The shuffles then
+    carry an 8-byte key instead of a 15-character string, and the text is
+    made once per cell-day instead of once per ping.
+    """
+    kept = pings.where(has_position() & F.col("timestamp").isNotNull())
+    placed = kept.select(
+        "device_id",
+        cell_index("lat", "lon", resolution).alias("_cell"),
+        epoch_to_day("timestamp").alias("day"),
+    )
+    daily = placed.groupBy("_cell", "day").agg(
+        F.countDistinct("device_id").alias("device_count"),
+        F.count("device_id").alias("record_count"),
+    )
+    return daily.select(cell_id_of_index("_cell").alias("hex_id"), "day", "device_count", "record_count")
+
+
 def cell_features(daily: DataFrame, day_col: str = "day") -> DataFrame:
     """Per cell: summed device-days and pings, and the number of active days.
 

@@ -106,7 +106,7 @@ def build_daily_activity(spark: SparkSession, data_dir: str, out_dir: str | None
     ordinal column.
     """
     out = _out(spark, "build_daily_activity", out_dir)
-    daily = activity.daily_activity(_placed(spark, data_dir))
+    daily = activity.daily_activity_of_pings(_pings(spark, data_dir))
     tables.write_parquet(daily, f"{out}/daily")
     saved = spark.read.schema(tables.DAILY_ACTIVITY).parquet(f"{out}/daily")
     numbered = with_ordinal(saved, [F.col("hex_id"), F.col("day")])
@@ -117,7 +117,7 @@ def build_daily_activity(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def cell_features_from_pings(spark: SparkSession, pings: DataFrame, out_dir: str) -> DataFrame:
     """Exact per-cell features from pings, saved as Parquet and read back."""
-    feats = activity.cell_features(activity.daily_activity(activity.placed_pings(pings)))
+    feats = activity.cell_features(activity.daily_activity_of_pings(pings))
     tables.write_parquet(feats, f"{out_dir}/features")
     return spark.read.schema(tables.HEX_FEATURES).parquet(f"{out_dir}/features")
 
@@ -175,7 +175,7 @@ def batched_feature_inflation(spark: SparkSession, data_dir: str, out_dir: str |
 
 def top_active_cells(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The k cells with most pings, with their features and rank."""
-    feats = activity.cell_features(activity.daily_activity(_placed(spark, data_dir)))
+    feats = activity.cell_features(activity.daily_activity_of_pings(_pings(spark, data_dir)))
     return activity.top_cells(feats, k)
 
 

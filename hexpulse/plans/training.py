@@ -127,7 +127,7 @@ def _single_stage_rows(spark: SparkSession, data_dir: str, out: str) -> tuple[Da
     """Daily table, features and labelled features from pings, each saved; returns
     (features, rows with a usable label)."""
     pings = tables.read_table(spark, data_dir, "pings")
-    daily = activity.daily_activity(activity.placed_pings(pings))
+    daily = activity.daily_activity_of_pings(pings)
     tables.write_parquet(daily, f"{out}/daily")
     daily = spark.read.schema(tables.DAILY_ACTIVITY).parquet(f"{out}/daily")
     tables.write_csv(daily.orderBy("hex_id", "day"), f"{out}/daily_csv")

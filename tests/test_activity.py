@@ -174,3 +174,13 @@ def test_upsert_equals_batch(spark, brute, scratch):
     store.merge(placed.where(~even).drop("timestamp"), "new")
     again = store.merge(placed.where(~even).drop("timestamp"), "new")
     assert_same_rows(again, con, DAILY)
+
+
+def test_index_keyed_daily_equals_text_keyed(spark, odd):
+    pings = spark.read.parquet(f"{odd}/pings.parquet")
+    got = activity.daily_activity_of_pings(pings)
+    want = activity.daily_activity(activity.placed_pings(pings))
+    cols = ["hex_id", "day", "device_count", "record_count"]
+    assert got.columns == want.columns
+    assert sorted(map(tuple, got.select(cols).collect()), key=str) == \
+        sorted(map(tuple, want.select(cols).collect()), key=str)
