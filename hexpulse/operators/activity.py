@@ -52,6 +52,18 @@ def daily_activity(placed: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def placed_cells(pings: DataFrame, resolution: int = DEFAULT_RESOLUTION,
+                 keep: tuple[str, ...] = ()) -> DataFrame:
+    """As placed_pings, with the cell as its 64-bit index in column _cell."""
+    kept = pings.where(has_position() & F.col("timestamp").isNotNull())
+    return kept.select(
+        *keep,
+        "device_id",
+        cell_index("lat", "lon", resolution).alias("_cell"),
+        epoch_to_day("timestamp").alias("day"),
+    )
+
+
 def daily_activity_of_pings(pings: DataFrame, resolution: int = DEFAULT_RESOLUTION) -> DataFrame:
     """daily_activity(placed_pings(pings)), grouped on the 64-bit cell index.
 
@@ -60,12 +72,7 @@ def daily_activity_of_pings(pings: DataFrame, resolution: int = DEFAULT_RESOLUTI
     carry an 8-byte key instead of a 15-character string, and the text is
     made once per cell-day instead of once per ping.
     """
-    kept = pings.where(has_position() & F.col("timestamp").isNotNull())
-    placed = kept.select(
-        "device_id",
-        cell_index("lat", "lon", resolution).alias("_cell"),
-        epoch_to_day("timestamp").alias("day"),
-    )
+    placed = placed_cells(pings, resolution)
     daily = placed.groupBy("_cell", "day").agg(
         F.countDistinct("device_id").alias("device_count"),
         F.count("device_id").alias("record_count"),
@@ -127,12 +134,13 @@ def batched_daily_partials(pings: DataFrame, batch_rows: int,
         raise ValueError("batch_rows must be positive")
     positioned = with_positions(pings).withColumn(
         "batch_no", F.floor(F.col("position") / F.lit(batch_rows)).cast("bigint"))
-    placed = positioned.where(has_position() & F.col("timestamp").isNotNull()).select(
-        "batch_no", "device_id",
-        cell_id("lat", "lon", resolution).alias("hex_id"),
-        epoch_to_day("timestamp").alias("day"),
+    placed = placed_cells(positioned, resolution, keep=("batch_no",))
+    daily = placed.groupBy("batch_no", "_cell", "day").agg(
+        F.countDistinct("device_id").alias("device_count"),
+        F.count("device_id").alias("record_count"),
     )
-    return daily_activity(placed, keys=("batch_no",))
+    return daily.select("batch_no", cell_id_of_index("_cell").alias("hex_id"), "day",
+                        "device_count", "record_count")
 
 
 def batch_count(pings: DataFrame, batch_rows: int) -> DataFrame:
@@ -145,20 +153,21 @@ def batched_features(partials: DataFrame) -> DataFrame:
     return features_from_partials(partials, day_col="day")
 
 
-def device_days(placed: DataFrame) -> DataFrame:
+def device_days(placed: DataFrame, cell_col: str = "hex_id") -> DataFrame:
     """Pings per (cell, day, device), the null device included as its own group."""
-    return placed.groupBy("hex_id", "day", "device_id").agg(F.count(F.lit(1)).alias("n"))
+    return placed.groupBy(cell_col, "day", "device_id").agg(F.count(F.lit(1)).alias("n"))
 
 
-def daily_totals(placed: DataFrame) -> DataFrame:
+def daily_totals(placed: DataFrame, cell_col: str = "hex_id") -> DataFrame:
     """Per UTC day: active cells, pings with a device, distinct devices, device-days.
 
     Both day-level aggregations start from the same (cell, day, device)
-    exchange, which Spark reuses instead of scanning the pings twice.
+    exchange, which Spark reuses instead of scanning the pings twice.  The
+    cell column is only a grouping key here, so the 64-bit index serves.
     """
-    triples = device_days(placed)
+    triples = device_days(placed, cell_col)
     with_device = F.col("device_id").isNotNull()
-    per_cell = triples.groupBy("hex_id", "day").agg(
+    per_cell = triples.groupBy(cell_col, "day").agg(
         F.count("device_id").alias("device_count"),
         F.sum(F.when(with_device, F.col("n")).otherwise(F.lit(0))).alias("record_count"),
     )

@@ -181,7 +181,7 @@ def top_active_cells(spark: SparkSession, data_dir: str, k: int = 20) -> DataFra
 
 def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active cells, pings, distinct devices and device-days per UTC day."""
-    return activity.daily_totals(_placed(spark, data_dir))
+    return activity.daily_totals(activity.placed_cells(_pings(spark, data_dir)), cell_col="_cell")
 
 
 def approx_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:

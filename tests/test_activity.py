@@ -184,3 +184,16 @@ def test_index_keyed_daily_equals_text_keyed(spark, odd):
     assert got.columns == want.columns
     assert sorted(map(tuple, got.select(cols).collect()), key=str) == \
         sorted(map(tuple, want.select(cols).collect()), key=str)
+
+
+def test_index_keyed_batches_and_totals_equal_text_keyed(spark, odd):
+    pings = spark.read.parquet(f"{odd}/pings.parquet")
+    got = activity.batched_daily_partials(pings, 7)
+    positioned = activity.with_positions(pings).withColumn(
+        "batch_no", F.floor(F.col("position") / F.lit(7)).cast("bigint"))
+    want = activity.daily_activity(activity.placed_pings(positioned, keep=("batch_no",)), keys=("batch_no",))
+    assert got.columns == want.columns
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    by_index = activity.daily_totals(activity.placed_cells(pings), cell_col="_cell")
+    by_text = activity.daily_totals(activity.placed_pings(pings))
+    assert sorted(map(tuple, by_index.collect()), key=str) == sorted(map(tuple, by_text.collect()), key=str)
