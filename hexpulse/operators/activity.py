@@ -192,27 +192,41 @@ def top_cells(features: DataFrame, k: int = 20) -> DataFrame:
     return top.select(F.row_number().over(rank).cast("int").alias("rank"), *features.columns)
 
 
-def approx_daily_activity(placed: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+def _cell_text(cell_col: str) -> F.Column:
+    """The cell as text: an index column is formatted, hex_id passes through."""
+    return F.col("hex_id") if cell_col == "hex_id" else cell_id_of_index(cell_col).alias("hex_id")
+
+
+def _approx_daily(placed: DataFrame, relative_sd: float, cell_col: str) -> DataFrame:
+    return placed.groupBy(cell_col, "day").agg(
+        F.approx_count_distinct("device_id", relative_sd).cast("double").alias("device_count_est"),
+        F.count("device_id").alias("record_count"),
+    )
+
+
+def approx_daily_activity(placed: DataFrame, relative_sd: float = 0.01,
+                          cell_col: str = "hex_id") -> DataFrame:
     """Daily activity with a HyperLogLog++ estimate of distinct devices.
 
     One pass with fixed-size sketches per cell-day instead of the exact
     two-level distinct aggregation.  relative_sd 0.01 keeps the error well
     inside 5%; counts up to a few hundred are exact in practice (sparse mode).
+    placed may key cells by the 64-bit index (cell_col="_cell").
     """
-    return placed.groupBy("hex_id", "day").agg(
-        F.approx_count_distinct("device_id", relative_sd).cast("double").alias("device_count_est"),
-        F.count("device_id").alias("record_count"),
-    )
+    daily = _approx_daily(placed, relative_sd, cell_col)
+    return daily.select(_cell_text(cell_col), "day", "device_count_est", "record_count")
 
 
-def approx_cell_features(placed: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+def approx_cell_features(placed: DataFrame, relative_sd: float = 0.01,
+                         cell_col: str = "hex_id") -> DataFrame:
     """Per-cell features whose device-days sum estimated daily distinct counts."""
-    daily = approx_daily_activity(placed, relative_sd)
-    return daily.groupBy("hex_id").agg(
+    daily = _approx_daily(placed, relative_sd, cell_col)
+    feats = daily.groupBy(cell_col).agg(
         F.sum("device_count_est").alias("device_count_est"),
         F.sum("record_count").cast("bigint").alias("record_count"),
         F.count(F.lit(1)).cast("bigint").alias("unique_days"),
     )
+    return feats.select(_cell_text(cell_col), "device_count_est", "record_count", "unique_days")
 
 
 def feature_inflation(exact: DataFrame, batched: DataFrame) -> DataFrame:

@@ -35,10 +35,6 @@ def _pings(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_table(spark, data_dir, "pings")
 
 
-def _placed(spark: SparkSession, data_dir: str, resolution: int = DEFAULT_RESOLUTION) -> DataFrame:
-    return activity.placed_pings(_pings(spark, data_dir), resolution)
-
-
 def write_report(spark: SparkSession, path: str, report: dict) -> dict:
     """Save a small job report (counts, errors) as one JSON document."""
     write_text(spark, path, json.dumps(report, sort_keys=True))
@@ -186,12 +182,12 @@ def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily cell activity with sketched distinct-device counts."""
-    return activity.approx_daily_activity(_placed(spark, data_dir))
+    return activity.approx_daily_activity(activity.placed_cells(_pings(spark, data_dir)), cell_col="_cell")
 
 
 def approx_cell_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cell features with device-days summed from sketched daily counts."""
-    return activity.approx_cell_features(_placed(spark, data_dir))
+    return activity.approx_cell_features(activity.placed_cells(_pings(spark, data_dir)), cell_col="_cell")
 
 
 def ping_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

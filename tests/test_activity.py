@@ -197,3 +197,12 @@ def test_index_keyed_batches_and_totals_equal_text_keyed(spark, odd):
     by_index = activity.daily_totals(activity.placed_cells(pings), cell_col="_cell")
     by_text = activity.daily_totals(activity.placed_pings(pings))
     assert sorted(map(tuple, by_index.collect()), key=str) == sorted(map(tuple, by_text.collect()), key=str)
+
+
+def test_index_keyed_approx_equals_text_keyed(spark, odd):
+    pings = spark.read.parquet(f"{odd}/pings.parquet")
+    for fn in (activity.approx_daily_activity, activity.approx_cell_features):
+        got = fn(activity.placed_cells(pings), cell_col="_cell")
+        want = fn(activity.placed_pings(pings))
+        assert got.columns == want.columns
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
