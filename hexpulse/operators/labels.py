@@ -32,6 +32,9 @@ def left_join(left: DataFrame, right: DataFrame, key: str = "hex_id") -> DataFra
     columns.  Left rows with a null key never match and keep null columns.
     """
     rest = [c for c in right.columns if c != key]
+    shared = sorted(set(rest) & set(left.columns))
+    if shared:
+        raise ValueError(f"both sides of the join carry {shared}; rename one side first")
     matched = left.join(right, key, "inner")
     keys = right.select(key).distinct()
     nulls = [F.lit(None).cast(right.schema[c].dataType).alias(c) for c in rest]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import duckdb
 import pandas as pd
+import pytest
 
 from hexpulse.operators import labels
 from tests.helpers import rows_of
@@ -32,3 +33,10 @@ def test_left_join_keeps_right_types(spark):
     out = labels.left_join(left, right)
     assert dict(out.dtypes) == {"hex_id": "string", "v": "bigint", "w": "double", "f": "boolean"}
     assert [tuple(r) for r in out.select("hex_id", "v", "w", "f").collect()] == [("x", 1, None, None)]
+
+
+def test_left_join_refuses_clashing_columns(spark):
+    left = spark.createDataFrame([("x", 1)], "hex_id string, v long")
+    right = spark.createDataFrame([("x", 2)], "hex_id string, v long")
+    with pytest.raises(ValueError, match="rename"):
+        labels.left_join(left, right)
