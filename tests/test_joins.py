@@ -5,6 +5,7 @@ from __future__ import annotations
 import duckdb
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from hexpulse.operators import labels
 from tests.helpers import rows_of
@@ -40,3 +41,38 @@ def test_left_join_refuses_clashing_columns(spark):
     right = spark.createDataFrame([("x", 2)], "hex_id string, v long")
     with pytest.raises(ValueError, match="rename"):
         labels.left_join(left, right)
+
+
+SKEW_CONF = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+def test_hot_right_key_is_split(spark):
+    # A third of the right rows share one key; thresholds are lowered so a
+    # small table counts as skewed and no side is broadcast.
+    saved = {k: spark.conf.get(k, None) for k in SKEW_CONF}
+    try:
+        for k, v in SKEW_CONF.items():
+            spark.conf.set(k, v)
+        left = spark.range(200).select(
+            F.concat(F.lit("c"), F.col("id").cast("string")).alias("hex_id"), F.col("id").alias("v"))
+        right = spark.range(60000).select(
+            F.when(F.col("id") % 3 == 0, F.lit("c0"))
+            .otherwise(F.concat(F.lit("c"), (F.col("id") % 500).cast("string"))).alias("hex_id"),
+            F.col("id").cast("double").alias("w"))
+        joined = labels.left_join(left, right)
+        assert len(joined.collect()) == left.join(right, "hex_id", "left").count()
+        final = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin(skew=true)" in final
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
