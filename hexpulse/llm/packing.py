@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -23,28 +23,46 @@ MAX_LENGTH = 4096
 #: Words whose tokens a worker process remembers, from task to task, before it starts afresh.
 REMEMBERED_WORDS = 1_000_000
 DOCUMENTS_AT_ONCE = 256
+#: Marks that end a word's token when they follow a letter.
+MARKS = b".,;:!?*#$%&|"
+PIECE = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("tokens", pa.binary()), ("doc_tokens", pa.int64())])
 
 
 @lru_cache(maxsize=1)
 def word_tokenizer(path: str) -> Callable[[list[bytes]], list[bytes]]:
     """A function from UTF-8 texts to their token ids, as little-endian 32-bit numbers.
 
-    The tokenizer must treat white space as a break and not as a token, as
-    word-level BPE does.  Then each distinct word is encoded once and looked up
-    afterwards, with the same ids as encoding the whole text.
+    The tokenizer must ignore case, take white space for a break and not for a
+    token, and digits one by one, as this kind of word-level BPE does.  Then each
+    distinct word is encoded once and looked up afterwards, with the same ids as
+    encoding the whole text.
     """
     tokenizer, known = Tokenizer.from_file(path), {}
+    encode_ids = lambda text: np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+    stop = encode_ids("0")
+
+    def learn(words: list[bytes]) -> None:
+        """Encode new words in one text, with a lone 0 after each, which is always a token of its own."""
+        ids = encode_ids(" 0 ".join([*[w.decode() for w in words], ""]))
+        ends = np.flatnonzero(ids == stop[0])
+        ids, starts = ids.tobytes(), [0, *(4 * (ends + 1)).tolist()]
+        known.update((w, ids[a:b]) for w, a, b in zip(words, starts, (4 * ends).tolist()))
 
     def encode(texts: list[bytes]) -> list[bytes]:
-        split = [t.split() for t in texts]
+        # The tokenizer ignores case, but not in the names of its special tokens.
+        split = [t.split() if b"<|" in t else t.lower().split() for t in texts]
         if len(known) > REMEMBERED_WORDS:
             known.clear()
-        new = list({w for words in split for w in words if w not in known})
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            found = tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, found))
-        return [b"".join([known[w] for w in words]) for words in split]
+        new = set().union(*split).difference(known)
+        marked = {w: (word, w[len(word):]) for w in new
+                  if len(word := w.rstrip(MARKS)) < len(w) and word[-1:].isalpha()}
+        bare = new.difference(marked).union(*marked.values()).difference(known)
+        known.update((w, encode_ids(w.decode()).tobytes()) for w in bare if b"0" in w)
+        plain = [w for w in bare if b"0" not in w]
+        for at in range(0, len(plain), 50_000):
+            learn(plain[at:at + 50_000])
+        known.update((w, known[word] + known[marks]) for w, (word, marks) in marked.items())
+        return [b"".join(map(known.__getitem__, words)) for words in split]
 
     return encode
 
@@ -68,22 +86,22 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, longest: int =
     if longest & (longest - 1) or longest < 1:
         raise ValueError("the longest sequence must be a power of two")
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encode, end = word_tokenizer(tokenizer), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for at in range(0, len(batch), DOCUMENTS_AT_ONCE):
-                part = batch.iloc[at:at + DOCUMENTS_AT_ONCE]
+                part = batch.slice(at, DOCUMENTS_AT_ONCE)
+                texts = [t or b"" for t in part["text"].to_pylist()]
                 rows = []
-                for doc_id, ids in zip(part["doc_id"], encode([t or b"" for t in part["text"]])):
-                    ids, start = ids + end, 0
-                    for length in piece_lengths(len(ids) // 4, longest):
-                        rows.append((doc_id, start, length, ids[4 * start:4 * (start + length)], len(ids) // 4))
+                for doc_id, ids in zip(part["doc_id"].to_pylist(), encode(texts)):
+                    ids, tokens, start = ids + end, len(ids) // 4 + 1, 0
+                    for length in piece_lengths(tokens, longest):
+                        rows.append((doc_id, start, length, ids[4 * start:4 * (start + length)], tokens))
                         start += length
-                yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "tokens", "doc_tokens"]).astype(
-                    {"doc_id": "Int64"})
+                yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), PIECE.types)], schema=PIECE)
 
-    pieces = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")).mapInPandas(
+    pieces = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")).mapInArrow(
         pack, "doc_id long, start long, length long, tokens binary, doc_tokens long")
     return pieces.select("*", F.monotonically_increasing_id().alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
 
