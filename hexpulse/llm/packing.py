@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 MAX_LENGTH = 4096
-#: Words whose tokens a worker process remembers, from task to task, before it starts afresh.
+#: Words whose tokens a worker process remembers, from task to task, before it starts afresh; about 200 bytes each.
 REMEMBERED_WORDS = 1_000_000
 DOCUMENTS_AT_ONCE = 256
 #: Marks that end a word's token when they follow a letter.
@@ -29,7 +29,7 @@ PIECE = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.
 
 
 @lru_cache(maxsize=1)
-def word_tokenizer(path: str) -> Callable[[list[bytes]], list[bytes]]:
+def word_tokenizer(path: str, remembered: int = REMEMBERED_WORDS) -> Callable[[list[bytes]], list[bytes]]:
     """A function from UTF-8 texts to their token ids, as little-endian 32-bit numbers.
 
     The tokenizer must ignore case, take white space for a break and not for a
@@ -51,7 +51,7 @@ def word_tokenizer(path: str) -> Callable[[list[bytes]], list[bytes]]:
     def encode(texts: list[bytes]) -> list[bytes]:
         # The tokenizer ignores case, but not in the names of its special tokens.
         split = [t.split() if b"<|" in t else t.lower().split() for t in texts]
-        if len(known) > REMEMBERED_WORDS:
+        if len(known) > remembered:
             known.clear()
         new = set().union(*split).difference(known)
         marked = {w: (word, w[len(word):]) for w in new
@@ -73,7 +73,8 @@ def piece_lengths(tokens: int, longest: int = MAX_LENGTH) -> list[int]:
     return [longest] * whole + [1 << b for b in range(rest.bit_length() - 1, -1, -1) if rest >> b & 1]
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, longest: int = MAX_LENGTH) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, longest: int = MAX_LENGTH,
+                   remembered: int = REMEMBERED_WORDS) -> DataFrame:
     """Every document's pieces: (doc_id, start, length, tokens, doc_tokens, sequence_id, offset).
 
     tokenizer is the path of a word-level tokenizer file that every executor can
@@ -88,7 +89,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, longest: int =
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode, end = word_tokenizer(tokenizer), np.array([end_id], "<u4").tobytes()
+        encode, end = word_tokenizer(tokenizer, remembered), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for at in range(0, len(batch), DOCUMENTS_AT_ONCE):
                 part = batch.slice(at, DOCUMENTS_AT_ONCE)

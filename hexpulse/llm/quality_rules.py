@@ -20,14 +20,15 @@ from hexpulse.sources.tables import materialize
 SPACE = r"[\x20\x09-\x0D]+"
 WINDOW = 8
 
-#: Each rule by name: the measured value, and the values up to which it votes good and from which it votes bad.
+#: Each rule by name: a count, what it is taken as a share of, and the shares up to which the
+#: rule votes good and from which it votes bad.
 RULES = {
-    "symbols": ("n_symbols / n_words", 0.05, 0.25),
-    "capitals": ("n_capitals / (1 + word_chars)", 0.15, 0.4),
-    "marks": ("n_marks / n_words", 0.05, 0.4),
-    "repeated_words": ("n_repeat_words / n_words", 0.05, 0.2),
-    "repeated_lines": ("n_dup_lines / n_lines", 0.1, 0.4),
-    "long_words": ("word_chars / n_words", 9.0, 15.0),
+    "symbols": ("n_symbols", "n_words", 0.05, 0.25),
+    "capitals": ("n_capitals", "word_chars", 0.15, 0.4),
+    "marks": ("n_marks", "n_words", 0.05, 0.4),
+    "repeated_words": ("n_repeat_words", "n_words", 0.05, 0.2),
+    "repeated_lines": ("n_dup_lines", "n_lines", 0.1, 0.4),
+    "long_words": ("word_chars", "n_words", 9.0, 15.0),
 }
 #: How often a rule votes good (1), bad (-1) or not (0) on good and on bad texts, before anything is known:
 #: a bad vote is rare on good texts, while a bad text breaks few of the rules.
@@ -87,10 +88,11 @@ def text_counts(docs: DataFrame) -> DataFrame:
     ).select("doc_id", "w.*", "l.*", "word_chars", "n_symbols", "n_marks", "n_capitals")
 
 
-def votes(rules: dict[str, tuple[str, float, float]] = RULES) -> list[Column]:
+def votes(rules: dict[str, tuple[str, str, float, float]] = RULES) -> list[Column]:
     """A column for each rule: 1 for good, -1 for bad, 0 where the rule abstains."""
-    return [F.when(F.expr(value) >= bad, -1).when(F.expr(value) <= good, 1).otherwise(0).alias(name)
-            for name, (value, good, bad) in rules.items()]
+    share = lambda count, of: F.try_divide(F.col(count), F.col(of))  # null without words: no vote
+    return [F.when(share(count, of) >= bad, -1).when(share(count, of) <= good, 1).otherwise(0).alias(name)
+            for name, (count, of, good, bad) in rules.items()]
 
 
 def estimate_accuracies(cast: DataFrame, rules: list[str]) -> Column:
@@ -125,7 +127,7 @@ def _posterior(chances: dict, prior: float) -> Column:
     return 1 / (1 + F.exp(-odds))
 
 
-def judge_documents(docs: DataFrame, rules: dict[str, tuple[str, float, float]] = RULES) -> DataFrame:
+def judge_documents(docs: DataFrame, rules: dict[str, tuple[str, str, float, float]] = RULES) -> DataFrame:
     """Counts, votes and good_probability for every row of docs.
 
     Texts without a word get no vote from rules on shares and so the chance that

@@ -10,8 +10,6 @@ same test first leaves out whole pairs of blocks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -31,6 +29,12 @@ def _rows(column: pd.Series) -> np.ndarray:
     return np.vstack(column.to_numpy()).astype(np.int64)
 
 
+def _narrowest(points: np.ndarray) -> str:
+    """The smallest kind of whole number that holds all components."""
+    largest = max(-int(points.min()), int(points.max()))
+    return next(kind for kind, limit in (("<i2", 2 ** 15), ("<i4", 2 ** 31), ("<i8", 2 ** 64)) if largest < limit)
+
+
 def _far(points: np.ndarray, centre: np.ndarray) -> np.ndarray:
     return np.sqrt(((points - centre).astype(float) ** 2).sum(axis=1))
 
@@ -70,7 +74,7 @@ class CoverTree:
 
 def most_possible(product, radius_a, norm_a, radius_b, norm_b):
     """No pair of vectors from two nodes has a higher inner product; works on numbers and columns."""
-    return (product + radius_a * norm_b + radius_b * norm_a + radius_a * radius_b) * 1.0 + 1.0
+    return product + radius_a * norm_b + radius_b * norm_a + radius_a * radius_b + 1.0  # 1.0: for rounding
 
 
 class _Best:
@@ -113,7 +117,6 @@ class _Best:
 
 def _blocks(vectors: DataFrame, pivots: np.ndarray, block: int, name: str) -> DataFrame:
     """One row for each block of vectors around a pivot, with its centre, radius and vectors."""
-    size = pivots.shape[1]
 
     @F.pandas_udf("int")
     def nearest(vector: pd.Series) -> pd.Series:
@@ -130,7 +133,7 @@ def _blocks(vectors: DataFrame, pivots: np.ndarray, block: int, name: str) -> Da
         centre = points.mean(axis=0)
         return pd.DataFrame([{"block": int(rows["vec_id"].min()), "centre": centre, "radius": _far(points, centre).max(),
                               "norm": float(np.sqrt((centre ** 2).sum())), "ids": rows["vec_id"].to_numpy("<i8").tobytes(),
-                              "points": points.astype("<i8").tobytes()}])
+                              "points": points.astype(_narrowest(points)).tobytes()}])
 
     return materialize(placed.join(F.broadcast(parts), "pivot").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))
                        .groupBy("pivot", "part").applyInPandas(
@@ -170,25 +173,26 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     pivots = choose_pivots(whole)
     data, asked = _blocks(whole, pivots, DATA_BLOCK, "data"), _blocks(queries, pivots, QUERY_BLOCK, "query")
 
-    def tree(row, name: str) -> CoverTree:
-        ids = np.frombuffer(getattr(row, f"{name}_ids"), "<i8")
-        return CoverTree(ids, np.frombuffer(getattr(row, f"{name}_points"), "<i8").reshape(len(ids), -1))
-
-    def first_scores(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples(index=False):
-                best = _Best(tree(row, "query"), k, np.full(len(row.query_ids) // 8, LOWEST))
-                best.search(tree(row, "data"))
-                yield pd.DataFrame({"query_block": [row.query_block], "floors": [best.floors.astype("<i8").tobytes()],
-                                    "worst": [best.floors.min()]})
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples(index=False):
-                best = _Best(tree(row, "query"), k, np.frombuffer(row.floors, "<i8").copy())
-                best.search(tree(row, "data"))
-                yield pd.DataFrame({"query_id": np.repeat(best.queries.ids, [len(s) for s in best.ids]),
-                                    "vec_id": np.concatenate(best.ids), "score": np.concatenate(best.scores)})
+    size = pivots.shape[1]
+
+    def tree(pair: pd.Series, name: str) -> CoverTree:
+        ids, points = np.frombuffer(pair[f"{name}_ids"], "<i8"), pair[f"{name}_points"]
+        width = len(points) // (len(ids) * size)
+        return CoverTree(ids, np.frombuffer(points, f"<i{width}").reshape(-1, size).astype(np.int64))
+
+    # A group is one pair of blocks, so a task holds no more than two blocks at a time.
+    def first_scores(pairs: pd.DataFrame) -> pd.DataFrame:
+        queries = tree(pairs.iloc[0], "query")
+        best = _Best(queries, k, np.full(len(queries.ids), LOWEST))
+        best.search(tree(pairs.iloc[0], "data"))
+        return pd.DataFrame({"query_block": pairs["query_block"], "floors": [best.floors.astype("<i8").tobytes()],
+                             "worst": [best.floors.min()]})
+
+    def search(pairs: pd.DataFrame) -> pd.DataFrame:
+        best = _Best(tree(pairs.iloc[0], "query"), k, np.frombuffer(pairs["floors"].iloc[0], "<i8").copy())
+        best.search(tree(pairs.iloc[0], "data"))
+        return pd.DataFrame({"query_id": np.repeat(best.queries.ids, [len(s) for s in best.ids]),
+                             "vec_id": np.concatenate(best.ids), "score": np.concatenate(best.scores)})
 
     # Blocks meet by their centres and radii alone; vectors follow for the pairs that remain.
     outline = lambda df, name: df.select(*[f"{name}_{c}" for c in ("block", "centre", "radius", "norm")])
@@ -199,8 +203,10 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     load = lambda p: p.join(asked.select("query_block", "query_ids", "query_points"), "query_block").join(
         data.select("data_block", "data_ids", "data_points"), "data_block")
     nearest = pairs.groupBy("query_block").agg(F.max_by("data_block", "near").alias("data_block"))
-    floors = materialize(load(nearest).mapInPandas(first_scores, "query_block long, floors binary, worst long"))
-    found = load(pairs.join(floors, "query_block").where(F.col("most") >= F.col("worst"))).mapInPandas(search, kind)
+    floors = materialize(load(nearest).groupBy("query_block", "data_block").applyInPandas(
+        first_scores, "query_block long, floors binary, worst long"))
+    found = load(pairs.join(floors, "query_block").where(F.col("most") >= F.col("worst"))).groupBy(
+        "query_block", "data_block").applyInPandas(search, kind)
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")
