@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from hexpulse.llm import mixing, packing, passages, quality_classifier, queries, simhash
 from hexpulse.sources.tables import run_dir
 
+#: Kept low, because the same worker processes serve the other stages too.
+REMEMBERED_WORDS = 300_000
+
 
 def drop_bad_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that the quality classifier accepts."""
@@ -36,7 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token sequences for training."""
-    return packing.pack_documents(docs, queries.packing_tokenizer(), queries.END_OF_DOCUMENT)
+    return packing.pack_documents(docs, queries.packing_tokenizer(), queries.END_OF_DOCUMENT,
+                                  remembered=REMEMBERED_WORDS)
 
 
 STAGES = [
