@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hexpulse.llm.components import connected_components
-from hexpulse.sources.tables import materialize
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LINK_TAG = r"(?is)<(?:link|meta)\s[^>]*(?:canonical|refresh)[^>]*>"

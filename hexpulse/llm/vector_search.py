@@ -22,6 +22,8 @@ from hexpulse.sources.tables import materialize
 SAMPLE, PIVOTS = 2048, 32
 DATA_BLOCK, QUERY_BLOCK = 4096, 256
 LEAF = 128
+#: Data blocks whose outlines one task compares with those of all query blocks.
+OUTLINES = 64
 LOWEST = np.iinfo(np.int64).min
 
 
@@ -197,7 +199,9 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     # Blocks meet by their centres and radii alone; vectors follow for the pairs that remain.
     outline = lambda df, name: df.select(*[f"{name}_{c}" for c in ("block", "centre", "radius", "norm")])
     product = F.aggregate(F.zip_with("query_centre", "data_centre", lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)
-    pairs = materialize(outline(asked, "query").join(outline(data, "data")).select("query_block", "data_block", most_possible(
+    parts = -(-data.count() // OUTLINES)
+    pairs = materialize(outline(asked, "query").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).join(
+        outline(data, "data").withColumn("part", F.pmod(F.xxhash64("data_block"), F.lit(parts))), "part").select("query_block", "data_block", most_possible(
         product, F.col("query_radius"), F.col("query_norm"), F.col("data_radius"), F.col("data_norm")).alias("most"),
         (product - F.col("data_norm") * F.col("data_norm") / 2).alias("near")))
     load = lambda p: p.join(asked.select("query_block", "query_ids", "query_points"), "query_block").join(
