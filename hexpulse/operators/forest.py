@@ -10,31 +10,36 @@ needed to split, rows per leaf, features tried per split) and translated:
   lopsided splits).
 * ``sqrt`` and ``log2`` of 3 features round down to 1 feature per split;
   MLlib would round up to 2, so the count is passed explicitly.
-* An unlimited depth becomes MLlib's maximum of 30.
+* An unlimited depth becomes MLlib's maximum of 30; a warning tells when a tree
+  reaches it.
 
-Bootstrap weights in MLlib depend on which partition a row sits in, so the
-training rows are hash-partitioned into a number of partitions set by their
-count and
-sorted before fitting; the same input and seed then give the same trees on
-any cluster.
+MLlib draws bootstrap weights by partition and splits nodes in groups that fit
+its budget for statistics.  So the training rows are laid out by their seeded
+position in a number of partitions set by their count, and the budget is fixed;
+the same input and seed then give the same trees on any cluster.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
+import warnings
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from hexpulse.functions.columns import clip_unit
+from hexpulse.operators.sampling import shuffle_order, with_ordinal
+from hexpulse.sources.tables import run_dir
 
 FEATURES = ["device_count", "record_count", "unique_days"]
 LABEL = "cost_of_living"
@@ -42,7 +47,8 @@ MLLIB_MAX_DEPTH = 30
 # Training rows per fit partition; the count follows the data, not the
 # cluster, so the same input always gets the same layout and trees.
 ROWS_PER_FIT_PARTITION = 50_000
-MAX_FIT_PARTITIONS = 256
+# Memory for split statistics in each task of a fit; part of what decides the trees.
+STATISTICS_MB = 64
 
 
 @dataclass(frozen=True)
@@ -73,15 +79,14 @@ class ForestSettings:
         """Settings that give the same MLlib forest share this key."""
         return (self.n_estimators, self.mllib_depth(), self.min_instances(), self.features_per_split())
 
-    def estimator(self, features_col: str = "features", label_col: str = LABEL,
-                  memory_mb: int = 64) -> RandomForestRegressor:
+    def estimator(self, features_col: str = "features", label_col: str = LABEL) -> RandomForestRegressor:
         return RandomForestRegressor(
             featuresCol=features_col, labelCol=label_col, predictionCol="prediction",
             numTrees=self.n_estimators, maxDepth=self.mllib_depth(),
             minInstancesPerNode=self.min_instances(),
             featureSubsetStrategy=str(self.features_per_split()),
             maxBins=256, impurity="variance", bootstrap=True, subsamplingRate=1.0,
-            cacheNodeIds=True, maxMemoryInMB=memory_mb, seed=self.seed)
+            cacheNodeIds=True, maxMemoryInMB=STATISTICS_MB, seed=self.seed)
 
 
 PREDICTION_FOREST = ForestSettings()
@@ -120,52 +125,28 @@ def feature_vectors(rows: DataFrame) -> DataFrame:
 
 
 def fit_partitions(n_rows: int) -> int:
-    return max(1, min(MAX_FIT_PARTITIONS, math.ceil(n_rows / ROWS_PER_FIT_PARTITION)))
-
-
-def _heap_mb(spark) -> float:
-    sc = spark.sparkContext
-    if sc.master.startswith("local"):
-        return sc._jvm.java.lang.Runtime.getRuntime().maxMemory() / 2**20
-    return sc._jvm.org.apache.spark.util.Utils.memoryStringToMb(
-        spark.conf.get("spark.executor.memory", "1g")) * 1.0
-
-
-def memory_budget_mb(spark, partitions: int, concurrent_fits: int = 1) -> int:
-    """Per-task memory for split statistics.
-
-    MLlib gives every task of a fit a statistics buffer of this size,
-    however few rows the task holds, so the budget is an eighth of an
-    executor's heap shared by the tasks that can run on it at once.
-    """
-    sc = spark.sparkContext
-    if sc.master.startswith("local"):
-        slots = max(1, min(partitions * concurrent_fits, sc.defaultParallelism))
-    else:
-        slots = max(1, int(spark.conf.get("spark.executor.cores", "1")))
-    return int(max(8, min(256, _heap_mb(spark) / 8 / slots)))
+    return max(1, math.ceil(n_rows / ROWS_PER_FIT_PARTITION))
 
 
 def prepare(rows: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Training rows in a fixed layout: hashed into a number of partitions
-    set by the row count, by hex_id, sorted within them, with the feature
-    vector.
+    """Training rows in a fixed layout, with the feature vector.
 
-    The layout fixes MLlib's per-partition bootstrap streams, so a fit does
-    not depend on the cluster's partitioning.  The result is cached because
-    a tuning run fits many forests on the same rows.
+    Rows go to partitions by their seeded position, so copies of one cell
+    spread over all of them.  The result is cached because a tuning run fits
+    many forests on the same rows.
     """
     cols = ["hex_id", *FEATURES, LABEL]
     if partitions is None:
         partitions = fit_partitions(rows.count())
-    stable = rows.select(*cols).repartition(partitions, "hex_id").sortWithinPartitions(*cols)
-    return assemble(stable).cache()
+    placed = with_ordinal(rows.select(*cols), shuffle_order(cols), "_position")
+    return assemble(placed.repartition(partitions, "_position").sortWithinPartitions("_position")).cache()
 
 
-def fit_prepared(prepared: DataFrame, settings: ForestSettings = PREDICTION_FOREST,
-                 concurrent_fits: int = 1) -> RandomForestRegressionModel:
-    budget = memory_budget_mb(prepared.sparkSession, prepared.rdd.getNumPartitions(), concurrent_fits)
-    return settings.estimator(memory_mb=budget).fit(prepared)
+def fit_prepared(prepared: DataFrame, settings: ForestSettings = PREDICTION_FOREST) -> RandomForestRegressionModel:
+    model = settings.estimator().fit(prepared)
+    if settings.max_depth is None and any(tree.depth >= MLLIB_MAX_DEPTH for tree in model.trees):
+        warnings.warn(f"a tree of unlimited depth was stopped at {MLLIB_MAX_DEPTH} levels", stacklevel=2)
+    return model
 
 
 def fit_forest(train_rows: DataFrame, settings: ForestSettings = PREDICTION_FOREST,
@@ -213,65 +194,87 @@ def describe_trees(model: RandomForestRegressionModel) -> list[tuple[int, int, i
     return [(i, int(t.depth), int((t.numNodes + 1) // 2)) for i, t in enumerate(model.trees)]
 
 
-def _tree_chunks(counts: list[int]) -> list[int]:
-    """Sizes of nested tree chunks whose running sums are the given counts."""
-    out, prev = [], 0
-    for n in sorted(set(counts)):
-        out.append(n - prev)
-        prev = n
-    return out
+def saved_nodes(spark: SparkSession, model: RandomForestRegressionModel) -> DataFrame:
+    """The model's nodes, as MLlib saves them."""
+    path = run_dir(spark, "forest")
+    model.write().save(path)
+    return spark.read.parquet(f"{path}/data").select(
+        "treeID", "nodeData.id", "nodeData.prediction", "nodeData.leftChild", "nodeData.rightChild",
+        F.col("nodeData.split.featureIndex").alias("feature"),
+        F.get("nodeData.split.leftCategoriesOrThreshold", F.lit(0)).alias("threshold"))
+
+
+def staged_errors(model: RandomForestRegressionModel, held: DataFrame, tree_counts: list[int],
+                  depths: list[int]) -> dict[tuple[int, int], float]:
+    """Mean squared error on held for each number of trees and each maximum depth.
+
+    A forest of n trees is the first n trees of the model, and a forest of a
+    smaller depth is the model with its trees cut there: every node carries the
+    mean of its rows, which is what it predicts as a leaf.
+    """
+    nodes = saved_nodes(held.sparkSession, model).orderBy("treeID", "id").toPandas()  # no larger than the model on the driver
+    first = nodes["treeID"].searchsorted(range(model.getNumTrees))
+    offset = first[nodes["treeID"]]
+    inner = nodes["leftChild"].to_numpy() >= 0
+    own = np.arange(len(nodes))
+    left = np.where(inner, offset + nodes["leftChild"], own)
+    right = np.where(inner, offset + nodes["rightChild"], own)
+    feature = np.where(inner, nodes["feature"], 0)
+    threshold, prediction = nodes["threshold"].to_numpy(), nodes["prediction"].to_numpy()
+    settings = list(itertools.product(tree_counts, depths))
+
+    def squared(batches):
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                rows = batch.iloc[at:at + 500]
+                x, y = rows[FEATURES].to_numpy(float), rows[LABEL].to_numpy()
+                node, found = np.tile(first, (len(x), 1)), {}
+                for depth in range(max(depths) + 1):
+                    if depth in depths:
+                        found |= {(n, depth): prediction[node[:, :n]].mean(axis=1) for n in tree_counts}
+                    goes_left = np.take_along_axis(x, feature[node], axis=1) <= threshold[node]
+                    node = np.where(goes_left, left[node], right[node])
+                yield pd.DataFrame({"setting": range(len(settings)), "rows": len(x),
+                                    "error": [float(((found[s] - y) ** 2).sum()) for s in settings]})
+
+    sums = held.select(*FEATURES, LABEL).mapInPandas(squared, "setting int, rows long, error double")
+    return {settings[r["setting"]]: r["mse"] for r in sums.groupBy("setting").agg(
+        (F.sum("error") / F.sum("rows")).alias("mse")).collect()}
 
 
 def fold_scores(folded: DataFrame, candidates: list[ForestSettings], k: int = 5,
                 parallelism: int = 3) -> dict[tuple, list[tuple[int, int, float]]]:
     """Validation MSE of each distinct MLlib setting on each of k folds.
 
-    folded holds training rows with a fold column.  Candidates that map to
-    the same MLlib forest are scored once.  Candidates that differ only in
-    their number of trees share trees: for counts 100, 300, 500 and 1000 the
-    fold fits chunks of 100, 200, 200 and 500 trees (seeds seed, seed + 1,
-    ...), and the n-tree forest is the union of the chunks up to n.  A
-    forest predicts the mean of its trees, so the union's prediction is the
-    tree-weighted mean of the chunk predictions, and one aggregation scores
-    every count of a fold.  Each fold's training rows are laid out and cached
-    once; fits run as concurrent Spark jobs from a small thread pool, as
-    Spark's own cross-validator does.
+    folded holds training rows with a fold column.  Candidates that differ only
+    in their number of trees or their depth share one fit with the most trees
+    and the greatest depth (see staged_errors).  Each fold's training rows are
+    laid out and cached once; fits run as concurrent Spark jobs from a thread
+    pool, as Spark's own cross-validator does.  An empty fold has no error (NaN).
     Returns {mllib_key: [(fold, n_validation, mse), ...]} in fold order.
     """
     folded = folded.select("hex_id", *FEATURES, LABEL, "fold")
-    groups: dict[tuple, tuple[ForestSettings, set[int]]] = {}
+    groups: dict[tuple, list[ForestSettings]] = {}
     for c in candidates:
-        _, depth, inst, feats = c.mllib_key()
-        base, counts = groups.setdefault((depth, inst, feats), (c, set()))
-        counts.add(c.n_estimators)
+        groups.setdefault((c.min_instances(), c.features_per_split(), c.seed), []).append(c)
     sizes = {r["fold"]: r["n"] for r in folded.groupBy("fold").agg(
         F.count(F.lit(1)).alias("n")).collect()}
     train = {f: prepare(folded.where(F.col("fold") != f)) for f in range(k)}
-    held = {f: assemble(folded.where(F.col("fold") == f)).cache() for f in range(k)}
-    tasks = [(g, f) for f in range(k) for g in groups]
+    held = {f: folded.where(F.col("fold") == f).cache() for f in range(k)}
 
     def run(task):
-        g, f = task
-        base, counts = groups[g]
-        counts = sorted(counts)
-        chunks = _tree_chunks(counts)
-        scored = held[f]
-        for i, n in enumerate(chunks):
-            model = fit_prepared(train[f], replace(base, n_estimators=n, seed=base.seed + i),
-                                 concurrent_fits=parallelism)
-            scored = model.transform(scored).withColumnRenamed("prediction", f"_p{i}")
-        errors = []
-        for j, total in enumerate(counts):
-            pred = sum(F.col(f"_p{i}") * F.lit(chunks[i]) for i in range(j + 1)) / F.lit(total)
-            errors.append(F.avg(F.pow(F.col(LABEL) - pred, 2)).alias(f"_mse{j}"))
-        row = scored.agg(*errors).first()
-        return [((n, *g), f, float(row[f"_mse{j}"] or 0.0)) for j, n in enumerate(counts)]
+        members, f = task
+        counts = sorted({c.n_estimators for c in members})
+        depths = sorted({c.mllib_depth() for c in members})
+        largest = max(members, key=lambda c: c.mllib_depth())
+        errors = staged_errors(fit_prepared(train[f], replace(largest, n_estimators=counts[-1])), held[f], counts, depths)
+        return f, {c.mllib_key(): errors.get((c.n_estimators, c.mllib_depth()), math.nan) for c in members}
 
     out: dict[tuple, list[tuple[int, int, float]]] = {}
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            for results in pool.map(run, tasks):
-                for key, f, value in results:
+            for f, errors in pool.map(run, itertools.product(groups.values(), range(k))):
+                for key, value in errors.items():
                     out.setdefault(key, []).append((f, int(sizes.get(f, 0)), value))
     finally:
         for frame in (*train.values(), *held.values()):

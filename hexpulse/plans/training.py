@@ -124,9 +124,9 @@ def stage_one_dump(model: RandomForestRegressionModel, targets: DataFrame, featu
 # Single-stage prediction ----------------------------------------------------
 
 def _single_stage_rows(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
-    """Daily table, features and labelled features from pings, each saved; returns
-    (features, rows with a usable label)."""
-    pings = tables.read_table(spark, data_dir, "pings")
+    """Daily table, features and labelled features from the pings of the surveyed areas,
+    each saved; returns (features, rows with a usable label)."""
+    pings = tables.read_table(spark, data_dir, "area_pings")
     daily = activity.daily_activity_of_pings(pings)
     tables.write_parquet(daily, f"{out}/daily")
     daily = spark.read.schema(tables.DAILY_ACTIVITY).parquet(f"{out}/daily")
@@ -313,7 +313,7 @@ def score_all_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _parallelism(spark: SparkSession) -> int:
-    return max(1, min(8, spark.sparkContext.defaultParallelism))
+    return max(1, spark.sparkContext.defaultParallelism)
 
 
 def cross_validated_mse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -342,36 +342,15 @@ def tuning_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.labels_with_features(tables.read_table(spark, data_dir, "cell_labels"), feats)
 
 
-_FOLD_SCORES: dict[tuple, dict] = {}
-
-
-def _input_fingerprint(spark: SparkSession, df: DataFrame) -> tuple:
-    """The files a DataFrame reads, with their sizes and modification times."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    out = []
-    for f in sorted(df.inputFiles()):
-        p = jvm.org.apache.hadoop.fs.Path(f)
-        st = p.getFileSystem(conf).getFileStatus(p)
-        out.append((f, int(st.getLen()), int(st.getModificationTime())))
-    return tuple(out)
-
-
 def grid_search(spark: SparkSession, rows: DataFrame, grid: list[ForestSettings] | None = None):
     """Fold scores of every grid candidate on the 90% part of rows.
 
-    Fold scores are a pure function of the input files and the grid, so a
-    session that tunes on the same files twice (scores, then the refit)
-    reuses the scores it computed first.
     Returns (fitting rows, candidates, {mllib_key: [(fold, n, mse)]}).
     """
     grid = grid or forest.tuning_grid()
     fitting = tables.materialize(_fitting_part(rows))
-    key = (spark.sparkContext.applicationId, _input_fingerprint(spark, rows), tuple(grid))
-    if key not in _FOLD_SCORES:
-        folded = tables.materialize(sampling.kfold_assign(fitting))
-        _FOLD_SCORES[key] = forest.fold_scores(folded, grid, parallelism=_parallelism(spark))
-    return fitting, grid, _FOLD_SCORES[key]
+    folded = tables.materialize(sampling.kfold_assign(fitting))
+    return fitting, grid, forest.fold_scores(folded, grid, parallelism=_parallelism(spark))
 
 
 def _ranked(grid: list[ForestSettings], scores: dict) -> list[tuple[ForestSettings, float]]:

@@ -49,6 +49,7 @@ BATCHED_PARTIALS = _schema(("batch_no", LongType()), ("hex_id", StringType()), (
 
 SCHEMAS = {
     "pings": PINGS,
+    "area_pings": PINGS,
     "daily_partials": DAILY_PARTIALS,
     "hex_features": HEX_FEATURES,
     "cell_labels": CELL_LABELS,

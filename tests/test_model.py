@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from hexpulse.operators import forest, labels, sampling
@@ -61,6 +62,22 @@ def test_tree_chunks_share_trees(spark):
         assert all(m >= 0 for _, _, m in values)
 
 
+def test_staged_errors_are_those_of_the_model(spark):
+    rows = _rows(spark, 120)
+    model = forest.fit_forest(rows, forest.ForestSettings(n_estimators=12, max_depth=None, min_samples_leaf=1))
+    errors = forest.staged_errors(model, rows, [1, 12], [0, 3, 30])
+    assert errors[12, 30] == pytest.approx(forest.mse(forest.score(model, rows)))
+    assert errors[12, 30] < errors[12, 3] < errors[12, 0]
+    assert errors[1, 30] > errors[12, 30]
+
+
+def test_copies_of_one_cell_spread_over_partitions(spark):
+    rows = _rows(spark, 10).withColumn("hex_id", F.lit("same"))
+    rows = rows.crossJoin(spark.range(40)).drop("id")
+    sizes = [len(p) for p in forest.prepare(rows, partitions=4).select("hex_id").rdd.glom().collect()]
+    assert len(sizes) == 4 and max(sizes) < 200
+
+
 def test_pseudo_labels_keep_true_labels(spark):
     feats = spark.createDataFrame([("a", 1, 2, 1), ("b", 1, 2, 1), ("c", 1, 2, 1)],
                                   "hex_id string, device_count long, record_count long, unique_days long")
