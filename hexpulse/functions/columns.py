@@ -26,7 +26,7 @@ cloudpickle.register_pickle_by_value(hexgrid)
 SECONDS_PER_DAY = 86400
 DEFAULT_RESOLUTION = 8
 # A resolution-8 cell id: 15 lower-case hex digits, "88" first, "fffff" last.
-CELL_ID_PATTERN = r"^[0-9a-f]{15}$"
+CELL_ID_PATTERN = r"\A[0-9a-f]{15}\z"
 
 
 @functools.lru_cache(maxsize=None)
@@ -96,9 +96,9 @@ def label_present(c: Column | str) -> Column:
 
 
 def normalized_cell(c: Column | str) -> Column:
-    """Cell id as typed by hand, trimmed and lower-cased."""
+    """Cell id as typed by hand, without white space around it and lower-cased."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.lower(F.trim(col))
+    return F.lower(F.regexp_replace(col, r"\A\s+|\s+\z", ""))
 
 
 def is_cell_id(c: Column | str) -> Column:

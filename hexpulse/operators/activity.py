@@ -197,30 +197,35 @@ def _cell_text(cell_col: str) -> F.Column:
     return F.col("hex_id") if cell_col == "hex_id" else cell_id_of_index(cell_col).alias("hex_id")
 
 
-def _approx_daily(placed: DataFrame, relative_sd: float, cell_col: str) -> DataFrame:
+#: Binary logarithm of the slots of a full sketch of devices.
+SKETCH_LOG2_SIZE = 13
+
+
+def _approx_daily(placed: DataFrame, log2_size: int, cell_col: str) -> DataFrame:
     return placed.groupBy(cell_col, "day").agg(
-        F.approx_count_distinct("device_id", relative_sd).cast("double").alias("device_count_est"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("device_id", F.lit(log2_size))), F.lit(0))
+        .cast("double").alias("device_count_est"),
         F.count("device_id").alias("record_count"),
     )
 
 
-def approx_daily_activity(placed: DataFrame, relative_sd: float = 0.01,
+def approx_daily_activity(placed: DataFrame, log2_size: int = SKETCH_LOG2_SIZE,
                           cell_col: str = "hex_id") -> DataFrame:
-    """Daily activity with a HyperLogLog++ estimate of distinct devices.
+    """Daily activity with a HyperLogLog estimate of distinct devices.
 
-    One pass with fixed-size sketches per cell-day instead of the exact
-    two-level distinct aggregation.  relative_sd 0.01 keeps the error well
-    inside 5%; counts up to a few hundred are exact in practice (sparse mode).
+    One pass with a sketch per cell-day instead of the exact two-level distinct
+    aggregation.  A sketch grows with its devices, so quiet cell-days stay small
+    and near exact; at 2^13 slots the standard error is about 1%.
     placed may key cells by the 64-bit index (cell_col="_cell").
     """
-    daily = _approx_daily(placed, relative_sd, cell_col)
+    daily = _approx_daily(placed, log2_size, cell_col)
     return daily.select(_cell_text(cell_col), "day", "device_count_est", "record_count")
 
 
-def approx_cell_features(placed: DataFrame, relative_sd: float = 0.01,
+def approx_cell_features(placed: DataFrame, log2_size: int = SKETCH_LOG2_SIZE,
                          cell_col: str = "hex_id") -> DataFrame:
     """Per-cell features whose device-days sum estimated daily distinct counts."""
-    daily = _approx_daily(placed, relative_sd, cell_col)
+    daily = _approx_daily(placed, log2_size, cell_col)
     feats = daily.groupBy(cell_col).agg(
         F.sum("device_count_est").alias("device_count_est"),
         F.sum("record_count").cast("bigint").alias("record_count"),

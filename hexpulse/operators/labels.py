@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hexpulse.functions.columns import clip_unit, nan_to_null
+from hexpulse.functions.columns import clip_unit, nan_to_null, normalized_cell
 
 FEATURES = ["device_count", "record_count", "unique_days"]
 
@@ -155,7 +155,7 @@ def label_coverage(labels: DataFrame, targets: DataFrame, features: DataFrame) -
         n(is_label & has).alias("labels_with_features"),
         n(is_target).alias("target_rows"),
         n(is_target & has).alias("targets_with_features"),
-        n(is_label & (F.col("hex_id") != F.lower(F.trim("hex_id")))).alias("unnormalised_ids"),
+        n(is_label & (F.col("hex_id") != normalized_cell("hex_id"))).alias("unnormalised_ids"),
     )
 
 

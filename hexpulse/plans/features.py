@@ -225,16 +225,13 @@ def compact(spark: SparkSession, partials: DataFrame, out_dir: str) -> DataFrame
     """All shard rows in shard order, as one CSV file and a Parquet copy.
 
     Rows keep their stored order within a shard (file, then row position).
-    The CSV is one file by design; the sort itself is distributed, only the
-    final write is a single task.
+    The CSV is one file by design, so one task sorts and writes it.
     """
     cols = [f.name for f in tables.DAILY_PARTIALS.fields]
-    ordered = (tables.with_row_identity(partials)
-               .orderBy("shard_no", "_file", "_row").select(*cols))
-    tables.write_parquet(ordered, f"{out_dir}/compacted_parquet")
-    compacted = spark.read.schema(tables.DAILY_PARTIALS).parquet(f"{out_dir}/compacted_parquet")
-    tables.write_csv(compacted, f"{out_dir}/compacted_csv", single_file=True)
-    return compacted
+    placed, order = tables.with_row_identity(partials), ["shard_no", "_file", "_row"]
+    tables.write_parquet(placed.orderBy(*order).select(*cols), f"{out_dir}/compacted_parquet")
+    tables.write_csv(placed.repartition(1).sortWithinPartitions(*order).select(*cols), f"{out_dir}/compacted_csv")
+    return spark.read.schema(tables.DAILY_PARTIALS).parquet(f"{out_dir}/compacted_parquet")
 
 
 def compact_shards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

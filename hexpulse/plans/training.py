@@ -68,7 +68,7 @@ def fit_on_split(rows: DataFrame, settings: ForestSettings = forest.PREDICTION_F
 def stage_two_rows(stage_one: RandomForestRegressionModel, featured: DataFrame,
                    label_rows: DataFrame) -> DataFrame:
     """Every featured cell with its true label, or else its clipped stage-one score."""
-    scored = forest.score(stage_one, featured.select("hex_id", *FEATURES), "score")
+    scored = tables.materialize(forest.score(stage_one, featured.select("hex_id", *FEATURES), "score"))
     return tables.materialize(labels.pseudo_labels(scored, label_rows, "score"))
 
 

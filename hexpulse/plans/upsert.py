@@ -30,6 +30,8 @@ from hexpulse.sources.versioned import VersionedTable, _read_text
 
 PLACED = StructType([StructField("device_id", LongType()), StructField("hex_id", StringType()),
                      StructField("day", DateType())])
+# Landed folders of several loads are read under their common root, whose levels are columns too.
+LANDED = StructType([*PLACED.fields, StructField("load", StringType()), StructField("attempt", StringType())])
 KEYS = ["hex_id", "day"]
 
 
@@ -73,8 +75,8 @@ class DailyStore:
             return self.read()
         touched = new_rows.select(*KEYS).distinct()
         days = [r["day"] for r in touched.select("day").distinct().collect()]
-        old_rows = (self.spark.read.schema(PLACED).parquet(*earlier).where(F.col("day").isin(days))
-                    .join(touched, KEYS, "left_semi")) if earlier and days else None
+        old_rows = (self.spark.read.schema(LANDED).option("basePath", f"{self.root}/landed").parquet(*earlier)
+                    .where(F.col("day").isin(days)).select(*PLACED.fieldNames()).join(touched, KEYS, "left_semi")) if earlier and days else None
         both = new_rows if old_rows is None else new_rows.unionByName(old_rows)
         recount = activity.daily_activity(both)
         kept = self.read().join(touched, KEYS, "left_anti")

@@ -102,7 +102,8 @@ def read_csv_checked(spark: SparkSession, path: str, declared: StructType,
     (columns are then bound by name, so their order in the file does not
     matter).  Quoted fields may span lines; an empty unquoted field reads as
     null and a quoted empty field as the empty string.  ``NaN`` reads as null
-    for floating-point columns.
+    for floating-point columns.  A field that is not empty but cannot be read as
+    its column's type fails the read, with the field in the message.
     """
     header = (spark.read.option("header", True).option("multiLine", multiline)
               .option("inferSchema", False).csv(path))
@@ -119,10 +120,13 @@ def read_csv_checked(spark: SparkSession, path: str, declared: StructType,
     cols = []
     for f in declared.fields:
         c = F.col(f"`{f.name}`") if f.name in names else F.lit(None)
+        if f.name in names and not isinstance(f.dataType, StringType):
+            value = c.try_cast(f.dataType)
+            bad = (F.trim(c) != "") & value.isNull()
+            c = F.when(bad, F.raise_error(F.concat(F.lit(f"{f.name} is not a {f.dataType.simpleString()}: "), c))
+                       .cast(f.dataType)).otherwise(value)
         if isinstance(f.dataType, DoubleType):
-            c = F.nanvl(c.try_cast("double"), F.lit(None).cast("double"))
-        elif not isinstance(f.dataType, StringType):
-            c = c.try_cast(f.dataType)
+            c = F.nanvl(c.cast("double"), F.lit(None).cast("double"))
         cols.append(c.alias(f.name))
     return raw.select(*cols)
 
@@ -141,6 +145,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "
     """Write df as CSV with a header line; by default path must not exist yet."""
     out = df.coalesce(1) if single_file else df
     (out.write.mode(mode).option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("quoteAll", False).option("emptyValue", '""').csv(path))
     return path
 
@@ -226,29 +231,45 @@ def append_shard(spark: SparkSession, table_path: str, shard: DataFrame,
                  declared: StructType = DAILY_PARTIALS) -> bool:
     """Append one shard of daily partials to a table partitioned by shard_no.
 
-    The shard's schema is checked first.  If the table already holds any row
-    with one of the shard's shard_no values, nothing is written (a restart
-    after a completed append is a no-op); returns whether rows were added.
-    Spark's job commit makes the append all-or-nothing.
+    The shard's schema is checked first.  A marker names each shard_no whose
+    append was completed; such shards are skipped.  Of other shards only the
+    rows that the table lacks are written, copies counted, so an append that a
+    stop cut short is completed.  Returns whether rows were added.
     """
     check_schema(shard.schema, declared, "shard")
+    marker = lambda number: f"{table_path}/_complete/shard_no={number}"
     numbers = [r["shard_no"] for r in shard.select("shard_no").distinct().collect()]
-    try:
-        existing = spark.read.schema(declared).parquet(table_path)
-        if existing.where(F.col("shard_no").isin(numbers)).limit(1).count() > 0:
-            return False
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-    shard.select(*[F.col(f.name).cast(f.dataType) for f in declared.fields]).write.mode(
-        "append").partitionBy("shard_no").parquet(table_path)
-    return True
-
-
-def list_files(spark: SparkSession, folder: str, prefix: str = "part-") -> list[str]:
-    """Full paths of the files in folder whose names start with prefix."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    open_ = [n for n in numbers if not path_exists(spark, marker(n))]
+    missing = shard.where(F.col("shard_no").isin(open_)).select(*[F.col(f.name).cast(f.dataType) for f in declared.fields])
+    if path_exists(spark, table_path) and list_files(spark, table_path, "shard_no=", files=False):
+        existing = spark.read.schema(declared).parquet(table_path).where(F.col("shard_no").isin(open_))
+        missing = materialize(missing.exceptAll(existing.select(*missing.columns)))
+    added = not missing.isEmpty()
+    if added:
+        missing.write.mode("append").partitionBy("shard_no").parquet(table_path)
+    for number in open_:
+        touch(spark, marker(number))
+    return added
+
+
+def _file_system(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _file_system(spark, path)
+    return fs.exists(p)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    fs, p = _file_system(spark, path)
+    fs.create(p, True).close()
+
+
+def list_files(spark: SparkSession, folder: str, prefix: str = "part-", files: bool = True) -> list[str]:
+    """Full paths of the files, or else folders, in folder whose names start with prefix."""
+    fs, p = _file_system(spark, folder)
     return sorted(s.getPath().toString() for s in fs.listStatus(p)
-                  if s.isFile() and s.getPath().getName().startswith(prefix))
+                  if s.isFile() == files and s.getPath().getName().startswith(prefix))

@@ -168,11 +168,10 @@ def test_upsert_equals_batch(spark, brute, scratch):
 
     data_dir, con = brute
     placed = activity.placed_pings(spark.read.parquet(f"{data_dir}/pings.parquet"), keep=("timestamp",))
-    even = F.col("timestamp") % 2 == 0
+    part = F.coalesce(F.col("timestamp") % 4, F.lit(0))
     store = DailyStore(spark, f"{scratch}/store")
-    store.merge(placed.where(even).drop("timestamp"), "earlier")
-    store.merge(placed.where(~even).drop("timestamp"), "new")
-    again = store.merge(placed.where(~even).drop("timestamp"), "new")
+    for load in (0, 1, 2, 3, 3):
+        again = store.merge(placed.where(part == load).drop("timestamp"), f"load {load}")
     assert_same_rows(again, con, DAILY)
 
 
