@@ -111,9 +111,10 @@ def build_daily_activity(spark: SparkSession, data_dir: str, out_dir: str | None
     return saved
 
 
-def cell_features_from_pings(spark: SparkSession, pings: DataFrame, out_dir: str) -> DataFrame:
+def cell_features_from_pings(spark: SparkSession, pings: DataFrame, out_dir: str,
+                             resolution: int = DEFAULT_RESOLUTION) -> DataFrame:
     """Exact per-cell features from pings, saved as Parquet and read back."""
-    feats = activity.cell_features(activity.daily_activity_of_pings(pings))
+    feats = activity.cell_features(activity.daily_activity_of_pings(pings, resolution))
     tables.write_parquet(feats, f"{out_dir}/features")
     return spark.read.schema(tables.HEX_FEATURES).parquet(f"{out_dir}/features")
 

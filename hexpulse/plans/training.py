@@ -178,15 +178,24 @@ def _metric_frame(spark: SparkSession, rows: list[tuple], fields: list[tuple]) -
 def two_stage_job(spark: SparkSession, data_dir: str, featured: DataFrame, out: str,
                   settings: ForestSettings = forest.PREDICTION_FOREST,
                   dump_stage_one: bool = True) -> tuple[DataFrame, DataFrame | None]:
+    """two_stage_predictions for the saved labels and targets of data_dir."""
+    return two_stage_predictions(spark, featured, tables.read_table(spark, data_dir, "cell_labels"),
+                                 ordered_targets(spark, data_dir), out, settings, dump_stage_one)
+
+
+def two_stage_predictions(spark: SparkSession, featured: DataFrame, label_rows: DataFrame, targets: DataFrame, out: str,
+                          settings: ForestSettings = forest.PREDICTION_FOREST,
+                          dump_stage_one: bool = True) -> tuple[DataFrame, DataFrame | None]:
     """Self-training from given per-cell features; writes the side files and
-    returns (predictions, stage-one dump)."""
-    label_rows = tables.read_table(spark, data_dir, "cell_labels")
+    returns (predictions, stage-one dump).
+
+    targets has hex_id and _target_file and _target_row, by which results are ordered.
+    """
     stage_one_rows = labels.labels_with_features(label_rows, featured)
     tables.write_parquet(stage_one_rows, f"{out}/labels_with_features")
     stage_one_rows = spark.read.parquet(f"{out}/labels_with_features")
     first, second = self_training(stage_one_rows, featured, label_rows, settings)
     jobs.write_report(spark, f"{out}/validation_rmse.json", stage_report(first, second))
-    targets = ordered_targets(spark, data_dir)
     dump = None
     if dump_stage_one:
         d = stage_one_dump(first.model, targets, featured).orderBy("_target_file", "_target_row")
@@ -210,6 +219,55 @@ def predict_two_stage(spark: SparkSession, data_dir: str, out_dir: str | None =
     return preds
 
 
+def predict_from_files(spark: SparkSession, pings_path: str, labels_path: str, targets_path: str,
+                       out_dir: str | None = None, resolution: int = 8,
+                       settings: ForestSettings = forest.PREDICTION_FOREST) -> DataFrame:
+    """Self-training prediction on the caller's own files.
+
+    Pings are Parquet; labels (hex_id, cost_of_living) and targets (hex_id) are
+    CSV with a header, in which other columns are ignored.  Fails on a missing
+    column or a label that is no number.  Predictions, each stage's validation
+    error and the side files go to out_dir.
+    """
+    out = _out(spark, "predict_from_files", out_dir)
+    pings = tables.read_parquet_checked(spark, pings_path, tables.PINGS)
+    label_rows = tables.read_csv_checked(spark, labels_path, tables.CELL_LABELS)
+    targets = tables.read_csv_checked(spark, targets_path, StructType([StructField("hex_id", StringType())]),
+                                      position=("_target_file", "_target_row"))
+    feats = jobs.cell_features_from_pings(spark, pings, out, resolution)
+    preds, _ = two_stage_predictions(spark, feats, label_rows, tables.materialize(targets), out, settings)
+    return preds
+
+
+def compare_training_stages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Errors of the plain mean, one forest and self-training on the same held-out cells.
+
+    A seeded tenth of the labelled active cells is held out with all label rows;
+    for every fit these cells are unlabelled.
+    """
+    out = _out(spark, "compare_training_stages", out_dir)
+    feats = jobs.cell_features_from_pings(spark, tables.read_table(spark, data_dir, "area_pings"), out)
+    label_rows = tables.materialize(tables.read_table(spark, data_dir, "cell_labels"))
+    usable = tables.materialize(labels.features_with_labels(feats, label_rows).where(F.col(LABEL).isNotNull()))
+    cells = sampling.holdout_split(usable.select("hex_id").distinct())
+    held_cells = tables.materialize(cells.where("is_validation").select("hex_id"))
+    n_cells, n_held = cells.count(), held_cells.count()
+    if n_cells < 2:
+        raise NoTrainingRows("fewer than two active cells have a usable label")
+    held = usable.join(held_cells, "hex_id", "left_semi")
+    fit_rows = usable.join(held_cells, "hex_id", "left_anti")
+    fit_labels = label_rows.join(held_cells, "hex_id", "left_anti")
+    mean = fit_rows.agg(F.avg(LABEL)).first()[0]
+    single = fit_on_split(fit_rows)
+    _, second = self_training(labels.labels_with_features(fit_labels, feats), feats, fit_labels)
+    errors = {"mean": forest.rmse_of(held.withColumn("score", F.lit(mean))),
+              "single_stage": forest.rmse_of(forest.score(single.model, held)),
+              "two_stage": forest.rmse_of(forest.score(second.model, held))}
+    return _metric_frame(spark, [(method, n_cells - n_held, n_held, rmse) for method, rmse in errors.items()],
+                         [("method", StringType()), ("n_fit_cells", LongType()), ("n_heldout_cells", LongType()),
+                          ("rmse", DoubleType())])
+
+
 def targets_stage_one_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The self-training job's side file of targets with their stage-one score."""
     out = _out(spark, "targets_stage_one_dump", out_dir)

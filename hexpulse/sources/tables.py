@@ -95,7 +95,8 @@ def read_parquet_checked(spark: SparkSession, path: str, declared: StructType,
 
 
 def read_csv_checked(spark: SparkSession, path: str, declared: StructType,
-                     required: list[str] | None = None, multiline: bool = True) -> DataFrame:
+                     required: list[str] | None = None, multiline: bool = True,
+                     position: tuple[str, str] | None = None) -> DataFrame:
     """Read CSV files with a header into the declared schema.
 
     The header is checked first: every required column must be present
@@ -103,7 +104,8 @@ def read_csv_checked(spark: SparkSession, path: str, declared: StructType,
     matter).  Quoted fields may span lines; an empty unquoted field reads as
     null and a quoted empty field as the empty string.  ``NaN`` reads as null
     for floating-point columns.  A field that is not empty but cannot be read as
-    its column's type fails the read, with the field in the message.
+    its column's type fails the read, with the field in the message.  position
+    names two columns to add, by which rows sort as they stand in the files.
     """
     header = (spark.read.option("header", True).option("multiLine", multiline)
               .option("inferSchema", False).csv(path))
@@ -128,6 +130,9 @@ def read_csv_checked(spark: SparkSession, path: str, declared: StructType,
         if isinstance(f.dataType, DoubleType):
             c = F.nanvl(c.cast("double"), F.lit(None).cast("double"))
         cols.append(c.alias(f.name))
+    if position:
+        within = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"))
+        cols += [F.col("_metadata.file_path").alias(position[0]), within.alias(position[1])]
     return raw.select(*cols)
 
 
