@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 MAX_LENGTH = 4096
 #: Words whose tokens a worker process remembers, from task to task, before it starts afresh; about 200 bytes each.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 700_000
 DOCUMENTS_AT_ONCE = 256
 #: Marks that end a word's token when they follow a letter.
 MARKS = b".,;:!?*#$%&|"
