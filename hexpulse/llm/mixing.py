@@ -18,8 +18,8 @@ from hexpulse.sources.tables import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 SEED = 42
-#: Slices of the hash range in which running totals are taken, for each source.
-SLICES = 4096
+#: Running totals are first taken over slices of this many bits of the draws, 4,096 for each source.
+SLICE_BITS = 51
 #: Up to this many sources their table is sent to all executors, beyond it joined by shuffle.
 BROADCAST_SOURCES = 50_000
 
@@ -29,8 +29,8 @@ def word_count(text: Column) -> Column:
 
 
 def draw(seed: int) -> Column:
-    """The document's place in its source's seeded order."""
-    return F.xxhash64(F.lit(seed), F.col("doc_id"))
+    """The document's place in its source's seeded order, a number of 63 bits."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id")), 1)
 
 
 def cycle_weights(sources: DataFrame, weights: list[float]) -> DataFrame:
@@ -69,7 +69,7 @@ def plan_mix(sizes: DataFrame, weights: list[float], share: float, max_epochs: f
     filled = materialize(water_fill(sources, total, max_epochs).withColumn(
         "whole", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("int")))
     placed = sizes.where(F.col("size") > 0).select("source", "size", draw(seed).alias("draw")).withColumn(
-        "slice", F.shiftright("draw", 52))  # 12 bits of the hash: SLICES values, in its order
+        "slice", F.shiftright("draw", SLICE_BITS))
     earlier = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = placed.groupBy("source", "slice").agg(F.sum("size").alias("words")).select(
         F.col("source").alias("s"), F.col("slice").alias("l"), "words",
@@ -82,7 +82,7 @@ def plan_mix(sizes: DataFrame, weights: list[float], share: float, max_epochs: f
     near = placed.join(last, F.col("source").eqNullSafe(F.col("s")) & (F.col("slice") == F.col("l"))).withColumn("running", running)
     cuts = near.groupBy("s").agg(
         F.max(F.when(F.col("before") + F.col("running") - F.col("size") / 2 <= F.col("rest"), F.col("draw"))).alias("inside"),
-        F.min(F.shiftleft("l", 52)).alias("start"))
+        F.min(F.shiftleft("l", SLICE_BITS)).alias("start"))
     return materialize(filled.join(cuts, F.col("source").eqNullSafe(F.col("s")), "left").select(
         "source", "source_size", "target", "whole", F.coalesce("inside", F.col("start") - 1).alias("cut")))
 

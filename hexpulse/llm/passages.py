@@ -40,39 +40,42 @@ def units(text: str) -> Iterator[tuple[int, int, int, bytes]]:
 
 
 def document_units(docs: DataFrame) -> DataFrame:
-    """(doc_id, place, start, end, words, digest) for every unit of every text."""
+    """(doc_id, text_hash, place, start, end, words, digest) for every unit of every text."""
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 512):
                 part = batch.iloc[at:at + 512]
-                rows = [(d, i, *u) for d, t in zip(part["doc_id"], part["text"]) for i, u in enumerate(units(t))]
-                yield pd.DataFrame(rows, columns=["doc_id", "place", "start", "end", "words", "digest"])
+                rows = [(d, h, i, *u) for d, h, t in zip(part["doc_id"], part["text_hash"], part["text"])
+                        for i, u in enumerate(units(t))]
+                yield pd.DataFrame(rows, columns=["doc_id", "text_hash", "place", "start", "end", "words", "digest"])
 
-    return docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        split, "doc_id long, place int, start int, end int, words int, digest binary")
+    return docs.where("doc_id is not null and text is not null").select(
+        F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text").mapInPandas(
+        split, "doc_id long, text_hash long, place int, start int, end int, words int, digest binary")
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Passages to remove: (doc_id, start, end, words, first_doc_id, first_start).
+    """Passages to remove: (doc_id, text_hash, start, end, words, first_doc_id, first_start).
 
     start and end count characters of the original text; first_doc_id and
     first_start tell where the passage's first unit occurs earliest.  Null or
-    empty texts and rows without doc_id have no passages.  Rows that share a
-    doc_id are taken for copies of one row and judged as one.
+    empty texts and rows without doc_id have no passages.  Rows with the same
+    doc_id and text are taken for copies of one row and judged as one; other
+    texts of the same doc_id are told apart by text_hash, their xxhash64.
     """
     found = document_units(docs)
-    where = F.struct("doc_id", "start")
+    where = F.struct("doc_id", "text_hash", "start")
     first = (found.groupBy("digest").agg(F.min(where).alias("first"), F.max(where).alias("last"))
              .where(F.col("first") != F.col("last")).drop("last"))
-    later = found.join(first, "digest").where(where != F.col("first")).dropDuplicates(["doc_id", "place"])
-    in_text = Window.partitionBy("doc_id").orderBy("place")
+    later = found.join(first, "digest").where(where != F.col("first")).dropDuplicates(["doc_id", "text_hash", "place"])
+    in_text = Window.partitionBy("doc_id", "text_hash").orderBy("place")
     runs = later.withColumn("run", F.col("place") - F.row_number().over(in_text))
-    return (runs.groupBy("doc_id", "run")
+    return (runs.groupBy("doc_id", "text_hash", "run")
             .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"),
                  F.min_by("first", "place").alias("first"))
             .where(F.col("words") >= min_words)
-            .select("doc_id", "start", "end", "words", F.col("first.doc_id").alias("first_doc_id"),
+            .select("doc_id", "text_hash", "start", "end", "words", F.col("first.doc_id").alias("first_doc_id"),
                     F.col("first.start").alias("first_start")))
 
 
@@ -81,15 +84,15 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     n_chars, where docs has it, is set to the new length of a changed text.
     """
-    spans = (repeated_passages(docs, min_words).groupBy("doc_id")
+    spans = (repeated_passages(docs, min_words).groupBy("doc_id", "text_hash")
              .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("cuts"))
-             .withColumnRenamed("doc_id", "cut_doc_id"))
+             .withColumnsRenamed({"doc_id": "cut_doc_id", "text_hash": "cut_text_hash"}))
 
     @F.pandas_udf("string")
     def without(text: pd.Series, cuts: pd.Series) -> pd.Series:
         return pd.Series([t if t is None or c is None else _cut(t, c) for t, c in zip(text, cuts)], dtype=object)
 
-    joined = docs.join(spans, F.col("doc_id") == F.col("cut_doc_id"), "left")
+    joined = docs.join(spans, (F.col("doc_id") == F.col("cut_doc_id")) & (F.xxhash64("text") == F.col("cut_text_hash")), "left")
     text = F.when(F.col("cuts").isNull(), F.col("text")).otherwise(without("text", "cuts"))
     changed = {"text": text}
     if "n_chars" in docs.columns:

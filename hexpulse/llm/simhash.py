@@ -53,13 +53,13 @@ def fingerprint(text: bytes | None, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
-    """(doc_id, fingerprint) for every row of docs; a null text counts as empty."""
+    """(doc_id, text_hash, fingerprint) for every row of docs; a null text counts as empty."""
 
     @F.pandas_udf("long")
     def simhash(text: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, shingle) for t in text], dtype="int64")
 
-    return docs.select("doc_id", simhash(F.col("text").cast("binary")).alias("fingerprint"))
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), simhash(F.col("text").cast("binary")).alias("fingerprint"))
 
 
 def _unary_counts(fp: Column) -> Column:
@@ -157,10 +157,11 @@ def close_fingerprints(distinct: DataFrame, max_bits: int, strips: int = STRIPS)
 
 
 def near_duplicates(docs: DataFrame, shingle: int, max_bits: int, strips: int = STRIPS) -> DataFrame:
-    """(doc_id, fingerprint, component_id) for every row of docs.
+    """(doc_id, text_hash, fingerprint, component, component_id) for every row of docs.
 
     component_id is the smallest doc_id that can be reached through links of at
-    most max_bits differing bits.  Texts without a word, null ones included,
+    most max_bits differing bits; component, one of the group's fingerprints,
+    tells groups apart even where they share a doc_id.  Texts without a word, null ones included,
     have fingerprint zero and are linked like any other.  A row without doc_id
     takes part and gets its group's id; repeated rows are returned as often as
     they occur.  An empty table gives an empty result, and columns other than
@@ -172,16 +173,18 @@ def near_duplicates(docs: DataFrame, shingle: int, max_bits: int, strips: int =
     member = groups.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
     lowest = member.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    ids = member.join(lowest, "component").select("fingerprint", "component_id")
-    return rows.join(ids, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    ids = member.join(lowest, "component").select("fingerprint", "component", "component_id")
+    return rows.join(ids, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component", "component_id")
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
-    """The rows of docs whose doc_id is the smallest of its group of near-duplicates.
+    """The row of docs with the smallest doc_id of each group of near-duplicates.
 
-    Rows without a doc_id cannot be told apart and all stay; of rows with the
-    same doc_id one stays.
+    Rows without a doc_id cannot be told apart and all stay.  Rows with the same
+    doc_id but texts of different groups stay as well.
     """
-    kept = near_duplicates(docs, shingle, max_bits).select(F.col("component_id").alias("doc_id")).distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    groups = near_duplicates(docs, shingle, max_bits).where("doc_id is not null").groupBy("component")
+    kept = groups.agg(F.min(F.struct("doc_id", "text_hash")).alias("first")).select("first.*")
+    boxed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    named = boxed.join(kept, ["doc_id", "text_hash"], "left_semi").dropDuplicates(["doc_id", "text_hash"]).select("row.*")
     return named.unionByName(docs.where(F.col("doc_id").isNull()))

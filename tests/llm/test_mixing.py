@@ -53,3 +53,9 @@ def test_documents_repeat_as_planned(documents):
     mixed = mixing.mixed_documents(docs, [1], 2, 2)
     assert mixed.columns == docs.columns
     assert sorted(r.doc_id for r in mixed.collect()) == [1, 1, 2, 2]
+
+
+def test_rest_smaller_than_any_document(spark):
+    sizes = spark.range(20_000).selectExpr("id as doc_id", "'s' as source", "10L as size")
+    plan = mixing.plan_mix(sizes, [1], 1.00001, 2)  # one pass over all documents and 2 words more
+    assert {r.repeats for r in mixing.with_repeats(sizes, plan).collect()} == {1}

@@ -35,3 +35,10 @@ def test_shared_passages_are_cut_from_later_documents(documents):
     assert all(after[i] == texts[i] for i in (1, 6, 7, 8, 9, 10))
     assert own[3][0] in after[3] and own[3][1] in after[3]
     assert passages.repeated_passages(docs.limit(0)).collect() == []
+
+
+def test_texts_that_share_a_doc_id_are_cut_by_their_own_offsets(documents):
+    own = [prose(35), prose(50), prose(70)]
+    docs = documents([(1, SHARED), (2, own[0] + " " + SHARED), (2, own[1]), (2, own[2] + " " + SHARED)])
+    after = sorted(r.text.strip() for r in passages.remove_repeats(docs).collect())
+    assert after == sorted([SHARED, *own])

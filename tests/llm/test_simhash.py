@@ -77,3 +77,9 @@ def test_one_document_of_each_group_stays(documents):
     assert kept.columns == docs.columns
     assert sorted(str(r.doc_id) for r in kept.collect()) == ["1", "3", "None"]
     assert simhash.near_duplicates(docs.limit(0), 4, 4).collect() == []
+
+
+def test_different_texts_with_one_doc_id_stay(documents):
+    docs = documents([(1, "a b c d e f"), (1, "quite another text than that"), (2, "a b c d e f"), (2, "something else again")])
+    kept = simhash.keep_one_of_each_group(docs, 4, 4).collect()
+    assert sorted((r.doc_id, r.text[:5]) for r in kept) == [(1, "a b c"), (1, "quite"), (2, "somet")]
