@@ -19,8 +19,11 @@ from hexpulse.functions.columns import (
     epoch_to_day,
     has_position,
 )
+from hexpulse.sources.tables import materialize
 
 FEATURES = ["device_count", "record_count", "unique_days"]
+#: Most input files whose row counts are broadcast, at a few hundred bytes each.
+BROADCAST_FILES = 100_000
 
 
 def placed_pings(pings: DataFrame, resolution: int = DEFAULT_RESOLUTION,
@@ -110,19 +113,30 @@ def with_positions(pings: DataFrame) -> DataFrame:
     """Add each row's 0-based position in stored order, files in path order.
 
     The position is the file's Parquet row index plus the number of rows in
-    the files before it.  Only the per-file row counts (one row per file)
-    travel to the driver-side broadcast, never the rows themselves.
+    the files before it.  The per-file row counts go to every executor while
+    there are at most BROADCAST_FILES of them, and are joined by shuffle beyond.
     """
     tagged = pings.select("*", F.col("_metadata.file_path").alias("_file"),
                           F.col("_metadata.row_index").alias("_row_index"))
     sizes = tagged.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
     order = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_file", F.coalesce(F.sum("_rows").over(order), F.lit(0)).alias("_offset"))
-    return (tagged.join(F.broadcast(offsets), "_file")
+    offsets = materialize(sizes.select("_file", F.coalesce(F.sum("_rows").over(order), F.lit(0)).alias("_offset")))
+    if offsets.count() <= BROADCAST_FILES:
+        offsets = F.broadcast(offsets)
+    return (tagged.join(offsets, "_file")
             .withColumn("position", F.col("_offset") + F.col("_row_index"))
             .drop("_file", "_row_index", "_offset"))
 
 
+def batched_cells(pings: DataFrame, batch_rows: int, resolution: int = DEFAULT_RESOLUTION) -> DataFrame:
+    """As placed_cells, with batch_no, the ingest batch of each ping."""
+    if batch_rows <= 0:
+        raise ValueError("batch_rows must be positive")
+    positioned = with_positions(pings).withColumn(
+        "batch_no", F.floor(F.col("position") / F.lit(batch_rows)).cast("bigint"))
+    return placed_cells(positioned, resolution, keep=("batch_no",))
+
+
 def batched_daily_partials(pings: DataFrame, batch_rows: int,
                            resolution: int = DEFAULT_RESOLUTION) -> DataFrame:
     """Daily counts within fixed-size ingest batches of stored rows.
@@ -130,12 +144,7 @@ def batched_daily_partials(pings: DataFrame, batch_rows: int,
     batch_no = floor(position / batch_rows).  A device seen in two batches
     counts in both, as the low-memory job's per-batch counts do.
     """
-    if batch_rows <= 0:
-        raise ValueError("batch_rows must be positive")
-    positioned = with_positions(pings).withColumn(
-        "batch_no", F.floor(F.col("position") / F.lit(batch_rows)).cast("bigint"))
-    placed = placed_cells(positioned, resolution, keep=("batch_no",))
-    daily = placed.groupBy("batch_no", "_cell", "day").agg(
+    daily = batched_cells(pings, batch_rows, resolution).groupBy("batch_no", "_cell", "day").agg(
         F.countDistinct("device_id").alias("device_count"),
         F.count("device_id").alias("record_count"),
     )
@@ -161,24 +170,16 @@ def device_days(placed: DataFrame, cell_col: str = "hex_id") -> DataFrame:
 def daily_totals(placed: DataFrame, cell_col: str = "hex_id") -> DataFrame:
     """Per UTC day: active cells, pings with a device, distinct devices, device-days.
 
-    Both day-level aggregations start from the same (cell, day, device)
-    exchange, which Spark reuses instead of scanning the pings twice.  The
-    cell column is only a grouping key here, so the 64-bit index serves.
+    Pings are first counted per (cell, day, device), so the distinct counts
+    expand those few rows and the pings are scanned once.  The cell column is
+    only a grouping key here, so the 64-bit index serves.
     """
-    triples = device_days(placed, cell_col)
-    with_device = F.col("device_id").isNotNull()
-    per_cell = triples.groupBy(cell_col, "day").agg(
-        F.count("device_id").alias("device_count"),
-        F.sum(F.when(with_device, F.col("n")).otherwise(F.lit(0))).alias("record_count"),
+    return device_days(placed, cell_col).groupBy("day").agg(
+        F.countDistinct(cell_col).alias("active_cells"),
+        F.sum(F.when(F.col("device_id").isNotNull(), F.col("n")).otherwise(0)).alias("pings"),
+        F.countDistinct("device_id").alias("devices"),
+        F.count("device_id").alias("device_days"),
     )
-    per_day = per_cell.groupBy("day").agg(
-        F.count(F.lit(1)).cast("bigint").alias("active_cells"),
-        F.sum("record_count").cast("bigint").alias("pings"),
-        F.sum("device_count").cast("bigint").alias("device_days"),
-    )
-    devices = triples.groupBy("day").agg(F.countDistinct("device_id").cast("bigint").alias("devices"))
-    return per_day.join(devices, "day").select(
-        "day", "active_cells", "pings", "devices", "device_days")
 
 
 def top_cells(features: DataFrame, k: int = 20) -> DataFrame:
@@ -234,13 +235,25 @@ def approx_cell_features(placed: DataFrame, log2_size: int = SKETCH_LOG2_SIZE,
     return feats.select(_cell_text(cell_col), "device_count_est", "record_count", "unique_days")
 
 
-def feature_inflation(exact: DataFrame, batched: DataFrame) -> DataFrame:
-    """Per cell, how much batching overstates device-days and active days."""
+def feature_inflation(pings: DataFrame, batch_rows: int, resolution: int = DEFAULT_RESOLUTION) -> DataFrame:
+    """Per cell, how much batching overstates device-days and active days.
+
+    Both kinds of features come from one saved table of the devices seen in each
+    batch, cell and day, so each ping's cell is found once.
+    """
+    seen = materialize(batched_cells(pings, batch_rows, resolution).select("batch_no", "_cell", "day", "device_id").distinct())
+
+    def features(*keys: str) -> DataFrame:
+        daily = seen.groupBy(*keys).agg(F.countDistinct("device_id").alias("devices"))
+        return daily.groupBy("_cell").agg(F.sum("devices").alias("device_count"), F.count(F.lit(1)).alias("unique_days")).select(
+            cell_id_of_index("_cell").alias("hex_id"), "device_count", "unique_days")
+
+    exact, batched = features("_cell", "day"), features("batch_no", "_cell", "day")
     e = exact.select("hex_id", F.col("device_count").alias("exact_device_count"),
                      F.col("unique_days").alias("exact_unique_days"))
     b = batched.select("hex_id", F.col("device_count").alias("batched_device_count"),
                        F.col("unique_days").alias("batched_unique_days"))
-    j = e.join(b, "hex_id", "full")
+    j = e.join(b, "hex_id")
     return j.select(
         "hex_id", "exact_device_count", "batched_device_count",
         (F.col("batched_device_count") - F.col("exact_device_count")).alias("extra_device_count"),

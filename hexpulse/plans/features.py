@@ -160,14 +160,9 @@ def build_batched_features(spark: SparkSession, data_dir: str, out_dir: str | No
     return feats
 
 
-def batched_feature_inflation(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                              batch_rows: int = DEFAULT_BATCH_ROWS) -> DataFrame:
+def batched_feature_inflation(spark: SparkSession, data_dir: str, batch_rows: int = DEFAULT_BATCH_ROWS) -> DataFrame:
     """Per cell, the extra device-days and active days that batching adds."""
-    out = _out(spark, "batched_feature_inflation", out_dir)
-    pings = _pings(spark, data_dir)
-    exact = cell_features_from_pings(spark, pings, out)
-    batched = batched_features_from_pings(spark, pings, batch_rows, out)
-    return activity.feature_inflation(exact, batched)
+    return activity.feature_inflation(_pings(spark, data_dir), batch_rows)
 
 
 def top_active_cells(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:

@@ -4,8 +4,10 @@ The store keeps two things under one folder:
 
 * ``landed/``: every placed ping of every applied load (device, cell, day),
   partitioned by day, one attempt folder per load;
-* ``daily/``: the daily table as a versioned table whose version metadata
-  lists the applied loads and their landed folders.
+* ``daily/``: the daily table as a versioned table partitioned by day.  A
+  version holds only the days that its load touched; its metadata tells which
+  version holds each other day, and lists the applied loads and their landed
+  folders.
 
 A merge recounts only the cell-days the new load touches: the landed rows of
 earlier loads are read for the touched days only (partition pruning) and
@@ -17,7 +19,6 @@ the current version is skipped, so a re-run after a stop counts nothing twice.
 
 from __future__ import annotations
 
-import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,12 +27,13 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 
 from hexpulse.operators import activity
 from hexpulse.sources import tables
-from hexpulse.sources.versioned import VersionedTable, _read_text
+from hexpulse.sources.versioned import VersionedTable
 
 PLACED = StructType([StructField("device_id", LongType()), StructField("hex_id", StringType()),
                      StructField("day", DateType())])
 # Landed folders of several loads are read under their common root, whose levels are columns too.
 LANDED = StructType([*PLACED.fields, StructField("load", StringType()), StructField("attempt", StringType())])
+VERSIONED_DAILY = StructType([*tables.DAILY_ACTIVITY.fields, StructField("v", StringType())])
 KEYS = ["hex_id", "day"]
 
 
@@ -41,24 +43,22 @@ class DailyStore:
         self.root = root.rstrip("/")
         self.daily = VersionedTable(spark, f"{self.root}/daily")
 
-    def _landed_paths(self) -> list[str]:
-        n = self.daily.current_version()
-        if n is None:
-            return []
-        meta = json.loads(_read_text(self.spark, f"{self.daily._version_dir(n)}/_COMMITTED.json"))
-        return list(meta.get("landed", []))
-
     def _land(self, placed: DataFrame, load_id: str) -> str:
         path = f"{self.root}/landed/load={load_id}/attempt={uuid.uuid4().hex}"
         placed.select("device_id", "hex_id", "day").write.partitionBy("day").parquet(path)
         return path
 
-    def _commit(self, daily: DataFrame, load_id: str, landed: list[str]) -> None:
-        self.daily.commit(daily.select("hex_id", "day", "device_count", "record_count"), load_id,
-                          extra={"landed": landed})
+    def _commit(self, daily: DataFrame, load_id: str, landed: list[str], earlier_days: dict[str, int]) -> None:
+        daily = daily.select("hex_id", "day", "device_count", "record_count").hint("rebalance", F.col("day"))
+        self.daily.commit(daily, load_id, {"landed": landed, "earlier_days": earlier_days}, ["day"])
 
     def read(self) -> DataFrame:
-        return self.daily.read(tables.DAILY_ACTIVITY)
+        """The daily table: the newest version's days, and other days from the version that wrote them last."""
+        meta = self.daily.meta()
+        folders = [self.daily._version_dir(meta["version"]),
+                   *[f"{self.daily._version_dir(v)}/day={day}" for day, v in meta["earlier_days"].items()]]
+        found = self.spark.read.schema(VERSIONED_DAILY).option("basePath", self.daily.root).parquet(*folders)
+        return found.select(*tables.DAILY_ACTIVITY.fieldNames())
 
     def applied(self) -> set[str]:
         return self.daily.applied_loads()
@@ -67,18 +67,25 @@ class DailyStore:
         """Merge placed pings (device_id, hex_id, day) of one load; return the daily table."""
         if load_id in self.applied():
             return self.read()
-        earlier = self._landed_paths()
+        meta = self.daily.meta()
+        earlier = meta.get("landed", [])
         new_path = self._land(placed, load_id)
         new_rows = self.spark.read.schema(PLACED).parquet(new_path)
-        if not self.daily.exists():
-            self._commit(activity.daily_activity(new_rows), load_id, [new_path])
+        if not meta:
+            self._commit(activity.daily_activity(new_rows), load_id, [new_path], {})
             return self.read()
         touched = new_rows.select(*KEYS).distinct()
-        days = [r["day"] for r in touched.select("day").distinct().collect()]
+        days = [r["day"] for r in new_rows.select("day").distinct().collect()]
         old_rows = (self.spark.read.schema(LANDED).option("basePath", f"{self.root}/landed").parquet(*earlier)
-                    .where(F.col("day").isin(days)).select(*PLACED.fieldNames()).join(touched, KEYS, "left_semi")) if earlier and days else None
-        both = new_rows if old_rows is None else new_rows.unionByName(old_rows)
-        recount = activity.daily_activity(both)
-        kept = self.read().join(touched, KEYS, "left_anti")
-        self._commit(kept.unionByName(recount.select(*kept.columns)), load_id, [*earlier, new_path])
+                    .where(F.col("day").isin(days)).select(*PLACED.fieldNames()).join(touched, KEYS, "left_semi"))
+        recount = activity.daily_activity(new_rows.unionByName(old_rows))
+        kept = self.read().where(F.col("day").isin(days)).join(touched, KEYS, "left_anti")
+        written = dict.fromkeys(self._days(meta["version"]), meta["version"]) | meta["earlier_days"]
+        self._commit(kept.unionByName(recount.select(*kept.columns)), load_id, [*earlier, new_path],
+                     {day: v for day, v in written.items() if day not in set(map(str, days))})
         return self.read()
+
+    def _days(self, version: int) -> list[str]:
+        """The days that a version wrote."""
+        folders = tables.list_files(self.spark, self.daily._version_dir(version), "day=", files=False)
+        return [folder.rsplit("day=", 1)[1] for folder in folders]

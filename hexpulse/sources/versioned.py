@@ -82,12 +82,16 @@ class VersionedTable:
                 return n
         return None
 
+    def meta(self) -> dict:
+        """What was recorded with the current version; empty before the first."""
+        n = self.current_version()
+        return self._meta(n) if n is not None else {}
+
     def exists(self) -> bool:
         return self.current_version() is not None
 
     def applied_loads(self) -> set[str]:
-        n = self.current_version()
-        return set(self._meta(n)["loads"]) if n is not None else set()
+        return set(self.meta().get("loads", []))
 
     def read(self, schema=None) -> DataFrame:
         n = self.current_version()
@@ -98,7 +102,8 @@ class VersionedTable:
             reader = reader.schema(schema)
         return reader.parquet(self._version_dir(n))
 
-    def commit(self, df: DataFrame, load_id: str | None = None, extra: dict | None = None) -> int:
+    def commit(self, df: DataFrame, load_id: str | None = None, extra: dict | None = None,
+               partition_by: list[str] | None = None) -> int:
         """Write df as the next version; return its number.
 
         A version folder left without a marker by an earlier stop is skipped
@@ -108,7 +113,7 @@ class VersionedTable:
         current = self.current_version()
         n = max(versions, default=-1) + 1
         loads = sorted(self.applied_loads() | ({load_id} if load_id else set()))
-        df.write.mode("errorifexists").parquet(self._version_dir(n))
+        df.write.mode("errorifexists").partitionBy(*partition_by or []).parquet(self._version_dir(n))
         write_text(self.spark, f"{self._version_dir(n)}/{MARKER}",
                    json.dumps({"version": n, "previous": current, "loads": loads, **(extra or {})}))
         return n

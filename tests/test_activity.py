@@ -205,3 +205,36 @@ def test_index_keyed_approx_equals_text_keyed(spark, odd):
         want = fn(activity.placed_pings(pings))
         assert got.columns == want.columns
         assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_inflation_compares_batched_with_exact_features(spark, odd):
+    pings = spark.read.parquet(f"{odd}/pings.parquet")
+    exact = {r.hex_id: r for r in activity.cell_features(activity.daily_activity_of_pings(pings)).collect()}
+    batched = {r.hex_id: r for r in activity.batched_features(activity.batched_daily_partials(pings, 50)).collect()}
+    found = activity.feature_inflation(pings, 50).collect()
+    assert {r.hex_id for r in found} == set(exact) and len(found) == len(exact)
+    for r in found:
+        e, b = exact[r.hex_id], batched[r.hex_id]
+        assert (r.exact_device_count, r.exact_unique_days) == (e.device_count, e.unique_days)
+        assert (r.batched_device_count, r.batched_unique_days) == (b.device_count, b.unique_days)
+        assert (r.extra_device_count, r.extra_days) == (b.device_count - e.device_count, b.unique_days - e.unique_days)
+    assert any(r.extra_days for r in found)
+
+
+def test_upsert_writes_only_the_days_of_its_load(spark, scratch):
+    from hexpulse.plans.upsert import DailyStore
+
+    store = DailyStore(spark, f"{scratch}/store")
+    load = lambda *rows: spark.createDataFrame(rows, "device_id long, hex_id string, day string").withColumn("day", F.to_date("day"))
+    store.merge(load((1, "a", "2025-03-01"), (1, "a", "2025-03-02"), (2, "b", "2025-03-02")), "first")
+    store.merge(load((1, "a", "2025-03-02"), (3, "a", "2025-03-02"), (3, "c", "2025-03-03")), "second")
+    store.merge(load((1, "a", "2025-03-01")).limit(0), "without rows")
+    got = store.merge(load((4, "c", "2025-03-03")), "last")
+    assert sorted((r.hex_id, str(r.day), r.device_count, r.record_count) for r in got.collect()) == [
+        ("a", "2025-03-01", 1, 1), ("a", "2025-03-02", 2, 3), ("b", "2025-03-02", 1, 1), ("c", "2025-03-03", 2, 2)]
+    assert [store._days(v) for v in range(4)] == [["2025-03-01", "2025-03-02"], ["2025-03-02", "2025-03-03"], [], ["2025-03-03"]]
+
+
+def test_daily_totals_scan_pings_once(spark, odd):
+    plan = features.daily_totals(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1
