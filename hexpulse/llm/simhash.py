@@ -172,7 +172,8 @@ def near_duplicates(docs: DataFrame, shingle: int, max_bits: int, strips: int =
     linked = connected_components(close_fingerprints(groups.select("fingerprint"), max_bits, strips))
     member = groups.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
-    lowest = member.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    # Saved, so that the join can split a group of very many fingerprints.
+    lowest = materialize(member.groupBy("component").agg(F.min("first_id").alias("component_id")))
     ids = member.join(lowest, "component").select("fingerprint", "component", "component_id")
     return rows.join(ids, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component", "component_id")
 
