@@ -1,10 +1,13 @@
 """Remove passages that occur earlier in the corpus.
 
-Lines are cut into sentences, the units of comparison.  Units are normalised
+Texts are cut into pieces at line ends, sentence ends and capitalised words.
+Pieces may be very short, so neighbours are compared together, in groups that
+hold a set number of words and overlap, so that any repeated passage of whole
+pieces with that many words consists of repeated groups.  Groups are normalised
 (lower case, single spaces) and their digests grouped over the whole corpus.
-The earliest occurrence, by doc_id and position, is kept.  Later ones are
-removed where consecutive repeated units together reach a set number of words,
-so that stock phrases stay.  Offsets refer to the original text.
+The earliest occurrence, by doc_id and position, is kept and later ones are
+removed; stock phrases have too few words and stay.  Offsets refer to the
+original text.
 """
 
 from __future__ import annotations
@@ -12,69 +15,98 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-#: Repeated units in a row must hold this many words to be removed.
+#: A repeated passage must hold this many words to be removed.
 MIN_WORDS = 20
-#: Shorter units are too common to compare; they go with the repeats around them.
-MIN_UNIT_WORDS = 4
 
 _UPPER = "".join(c for c in map(chr, range(0x530)) if c.isupper())
 #: A break: a line end, a single sentence mark before white space, or a capital that starts a word after a small letter.
 BREAK = re.compile(rf"\s*\n\s*|(?<=[^.!?\s][.!?])\s+|(?<=[^\W\d_{_UPPER}])[ \t]+(?=[{_UPPER}][^{_UPPER}])")
 
 
-def units(text: str) -> Iterator[tuple[int, int, int, bytes]]:
-    """(start, end, words, digest) of each unit with enough words."""
+def groups(text: str, min_words: int) -> Iterator[tuple[int, int, int, int, bytes]]:
+    """(place, words, start, end, digest) of the groups of neighbouring pieces, place being the number of words before.
+
+    From each piece and up to each piece goes the shortest group with at least
+    min_words words.  A text with fewer words has none.
+    """
+    starts, ends, places, offsets, parts = [], [], [0], [0], []
     at = 0
     for cut in [*BREAK.finditer(text), None]:
         end = cut.start() if cut else len(text)
-        words = text[at:end].lower().split()
-        if len(words) >= MIN_UNIT_WORDS:
-            yield at, end, len(words), xxhash.xxh3_128_digest(" ".join(words).encode())
+        if words := text[at:end].lower().split():
+            starts.append(at)
+            ends.append(end)
+            places.append(places[-1] + len(words))
+            parts.append(" ".join(words).encode("utf-8", "surrogatepass"))
+            offsets.append(offsets[-1] + len(parts[-1]) + 1)
         at = cut.end() if cut else end
-
-
-def document_units(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_hash, place, start, end, words, digest) for every unit of every text."""
+    normal, last = memoryview(b" ".join(parts)), 0
+    for first in range(len(parts)):
+        while last < len(parts) and places[last + 1] - places[first] < min_words:
+            last += 1
+        if last == len(parts):
+            return
+        while True:
+            yield (places[first], places[last + 1] - places[first], starts[first], ends[last],
+                   xxhash.xxh3_128_digest(normal[offsets[first]:offsets[last + 1] - 1]))
+            # The next piece may also end a shortest group that starts here.
+            if last + 1 == len(parts) or places[last + 2] - places[first + 1] >= min_words:
+                break
+            last += 1
+
+
+def document_groups(docs: DataFrame, min_words: int) -> DataFrame:
+    """(doc_id, text_hash, place, words, start, end, high, low) for every group of every text; high and low are its digest."""
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 512):
                 part = batch.iloc[at:at + 512]
-                rows = [(d, h, i, *u) for d, h, t in zip(part["doc_id"], part["text_hash"], part["text"])
-                        for i, u in enumerate(units(t))]
-                yield pd.DataFrame(rows, columns=["doc_id", "text_hash", "place", "start", "end", "words", "digest"])
+                found = [list(groups(t, min_words)) for t in part["text"]]
+                times = [len(f) for f in found]
+                numbers = np.array([g[:4] for f in found for g in f], "int32").reshape(-1, 4)
+                digests = np.frombuffer(b"".join([g[4] for f in found for g in f]), "<i8").reshape(-1, 2)
+                yield pd.DataFrame({
+                    "doc_id": np.repeat(part["doc_id"].to_numpy(), times), "text_hash": np.repeat(part["text_hash"].to_numpy(), times),
+                    **dict(zip(("place", "words", "start", "end"), numbers.T)), "high": digests[:, 0], "low": digests[:, 1]})
 
     return docs.where("doc_id is not null and text is not null").select(
         F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text").mapInPandas(
-        split, "doc_id long, text_hash long, place int, start int, end int, words int, digest binary")
+            split, "doc_id long, text_hash long, place int, words int, start int, end int, high long, low long")
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Passages to remove: (doc_id, text_hash, start, end, words, first_doc_id, first_start).
 
     start and end count characters of the original text; first_doc_id and
-    first_start tell where the passage's first unit occurs earliest.  Null or
+    first_start tell where the passage's first group occurs earliest.  Null or
     empty texts and rows without doc_id have no passages.  Rows with the same
     doc_id and text are taken for copies of one row and judged as one; other
     texts of the same doc_id are told apart by text_hash, their xxhash64.
     """
-    found = document_units(docs)
-    where = F.struct("doc_id", "text_hash", "start")
-    first = (found.groupBy("digest").agg(F.min(where).alias("first"), F.max(where).alias("last"))
+    found = document_groups(docs, min_words)
+    where = F.struct("doc_id", "text_hash", "place", "start")
+    first = (found.groupBy("high", "low").agg(F.min(where).alias("first"), F.max(where).alias("last"))
              .where(F.col("first") != F.col("last")).drop("last"))
-    later = found.join(first, "digest").where(where != F.col("first")).dropDuplicates(["doc_id", "text_hash", "place"])
-    in_text = Window.partitionBy("doc_id", "text_hash").orderBy("place")
-    runs = later.withColumn("run", F.col("place") - F.row_number().over(in_text))
+    # A text that repeats itself without a pause keeps its first group whole.
+    overlaps = ((F.col("doc_id") == F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
+                & (F.col("place") < F.col("first.place") + F.col("words")))
+    later = found.join(first, ["high", "low"]).where(~overlaps).dropDuplicates(["doc_id", "text_hash", "place", "words"])
+    in_text = Window.partitionBy("doc_id", "text_hash").orderBy("place", "words")
+    reached = F.max(F.col("place") + F.col("words")).over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    runs = later.withColumn("apart", F.coalesce(F.col("place") > reached, F.lit(True)).cast("int")).withColumn(
+        "run", F.sum("apart").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
     return (runs.groupBy("doc_id", "text_hash", "run")
-            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"),
-                 F.min_by("first", "place").alias("first"))
-            .where(F.col("words") >= min_words)
+            .agg(F.min("start").alias("start"), F.max("end").alias("end"),
+                 (F.max(F.col("place") + F.col("words")) - F.min("place")).alias("words"),
+                 F.min_by("first", F.struct("place", "words")).alias("first"))
             .select("doc_id", "text_hash", "start", "end", "words", F.col("first.doc_id").alias("first_doc_id"),
                     F.col("first.start").alias("first_start")))
 

@@ -42,3 +42,20 @@ def test_texts_that_share_a_doc_id_are_cut_by_their_own_offsets(documents):
     docs = documents([(1, SHARED), (2, own[0] + " " + SHARED), (2, own[1]), (2, own[2] + " " + SHARED)])
     after = sorted(r.text.strip() for r in passages.remove_repeats(docs).collect())
     assert after == sorted([SHARED, *own])
+
+
+def cleaned_texts(documents, texts):
+    return {r.doc_id: r.text for r in passages.remove_repeats(documents([*texts.items()])).collect()}
+
+
+def test_passages_full_of_capitalised_words_are_cut(documents):
+    shared = ("Der Bauer brachte Milch, Butter und Käse zum Markt in Bremen, wo seine Schwester Anna Brot und Kuchen "
+              "verkaufte, während Onkel Karl Fische aus der Weser und Krebse vom Strand in Körben zum Stand von Frau "
+              "Meyer trug und Herr Schulz Äpfel, Birnen und Pflaumen aus Gärten in Stade auf Tische legte.")
+    after = cleaned_texts(documents, {1: prose(30) + " " + shared, 2: prose(25) + "\n" + shared + "\n" + prose(25)})
+    assert shared in after[1] and not set(shared.split()) & set(after[2].split())
+
+
+def test_a_text_that_repeats_itself_keeps_one_passage(documents):
+    after = cleaned_texts(documents, {1: "Ha ha.\n" * 100})
+    assert after[1].split() == ["Ha", "ha."] * 10
