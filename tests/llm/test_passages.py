@@ -56,6 +56,13 @@ def test_passages_full_of_capitalised_words_are_cut(documents):
     assert shared in after[1] and not set(shared.split()) & set(after[2].split())
 
 
+def test_unique_short_lines_between_repeats_stay(documents):
+    first, second = prose(24), prose(26)
+    table = "\n".join(f"{prose(1)} {i}" for i in range(12))
+    after = cleaned_texts(documents, {1: first + "\n" + second, 2: first + "\n" + table + "\n" + second})
+    assert after[2].strip() == table
+
+
 def test_a_text_that_repeats_itself_keeps_one_passage(documents):
     after = cleaned_texts(documents, {1: "Ha ha.\n" * 100})
     assert after[1].split() == ["Ha", "ha."] * 10
