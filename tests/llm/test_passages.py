@@ -63,6 +63,16 @@ def test_unique_short_lines_between_repeats_stay(documents):
     assert after[2].strip() == table
 
 
+def test_repeated_short_lines_are_cut(documents):
+    menu = "\n".join(prose(1 + i % 3) for i in range(30))
+    lines = menu.split("\n")
+    rng.shuffle(lines)
+    texts = {1: prose(30) + "\n" + menu, 2: "Two words\n" + menu + "\nOne more", 3: "\n".join(lines)}
+    after = cleaned_texts(documents, texts)
+    assert after[1] == texts[1] and after[2].split() == "Two words One more".split()
+    assert after[3] == texts[3]  # the same lines in another order are another text
+
+
 def test_a_text_that_repeats_itself_keeps_one_passage(documents):
     after = cleaned_texts(documents, {1: "Ha ha.\n" * 100})
     assert after[1].split() == ["Ha", "ha."] * 10
