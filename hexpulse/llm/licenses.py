@@ -1,7 +1,7 @@
 """Recognise licences by the sentences that state them.
 
-Texts are cut into sentences, which are normalised and looked up among known
-licence sentences.  The identifiers found, in order, are then matched with
+Texts are normalised and searched for known licence sentences, which start and
+end with a sentence or a line and may be wrapped over any number of lines.  The identifiers found, in order, are then matched with
 rules: a licence is recognised where the sentences of one of its rules follow
 each other, with nothing but unknown sentences between.  Everything runs on
 built-in Spark functions.
@@ -9,27 +9,66 @@ built-in Spark functions.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: How licences are named in notices such as "Licensed under the MIT License".
+NAMES = {
+    "the mit license": "MIT",
+    "the isc license": "ISC",
+    "the apache license version 2 0": "Apache-2.0",
+    "the apache license 2 0": "Apache-2.0",
+    "the apache 2 0 license": "Apache-2.0",
+    "the bsd license": "LicenseRef-BSD",
+    "a bsd style license": "LicenseRef-BSD",
+    "the boost software license version 1 0": "BSL-1.0",
+    "the mozilla public license version 2 0": "MPL-2.0",
+    "the mozilla public license 2 0": "MPL-2.0",
+}
+for _n in (2, 3):
+    NAMES |= {f"the bsd {_n} clause license": f"BSD-{_n}-Clause", f"the {_n} clause bsd license": f"BSD-{_n}-Clause"}
+for _name, _short, _versions in (("general", "GPL", ("2", "3")), ("lesser general", "LGPL", ("2.1", "3")), ("affero general", "AGPL", ("3",))):
+    for _v in _versions:
+        _id, _spoken = f"{_short}-{_v if '.' in _v else _v + '.0'}", _v.replace(".", " ")
+        for _form in (f"the gnu {_name} public license version {_spoken}", f"the gnu {_name} public license v{_spoken}",
+                      f"the gnu {_short.lower()} version {_spoken} license", f"the {_short.lower()}v{_spoken} license"):
+            NAMES |= {_form: f"{_id}-only", f"{_form} or later": f"{_id}-or-later"}
+for _code, _name in (("by", "attribution"), ("by sa", "attribution sharealike"), ("by nd", "attribution noderivatives"), ("by nc", "attribution noncommercial"),
+                     ("by nc sa", "attribution noncommercial sharealike"), ("by nc nd", "attribution noncommercial noderivatives")):
+    for _v, _area in (("3 0", "unported"), ("4 0", "international")):
+        NAMES |= dict.fromkeys([f"cc {_code} {_v}", f"a creative commons {_name} {_v} {_area} license", f"the creative commons {_name} {_v} {_area} license"],
+                               f"CC-{_code.upper().replace(' ', '-')}-{_v.replace(' ', '.')}")
+
+OPENINGS = ["licensed under", "this work is licensed under", "this software is licensed under", "this project is licensed under",
+            "this file is licensed under", "this code is licensed under", "released under", "distributed under"]
+
 #: Identifiers of known sentences, which are normalised: small letters and digits, single spaces.
 SENTENCES = {
-    "released under the mit license": "mit-notice",
-    "licensed under the mit license": "mit-notice",
+    **{f"{o} {n}": f"{i}-notice" for n, i in NAMES.items() for o in OPENINGS},
+    **{"spdx license identifier " + re.sub("[^a-z0-9]+", " ", i.lower()): f"{i}-notice" for i in NAMES.values() if "Ref" not in i},
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions": "mit-grant",
     "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software": "mit-condition",
-    "licensed under the apache license version 2 0": "apache-notice",
-    "licensed under the apache license version 2 0 the license": "apache-notice",
+    "licensed under the apache license version 2 0 the license": "Apache-2.0-notice",
     "you may not use this file except in compliance with the license": "apache-use",
     "you may obtain a copy of the license at": "apache-copy",
-    "this work is licensed under the gnu general public license version 3": "gpl3-notice",
-    "licensed under the gnu general public license version 3": "gpl3-notice",
-    "this program is free software": "gpl-free",
-    "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version": "gpl3-later",
-    "licensed under cc by nc 4 0": "cc-by-nc-notice",
-    "licensed under cc by 4 0": "cc-by-notice",
+    "you may obtain a copy of the license at http www apache org licenses license 2 0": "apache-copy",
+    "this program is free software": "gnu-free",
+    "this library is free software": "gnu-free",
+    "this file is free software": "gnu-free",
+    **{f"you can redistribute it and or modify it under the terms of the gnu {name} public license as published by the free software foundation {rest}": f"{i}{kind}"
+       for name, v, i in (("general", "2", "GPL-2.0"), ("general", "3", "GPL-3.0"), ("lesser general", "2 1", "LGPL-2.1"),
+                          ("lesser general", "3", "LGPL-3.0"), ("affero general", "3", "AGPL-3.0"))
+       for rest, kind in ((f"either version {v} of the license or at your option any later version", "-or-later"), (f"version {v} of the license", "-only"))},
+    "you can redistribute it and or modify it under the terms of the gnu general public license version 2 as published by the free software foundation": "GPL-2.0-only",
+    "this source code form is subject to the terms of the mozilla public license v 2 0": "MPL-2.0-notice",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies": "ISC-notice",
+    "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies": "ISC-notice",
+    "this is free and unencumbered software released into the public domain": "Unlicense-notice",
+    "use of this source code is governed by a bsd style license that can be found in the license file": "LicenseRef-BSD-notice",
+    "all rights reserved": "LicenseRef-All-Rights-Reserved-notice",
     "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "bsd-grant",
     "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer": "bsd-source",
     "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution": "bsd-binary",
@@ -40,22 +79,26 @@ SENTENCES = {
 RULES = [
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-name"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
-    ("Apache-2.0", ["apache-notice", "apache-use", "apache-copy"]),
+    ("Apache-2.0", ["Apache-2.0-notice", "apache-use", "apache-copy"]),
     ("MIT", ["mit-grant", "mit-condition"]),
-    ("GPL-3.0-or-later", ["gpl-free", "gpl3-later"]),
-    ("Apache-2.0", ["apache-notice"]),
-    ("MIT", ["mit-notice"]),
-    ("GPL-3.0-only", ["gpl3-notice"]),
-    ("CC-BY-NC-4.0", ["cc-by-nc-notice"]),
-    ("CC-BY-4.0", ["cc-by-notice"]),
+    *[(i, ["gnu-free", i]) for i in sorted({i for i in SENTENCES.values() if re.search("GPL.*(only|later)$", i)})],
+    *[(i.removesuffix("-notice"), [i]) for i in sorted({i for i in SENTENCES.values() if i.endswith("-notice")})],
 ]
 
 #: Where a sentence ends: a mark before white space, or a blank line.  List numbers before a sentence are left out.
 SENTENCE_END = r"[.!?:;]\s+(?:\(?\d+[.)]\s+)?|\n\s*\n"
+#: Stands for a sentence's end in normalised texts.
+END = "\x01"
 
 
-def _normalized(sentence: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+def _found_sentences(text: Column, sentences: list[str]) -> Column:
+    """The known sentences in a text, in order; each fills whole lines or goes from one sentence's end to the next."""
+    marked = F.regexp_replace(F.lower(text), SENTENCE_END, END)
+    normal = F.regexp_replace(marked, rf"[^\p{{L}}\p{{N}}\n{END}]+", " ")
+    between = rf"[ \n{END}]+"  # some known sentences hold a mark themselves, as in "v. 2.0"
+    any_known = "|".join(s.replace(" ", between) for s in sorted(sentences, key=len, reverse=True))
+    found = F.regexp_extract_all(normal, F.lit(rf"(?:^|[\n{END}]) ?(?:\d+ )?({any_known})(?= ?(?:[\n{END}]|\z))"), F.lit(1))
+    return F.transform(found, lambda s: F.regexp_replace(s, between, " "))
 
 
 def telling_words(sentences: list[str]) -> list[str]:
@@ -83,18 +126,17 @@ def find_licenses(docs: DataFrame, sentences: dict[str, str] = SENTENCES,
     text = F.lower("text")
     told = reduce(Column.__or__, [F.contains(text, F.lit(w)) for w in telling_words(list(sentences))])
     known = F.create_map(*[F.lit(x) for pair in sentences.items() for x in pair])
-    parts = F.split("text", SENTENCE_END)
-    # A sentence may be wrapped over lines, and a line may be a sentence without a mark: both readings are tried.
-    readings = F.flatten(F.transform(parts, lambda p: F.when(
-        F.contains(p, F.lit("\n")), F.concat(F.array(p), F.split(p, "\n"))).otherwise(F.array(p))))
-    found = F.array_compact(F.transform(readings, lambda s: F.try_element_at(known, _normalized(s))))
-    marked = docs.where(told).select("doc_id", F.concat(F.lit("|"), F.array_join(found, "|"), F.lit("|")).alias("order"))
-    left, matches = F.col("order"), []
-    for name, needed in sorted(rules, key=lambda r: -len(r[1])):
+    found = F.transform(_found_sentences(F.col("text"), list(sentences)), lambda s: F.element_at(known, s))
+    marked = docs.where(told).select("doc_id", F.concat(F.lit("|"), F.array_join(found, "|"), F.lit("|")).alias("left")).where(
+        F.col("left") != "||").withColumn("matches", F.array().cast("array<struct<license:string,sentences:array<string>>>"))
+    for name, needed in sorted((r for r in rules if len(r[1]) > 1), key=lambda r: -len(r[1])):
         run = F.lit("|" + "|".join(needed) + "|")
-        matches.append(F.when(F.contains(left, run), F.struct(
-            F.lit(name).alias("license"), F.array(*map(F.lit, needed)).alias("sentences"))))
-        left = F.replace(left, run, F.lit("|"))
-    stated = marked.where(F.col("order") != "||").select("doc_id", F.array_compact(F.array(*matches)).alias("matches"))
+        match = F.struct(F.lit(name).alias("license"), F.array(*map(F.lit, needed)).alias("sentences"))
+        marked = marked.select("doc_id", F.replace("left", run, F.lit("|")).alias("left"), F.when(
+            F.contains("left", run), F.concat("matches", F.array(match))).otherwise(F.col("matches")).alias("matches"))
+    alone = F.create_map(*[F.lit(x) for name, needed in rules if len(needed) == 1 for x in (needed[0], name)])
+    rest = F.filter(F.transform(F.split("left", r"\|"), lambda i: F.struct(
+        F.try_element_at(alone, i).alias("license"), F.array(i).alias("sentences"))), lambda m: m["license"].isNotNull())
+    stated = marked.select("doc_id", F.concat("matches", rest).alias("matches"))
     first = F.filter("matches", lambda m, i: F.array_position(F.col("matches.license"), m["license"]) == i + 1)
     return stated.select("doc_id", F.inline(first))

@@ -34,3 +34,38 @@ def test_rules_match_sentence_sequences(documents):
 def test_every_sentence_has_a_telling_word():
     words = licenses.telling_words(list(licenses.SENTENCES))
     assert len(words) < 6 and all(any(w in s for w in words) for s in licenses.SENTENCES)
+
+
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""
+
+
+def test_wrapped_sentences_after_other_lines(documents):
+    texts = {
+        1: "Copyright (c) 2020 X\n" + MIT,
+        2: "/*\n * Copyright (c) 2020 X\n *\n * " + MIT.replace("\n", "\n * ") + "\n */",
+        3: "# " + ("Copyright 2020 X\n" + BSD + NAME).replace("\n", "\n# "),
+    }
+    found = sorted((r.doc_id, r.license) for r in licenses.find_licenses(documents([*texts.items()])).collect())
+    assert found == [(1, "MIT"), (2, "MIT"), (3, "BSD-3-Clause")]
+
+
+def test_other_common_licenses(documents):
+    gnu = ("This {} is free software; you can redistribute it and/or modify\nit under the terms of the GNU {} Public License as published by\n"
+           "the Free Software Foundation; either version {} of the License, or\n(at your option) any later version.")
+    texts = {
+        "GPL-2.0-or-later": gnu.format("program", "General", "2"), "LGPL-2.1-or-later": gnu.format("library", "Lesser General", "2.1"),
+        "AGPL-3.0-or-later": gnu.format("program", "Affero General", "3"), "GPL-2.0-only": "// SPDX-License-Identifier: GPL-2.0-only\nint x;",
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not",
+        "CC-BY-SA-4.0": "Text.\nLicensed under CC BY-SA 4.0.", "BSD-3-Clause": "Licensed under the BSD 3-Clause License.",
+        "LicenseRef-All-Rights-Reserved": "Copyright 2020 X. All rights reserved.",
+    }
+    found = licenses.find_licenses(documents([*enumerate(texts.values())])).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.license) for r in found] == [*enumerate(texts)]
