@@ -85,7 +85,7 @@ class _Best:
     def __init__(self, queries: CoverTree, k: int, floors: np.ndarray):
         self.queries, self.k, self.floors = queries, k, floors
         self.scores: list[np.ndarray] = [np.empty(0, np.int64)] * len(floors)
-        self.ids: list[np.ndarray] = [np.empty(0, np.int64)] * len(floors)
+        self.places: list[np.ndarray] = [np.empty(0, np.int64)] * len(floors)  # of the matches in the data's tree
 
     def search(self, data: CoverTree, q: int = 0, d: int = 0) -> None:
         cq, rq, nq, q0, q1, q_children = self.queries.nodes[q]
@@ -110,9 +110,9 @@ class _Best:
         able = (scores >= self.floors[q0:q1, None]) & (self.queries.ids[q0:q1, None] != data.ids[d0:d1])
         for i in np.flatnonzero(able.any(axis=1)):
             s = np.concatenate([self.scores[q0 + i], scores[i, able[i]]])
-            ids = np.concatenate([self.ids[q0 + i], data.ids[d0:d1][able[i]]])
-            top = np.lexsort((ids, -s))[:self.k]
-            self.scores[q0 + i], self.ids[q0 + i] = s[top], ids[top]
+            places = np.concatenate([self.places[q0 + i], d0 + np.flatnonzero(able[i])])
+            top = np.lexsort((data.ids[places], -s))[:self.k]
+            self.scores[q0 + i], self.places[q0 + i] = s[top], places[top]
             if len(top) == self.k:
                 self.floors[q0 + i] = s[top[-1]]
 
@@ -133,7 +133,8 @@ def _blocks(vectors: DataFrame, pivots: np.ndarray, block: int, name: str) -> Da
     def gather(rows: pd.DataFrame) -> pd.DataFrame:
         points = _rows(rows["vector"])
         centre = points.mean(axis=0)
-        return pd.DataFrame([{"block": int(rows["vec_id"].min()), "centre": centre, "radius": _far(points, centre).max(),
+        name = int(rows["pivot"].iloc[0]) << 40 | int(rows["part"].iloc[0])
+        return pd.DataFrame([{"block": name, "centre": centre, "radius": _far(points, centre).max(),
                               "norm": float(np.sqrt((centre ** 2).sum())), "ids": rows["vec_id"].to_numpy("<i8").tobytes(),
                               "points": points.astype(_narrowest(points)).tobytes()}])
 
@@ -165,11 +166,13 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     smaller vec_id; a query with fewer than k other rows gets them all.  Rows
     with a null vec_id or vector, or a null within it, take no part.  All vectors
     must be of one length.  Rows with a query's own vec_id are never its matches.
+    Where several rows ask under one vec_id, they are one query: every other row
+    is matched once, with its best score.
     """
     whole = materialize(vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")).where(
         "vec_id is not null and vector is not null and not exists(vector, x -> x is null)"))
-    kind = "query_id long, vec_id long, score long"
-    queries = whole.where(is_query)
+    kind = "query_id long, vec_id long, score long, data_block long, place long"
+    queries = whole.where(is_query).dropDuplicates(["vec_id", "vector"])
     if queries.isEmpty():
         return whole.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     pivots = choose_pivots(whole)
@@ -192,9 +195,11 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
 
     def search(pairs: pd.DataFrame) -> pd.DataFrame:
         best = _Best(tree(pairs.iloc[0], "query"), k, np.frombuffer(pairs["floors"].iloc[0], "<i8").copy())
-        best.search(tree(pairs.iloc[0], "data"))
-        return pd.DataFrame({"query_id": np.repeat(best.queries.ids, [len(s) for s in best.ids]),
-                             "vec_id": np.concatenate(best.ids), "score": np.concatenate(best.scores)})
+        data = tree(pairs.iloc[0], "data")
+        best.search(data)
+        places = np.concatenate(best.places)
+        return pd.DataFrame({"query_id": np.repeat(best.queries.ids, [len(s) for s in best.scores]), "vec_id": data.ids[places],
+                             "score": np.concatenate(best.scores), "data_block": pairs["data_block"].iloc[0], "place": places})
 
     # Blocks meet by their centres and radii alone; vectors follow for the pairs that remain.
     outline = lambda df, name: df.select(*[f"{name}_{c}" for c in ("block", "centre", "radius", "norm")])
@@ -211,6 +216,7 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
         first_scores, "query_block long, floors binary, worst long"))
     found = load(pairs.join(floors, "query_block").where(F.col("most") >= F.col("worst"))).groupBy(
         "query_block", "data_block").applyInPandas(search, kind)
+    once = found.repartition("query_id").groupBy("query_id", "vec_id", "data_block", "place").agg(F.max("score").alias("score"))
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k).select(
+    return once.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")

@@ -33,3 +33,20 @@ def test_few_rows(spark):
     assert [tuple(r) for r in vector_search.top_matches(df, F.col("vec_id") == 0, 5).collect()] == [(0, 1, 3, 6)]
     assert vector_search.top_matches(df.limit(0), F.lit(True), 5).collect() == []
     assert vector_search.top_matches(df.limit(1), F.lit(True), 5).collect() == []
+
+
+def test_rows_that_share_a_vec_id(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "DATA_BLOCK", 50)
+    monkeypatch.setattr(vector_search, "QUERY_BLOCK", 10)
+    rng = random.Random(4)
+    rows = [(i, [c + rng.randrange(-9, 9) for _ in range(4)]) for c in (-300, 20, 300) for i in range(100)]
+    rows += [r for r in rows if r[0] == 10] * 2
+    df = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    found = {}
+    for r in vector_search.top_matches(df, F.col("vec_id") % 10 == 0, 5).orderBy("rank").collect():
+        found.setdefault(r.query_id, []).append((-r.score, r.vec_id))
+    for i in range(0, 100, 10):
+        asked = [v for j, v in rows if j == i]
+        best = [(-max(sum(a * b for a, b in zip(v, w)) for v in asked), j) for j, w in rows if j != i]
+        assert found.pop(i) == sorted(best)[:5]
+    assert not found
