@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from hexpulse.sources.tables import materialize
+
 #: A repeated passage must hold this many words to be removed.
 MIN_WORDS = 20
 
@@ -93,8 +95,9 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     found = document_groups(docs, min_words)
     where = F.struct("doc_id", "text_hash", "place", "start")
-    first = (found.groupBy("high", "low").agg(F.min(where).alias("first"), F.max(where).alias("last"))
-             .where(F.col("first") != F.col("last")).drop("last"))
+    # Saved, so that the join can split a group that occurs very often.
+    first = materialize(found.groupBy("high", "low").agg(F.min(where).alias("first"), F.max(where).alias("last"))
+                        .where(F.col("first") != F.col("last")).drop("last"))
     # A text that repeats itself without a pause keeps its first group whole.
     overlaps = ((F.col("doc_id") == F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
                 & (F.col("place") < F.col("first.place") + F.col("words")))
