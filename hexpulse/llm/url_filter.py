@@ -50,6 +50,15 @@ def address(url: Column) -> Column:
     return F.when(F.contains(url, F.lit("://")), F.concat(url_host(url), F.when(rest == "", "/").otherwise(rest)))
 
 
+def without_dot_segments(url: Column) -> Column:
+    """The URL with ``.`` and ``..`` in its path carried out."""
+    path = F.regexp_replace(url_path(url), r"(/\.\.?)$", "$1/")
+    kept = F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), lambda done, part: F.when(
+        part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))).when(part == ".", done).otherwise(F.array_append(done, part)))
+    return F.when(F.contains(url_path(url), F.lit("/.")), F.concat(
+        F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1), F.array_join(kept, "/"), F.regexp_extract(url, r"(?s)^[^?#]*(.*)$", 1))).otherwise(url)
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """(url, target) of each canonical link and refresh redirect in the pages' HTML; relative targets are resolved."""
     tags = pages.where("url is not null and (html ilike '%canonical%' or html ilike '%refresh%')").select(
@@ -61,7 +70,7 @@ def page_links(pages: DataFrame) -> DataFrame:
     target = F.replace(F.trim(target), F.lit("&amp;"), F.lit("&"))
     site = F.regexp_extract("url", r"(?s)^(.*?://[^/?#]*)", 1)
     folder = F.regexp_extract("url", r"(?s)^(.*?://[^/?#]*(?:/[^?#]*/|/)?)", 1)
-    return tags.select("url", target.alias("to")).where(F.col("to") != "").select("url", (
+    return tags.select("url", target.alias("to")).where(F.col("to") != "").select("url", without_dot_segments(
         F.when(F.contains("to", F.lit("://")), F.col("to"))
         .when(F.startswith("to", F.lit("//")), F.concat(F.regexp_extract("url", r"(?s)^(.*?:)//", 1), "to"))
         .when(F.startswith("to", F.lit("/")), F.concat(site, "to"))

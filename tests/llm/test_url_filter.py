@@ -29,3 +29,11 @@ def test_rules_and_aliases(spark):
     places = {r.page_id: (r.host, r.path) for r in found}
     assert places[1] == ("a.example.org", "/es/1") and places[9] == places[10] == ("", "") and places[11] == ("else.net", "")
     assert url_filter.judge_urls(df.limit(0), url_filter.page_links(df.limit(0)), RULES).collect() == []
+
+
+def test_dot_segments_of_targets_are_resolved(spark):
+    targets = {"../x": "http://a.net/x", "./x?q=../y": "http://a.net/d/x?q=../y", "../../../x/.": "http://a.net/x/", "/b/c/..": "http://a.net/b/",
+               "..x/.y": "http://a.net/d/..x/.y"}
+    pages = [(i, "http://a.net/d/e", f'<link rel="canonical" href="{t}">') for i, t in enumerate(targets)]
+    found = url_filter.page_links(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert sorted(r.target for r in found) == sorted(targets.values())
