@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hexpulse.llm import (
     licenses,
+    long_repeats,
     mixing,
     packing,
     passages,
@@ -107,3 +108,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stated_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that documents state."""
     return licenses.find_licenses(read_table(spark, data_dir, "documents"))
+
+
+def long_repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is left when strings of 100 bytes that occur earlier in the corpus go."""
+    found = long_repeats.remove_long_repeats(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
