@@ -27,11 +27,11 @@ from hexpulse.sources.tables import run_dir
 
 LENGTH = 100
 #: Bytes that an anchor's hash is made of.
-ANCHOR = 24
-#: Different pieces around equal anchors that are compared together; larger groups are cut into single strings.
-LARGEST_GROUP = 2048
-#: Pieces sorted at once, in whole groups.
+ANCHOR = 32
+#: Pieces sorted at once, in whole groups of pieces around equal anchors.
 PIECES_AT_ONCE = 1 << 15
+#: Different pieces in the largest group that is sorted as a whole; larger groups are cut into single strings.
+LARGEST_GROUP = PIECES_AT_ONCE
 #: Bytes of text whose anchors are searched at once.
 BYTES_AT_ONCE = 1 << 20
 
@@ -90,8 +90,8 @@ def find_spots(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     return text, firsts - begins[text], ends - firsts, places - begins[text], hashes[places].view("<i8")
 
 
-def shared_spots(texts: DataFrame, length: int) -> DataFrame:
-    """(doc, text_hash, anchor, spot) of the stretches whose anchor occurs more than once in the corpus.
+def find_all_spots(texts: DataFrame, length: int) -> DataFrame:
+    """(doc, text_hash, anchor, spot) of the stretches of all texts.
 
     spot holds where the stretch starts, its number of strings, and how far its anchor is, in 48, 8 and 8 bits.
     """
@@ -116,9 +116,7 @@ def shared_spots(texts: DataFrame, length: int) -> DataFrame:
         spot = first + offsets << 16 | strings << 8 | place - first
         return pa.RecordBatch.from_arrays([batch["doc"].take(pa.array(rows)), batch["text_hash"].take(pa.array(rows)), pa.array(anchor), pa.array(spot)], schema=SPOTS)
 
-    found = texts.mapInArrow(search, "doc long, text_hash long, anchor long, spot long")
-    repeated = found.groupBy("anchor").count().where("count > 1")
-    return found.join(repeated, "anchor", "left_semi")
+    return texts.mapInArrow(search, "doc long, text_hash long, anchor long, spot long")
 
 
 def cut_pieces(texts: DataFrame, spots: DataFrame, length: int) -> DataFrame:
@@ -240,7 +238,10 @@ def remove_long_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     doc_id, text = F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     texts = docs.select(doc_id.alias("doc_id"), F.coalesce(doc_id, F.lit(-2**63)).alias("doc"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
-    spots = saved(shared_spots(texts.select("doc", "text_hash", "text"), length), "spots")
+    spots = find_all_spots(texts.select("doc", "text_hash", "text"), length)
+    # Saved first, so that the join can split an anchor that occurs very often.
+    repeated = saved(spots.groupBy("anchor").count().where("count > 1").select("anchor"), "anchors")
+    spots = saved(spots.join(repeated, "anchor", "left_semi"), "spots")
     pieces = saved(_distinct(cut_pieces(texts, spots, length)), "pieces")
     crowded = saved(pieces.groupBy("anchor").count().where(F.col("count") > LARGEST_GROUP).select("anchor"), "crowded")
     single = pieces.join(crowded, "anchor", "left_semi").select("doc", "text_hash", "start", F.posexplode(F.transform(
