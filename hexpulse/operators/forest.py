@@ -4,10 +4,8 @@ The model is Spark MLlib's ``RandomForestRegressor``.  Its settings are
 stated the way a scikit-learn user states them (trees, maximum depth, rows
 needed to split, rows per leaf, features tried per split) and translated:
 
-* MLlib has no "rows needed to split"; a split is allowed when both children
-  keep ``minInstancesPerNode`` rows, so ``max(min_samples_leaf,
-  ceil(min_samples_split / 2))`` guarantees both rules (it is stricter for
-  lopsided splits).
+* MLlib has no "rows needed to split".  Forests are fitted with the leaf size
+  alone, and then every node with too few rows becomes a leaf (see ``prune``).
 * ``sqrt`` and ``log2`` of 3 features round down to 1 feature per split;
   MLlib would round up to 2, so the count is passed explicitly.
 * An unlimited depth becomes MLlib's maximum of 30; a warning tells when a tree
@@ -69,21 +67,22 @@ class ForestSettings:
             return max(1, int(math.log2(n_features)))
         return max(1, min(n_features, int(self.max_features)))
 
-    def min_instances(self) -> int:
-        return max(self.min_samples_leaf, math.ceil(self.min_samples_split / 2))
+    def rows_to_split(self) -> int:
+        """Rows that a node needs to be split: two leaves' worth at least."""
+        return max(self.min_samples_split, 2 * self.min_samples_leaf)
 
     def mllib_depth(self) -> int:
         return MLLIB_MAX_DEPTH if self.max_depth is None else min(self.max_depth, MLLIB_MAX_DEPTH)
 
-    def mllib_key(self) -> tuple[int, int, int, int]:
-        """Settings that give the same MLlib forest share this key."""
-        return (self.n_estimators, self.mllib_depth(), self.min_instances(), self.features_per_split())
+    def forest_key(self) -> tuple[int, int, int, int, int]:
+        """Settings that give the same forest share this key."""
+        return (self.n_estimators, self.mllib_depth(), self.rows_to_split(), self.min_samples_leaf, self.features_per_split())
 
     def estimator(self, features_col: str = "features", label_col: str = LABEL) -> RandomForestRegressor:
         return RandomForestRegressor(
             featuresCol=features_col, labelCol=label_col, predictionCol="prediction",
             numTrees=self.n_estimators, maxDepth=self.mllib_depth(),
-            minInstancesPerNode=self.min_instances(),
+            minInstancesPerNode=self.min_samples_leaf,
             featureSubsetStrategy=str(self.features_per_split()),
             maxBins=256, impurity="variance", bootstrap=True, subsamplingRate=1.0,
             cacheNodeIds=True, maxMemoryInMB=STATISTICS_MB, seed=self.seed)
@@ -144,6 +143,8 @@ def prepare(rows: DataFrame, partitions: int | None = None) -> DataFrame:
 
 def fit_prepared(prepared: DataFrame, settings: ForestSettings = PREDICTION_FOREST) -> RandomForestRegressionModel:
     model = settings.estimator().fit(prepared)
+    if settings.rows_to_split() > 2 * settings.min_samples_leaf:
+        model = prune(prepared.sparkSession, model, settings.rows_to_split())
     if settings.max_depth is None and any(tree.depth >= MLLIB_MAX_DEPTH for tree in model.trees):
         warnings.warn(f"a tree of unlimited depth was stopped at {MLLIB_MAX_DEPTH} levels", stacklevel=2)
     return model
@@ -195,68 +196,125 @@ def describe_trees(model: RandomForestRegressionModel) -> list[tuple[int, int, i
 
 
 def saved_nodes(spark: SparkSession, model: RandomForestRegressionModel) -> DataFrame:
-    """The model's nodes, as MLlib saves them."""
+    """The model's nodes: (tree, node, feature, threshold, left, right, n_rows, prediction).
+
+    Children are named by their number in the tree, and are null for a leaf, as are
+    feature (its place in FEATURES) and threshold.  Every node has the mean of its rows.
+    """
     path = run_dir(spark, "forest")
     model.write().save(path)
+    inner = lambda c: F.when(F.col("nodeData.leftChild") >= 0, c)
     return spark.read.parquet(f"{path}/data").select(
-        "treeID", "nodeData.id", "nodeData.prediction", "nodeData.leftChild", "nodeData.rightChild",
-        F.col("nodeData.split.featureIndex").alias("feature"),
-        F.get("nodeData.split.leftCategoriesOrThreshold", F.lit(0)).alias("threshold"))
+        F.col("treeID").alias("tree"), F.col("nodeData.id").alias("node"), inner(F.col("nodeData.split.featureIndex")).alias("feature"),
+        inner(F.get("nodeData.split.leftCategoriesOrThreshold", F.lit(0))).alias("threshold"), inner(F.col("nodeData.leftChild")).alias("left"),
+        inner(F.col("nodeData.rightChild")).alias("right"), F.col("nodeData.rawCount").alias("n_rows"), "nodeData.prediction")
+
+
+def prune(spark: SparkSession, model: RandomForestRegressionModel, rows_to_split: int) -> RandomForestRegressionModel:
+    """The model with every node of fewer training rows than rows_to_split turned into a leaf.
+
+    The saved trees are rewritten, one group of nodes for each tree, and read back.
+    """
+    path = run_dir(spark, "forest")
+    model.write().save(f"{path}/fitted")
+    spark.read.text(f"{path}/fitted/metadata").coalesce(1).write.text(f"{path}/pruned/metadata")
+    spark.read.parquet(f"{path}/fitted/treesMetadata").write.parquet(f"{path}/pruned/treesMetadata")
+    saved = spark.read.parquet(f"{path}/fitted/data")
+
+    def renumber(nodes: pd.DataFrame) -> pd.DataFrame:
+        nodes = nodes.sort_values("id", ignore_index=True)
+        split = nodes["left"].ge(0) & nodes["rows"].ge(rows_to_split)
+        kept = np.zeros(len(nodes), bool)
+        # A node never has more rows than its parent, so whatever is above a split node is split too.
+        kept[[0, *nodes["left"][split], *nodes["right"][split]]] = True
+        number = np.cumsum(kept) - 1
+        for child in ("left", "right"):
+            nodes[child] = np.where(split, number[nodes[child]], -1)
+        return nodes.assign(number=number)[kept][["treeID", "id", "number", "left", "right"]]
+
+    fields = saved.select("treeID", "nodeData.id", F.col("nodeData.leftChild").alias("left"), F.col("nodeData.rightChild").alias("right"),
+                          F.col("nodeData.rawCount").alias("rows"))
+    kept = fields.groupBy("treeID").applyInPandas(renumber, "treeID int, id int, number int, left int, right int")
+    node = F.col("nodeData").withField("id", F.col("number")).withField("leftChild", F.col("left")).withField("rightChild", F.col("right"))
+    (saved.withColumn("id", F.col("nodeData.id")).join(kept, ["treeID", "id"]).select("treeID", node.alias("nodeData"))
+     .write.parquet(f"{path}/pruned/data"))
+    return RandomForestRegressionModel.load(f"{path}/pruned")
+
+
+#: Trees, and different rows, that one task scores.
+TREES_TOGETHER, ROWS_TOGETHER = 100, 5000
+
+
+def _stage_sums(nodes: pd.DataFrame, rows: pd.DataFrame, depths: list[int], splits: list[int]) -> pd.DataFrame:
+    """For each row and each choice of depth and split, numbered in this order, the sum of the trees' predictions."""
+    nodes = nodes.sort_values(["tree", "node"], ignore_index=True)
+    tree, own = nodes["tree"].to_numpy(), np.arange(len(nodes))
+    first = np.flatnonzero(np.r_[True, tree[1:] != tree[:-1]])
+    offset = first[np.cumsum(np.r_[True, tree[1:] != tree[:-1]]) - 1]
+    leaf = nodes["left"].isna().to_numpy()
+    left, right = (np.where(leaf, own, offset + nodes[c].fillna(0).to_numpy(int)) for c in ("left", "right"))
+    feature, threshold, prediction = nodes["feature"].fillna(0).to_numpy(int), nodes["threshold"].to_numpy(), nodes["prediction"].to_numpy()
+    x, found = rows[FEATURES].to_numpy(float), {}
+    for s, split in enumerate(splits):
+        stops = leaf | (nodes["n_rows"].to_numpy() < split)
+        for at in range(0, len(x), 500):
+            part = x[at:at + 500]
+            node = np.tile(first, (len(part), 1))
+            for depth in range(max(depths) + 1):
+                if depth in depths:
+                    found.setdefault(depths.index(depth) * len(splits) + s, []).append(prediction[node].sum(axis=1))
+                goes_left = np.take_along_axis(part, feature[node], axis=1) <= threshold[node]
+                node = np.where(stops[node], node, np.where(goes_left, left[node], right[node]))
+    return pd.concat([rows.assign(setting=setting, total=np.concatenate(sums)) for setting, sums in found.items()])
 
 
 def staged_errors(model: RandomForestRegressionModel, held: DataFrame, tree_counts: list[int],
-                  depths: list[int]) -> dict[tuple[int, int], float]:
-    """Mean squared error on held for each number of trees and each maximum depth.
+                  depths: list[int], splits: list[int]) -> dict[tuple[int, int, int], float]:
+    """Mean squared error on held for each number of trees, maximum depth and number of rows needed to split.
 
-    A forest of n trees is the first n trees of the model, and a forest of a
-    smaller depth is the model with its trees cut there: every node carries the
-    mean of its rows, which is what it predicts as a leaf.
+    A forest of n trees is the first n trees of the model, and smaller trees are the
+    model's trees cut where they get too deep or have too few rows.  Groups of trees
+    meet groups of rows in tasks, and only the errors come to the driver.
     """
-    nodes = saved_nodes(held.sparkSession, model).orderBy("treeID", "id").toPandas()  # no larger than the model on the driver
-    first = nodes["treeID"].searchsorted(range(model.getNumTrees))
-    offset = first[nodes["treeID"]]
-    inner = nodes["leftChild"].to_numpy() >= 0
-    own = np.arange(len(nodes))
-    left = np.where(inner, offset + nodes["leftChild"], own)
-    right = np.where(inner, offset + nodes["rightChild"], own)
-    feature = np.where(inner, nodes["feature"], 0)
-    threshold, prediction = nodes["threshold"].to_numpy(), nodes["prediction"].to_numpy()
-    settings = list(itertools.product(tree_counts, depths))
-
-    def squared(batches):
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                rows = batch.iloc[at:at + 500]
-                x, y = rows[FEATURES].to_numpy(float), rows[LABEL].to_numpy()
-                node, found = np.tile(first, (len(x), 1)), {}
-                for depth in range(max(depths) + 1):
-                    if depth in depths:
-                        found |= {(n, depth): prediction[node[:, :n]].mean(axis=1) for n in tree_counts}
-                    goes_left = np.take_along_axis(x, feature[node], axis=1) <= threshold[node]
-                    node = np.where(goes_left, left[node], right[node])
-                yield pd.DataFrame({"setting": range(len(settings)), "rows": len(x),
-                                    "error": [float(((found[s] - y) ** 2).sum()) for s in settings]})
-
-    sums = held.select(*FEATURES, LABEL).mapInPandas(squared, "setting int, rows long, error double")
-    return {settings[r["setting"]]: r["mse"] for r in sums.groupBy("setting").agg(
-        (F.sum("error") / F.sum("rows")).alias("mse")).collect()}
+    bounds = sorted({*tree_counts, *range(0, max(tree_counts), TREES_TOGETHER)})
+    group = lambda tree: F.size(F.filter(F.array(*map(F.lit, bounds)), lambda b: b <= tree))  # up to bounds[group]
+    distinct = held.groupBy(*FEATURES, LABEL).agg(F.count(F.lit(1)).alias("n"))
+    parts = max(1, math.ceil(held.count() / ROWS_TOGETHER))
+    rows = distinct.withColumn("part", F.pmod(F.xxhash64(*FEATURES), F.lit(parts))).withColumn(
+        "trees", F.explode(F.sequence(F.lit(1), F.lit(len(bounds) - 1))))
+    nodes = saved_nodes(held.sparkSession, model).withColumn("trees", group(F.col("tree"))).withColumn(
+        "part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
+
+    def sums(nodes: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        columns = [*FEATURES, LABEL, "n", "trees", "setting", "total"]
+        return _stage_sums(nodes, rows, depths, splits)[columns] if len(rows) and len(nodes) else pd.DataFrame(columns=columns)
+
+    kinds = ", ".join(f"{c} {held.schema[c].dataType.simpleString()}" for c in (*FEATURES, LABEL))
+    scored = nodes.groupBy("trees", "part").cogroup(rows.groupBy("trees", "part")).applyInPandas(
+        sums, f"{kinds}, n long, trees int, setting int, total double")
+    mean = lambda count: F.sum(F.when(F.col("trees") <= bounds.index(count), F.col("total"))) / count
+    scores = scored.groupBy(*FEATURES, LABEL, "n", "setting").agg(*[mean(c).alias(f"of_{c}") for c in tree_counts])
+    error = lambda count: F.sum(F.col("n") * (F.col(f"of_{count}") - F.col(LABEL)) ** 2) / F.sum("n")
+    errors = scores.groupBy("setting").agg(*[error(c).alias(f"of_{c}") for c in tree_counts]).collect()
+    return {(count, depths[r["setting"] // len(splits)], splits[r["setting"] % len(splits)]): r[f"of_{count}"]
+            for r in errors for count in tree_counts}
 
 
 def fold_scores(folded: DataFrame, candidates: list[ForestSettings], k: int = 5,
                 parallelism: int = 3) -> dict[tuple, list[tuple[int, int, float]]]:
-    """Validation MSE of each distinct MLlib setting on each of k folds.
+    """Validation MSE of each distinct setting on each of k folds.
 
     folded holds training rows with a fold column.  Candidates that differ only
-    in their number of trees or their depth share one fit with the most trees
-    and the greatest depth (see staged_errors).  Each fold's training rows are
+    in their number of trees, their depth or the rows needed to split share one
+    fit of the largest trees (see staged_errors).  Each fold's training rows are
     laid out and cached once; fits run as concurrent Spark jobs from a thread
     pool, as Spark's own cross-validator does.  An empty fold has no error (NaN).
-    Returns {mllib_key: [(fold, n_validation, mse), ...]} in fold order.
+    Returns {forest_key: [(fold, n_validation, mse), ...]} in fold order.
     """
     folded = folded.select("hex_id", *FEATURES, LABEL, "fold")
     groups: dict[tuple, list[ForestSettings]] = {}
     for c in candidates:
-        groups.setdefault((c.min_instances(), c.features_per_split(), c.seed), []).append(c)
+        groups.setdefault((c.min_samples_leaf, c.features_per_split(), c.seed), []).append(c)
     sizes = {r["fold"]: r["n"] for r in folded.groupBy("fold").agg(
         F.count(F.lit(1)).alias("n")).collect()}
     train = {f: prepare(folded.where(F.col("fold") != f)) for f in range(k)}
@@ -266,9 +324,10 @@ def fold_scores(folded: DataFrame, candidates: list[ForestSettings], k: int = 5,
         members, f = task
         counts = sorted({c.n_estimators for c in members})
         depths = sorted({c.mllib_depth() for c in members})
-        largest = max(members, key=lambda c: c.mllib_depth())
-        errors = staged_errors(fit_prepared(train[f], replace(largest, n_estimators=counts[-1])), held[f], counts, depths)
-        return f, {c.mllib_key(): errors.get((c.n_estimators, c.mllib_depth()), math.nan) for c in members}
+        splits = sorted({c.rows_to_split() for c in members})
+        largest = replace(max(members, key=lambda c: c.mllib_depth()), n_estimators=counts[-1], min_samples_split=2)
+        errors = staged_errors(fit_prepared(train[f], largest), held[f], counts, depths, splits)
+        return f, {c.forest_key(): errors.get((c.n_estimators, c.mllib_depth(), c.rows_to_split()), math.nan) for c in members}
 
     out: dict[tuple, list[tuple[int, int, float]]] = {}
     try:

@@ -363,6 +363,21 @@ def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(forest.describe_trees(model), forest.TREE_SCHEMA)
 
 
+def export_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The nodes of the forest of forest_fit, saved as a table from which other tools can score cells.
+
+    Rows whose feature is at most the threshold go to the left child.  A split node
+    has no prediction; a leaf has nothing else besides its number of training rows.
+    """
+    model = forest.fit_forest(_fitting_part(_training_rows(spark, data_dir)))
+    names = F.array(*map(F.lit, FEATURES))
+    nodes = forest.saved_nodes(spark, model).select(
+        "tree", "node", F.get(names, F.col("feature")).alias("feature"), "threshold", "left", "right", "n_rows",
+        F.when(F.col("left").isNull(), F.col("prediction")).alias("prediction"))
+    path = tables.write_parquet(nodes, f"{_out(spark, 'export_forest', out_dir)}/nodes")
+    return spark.read.parquet(path)
+
+
 def score_all_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clipped prediction for every saved feature row."""
     model = forest.fit_forest(_fitting_part(_training_rows(spark, data_dir)))
@@ -378,7 +393,7 @@ def cross_validated_mse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold validation error of the prediction forest's settings."""
     folded = tables.materialize(sampling.kfold_assign(_fitting_part(_training_rows(spark, data_dir))))
     scores = forest.fold_scores(folded, [forest.PREDICTION_FOREST], parallelism=_parallelism(spark))
-    rows = [(f, n, m) for f, n, m in scores[forest.PREDICTION_FOREST.mllib_key()]]
+    rows = [(f, n, m) for f, n, m in scores[forest.PREDICTION_FOREST.forest_key()]]
     return _metric_frame(spark, rows, [("fold", IntegerType()), ("n_validation", LongType()),
                                        ("mse", DoubleType())])
 
@@ -403,7 +418,7 @@ def tuning_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def grid_search(spark: SparkSession, rows: DataFrame, grid: list[ForestSettings] | None = None):
     """Fold scores of every grid candidate on the 90% part of rows.
 
-    Returns (fitting rows, candidates, {mllib_key: [(fold, n, mse)]}).
+    Returns (fitting rows, candidates, {forest_key: [(fold, n, mse)]}).
     """
     grid = grid or forest.tuning_grid()
     fitting = tables.materialize(_fitting_part(rows))
@@ -412,7 +427,7 @@ def grid_search(spark: SparkSession, rows: DataFrame, grid: list[ForestSettings]
 
 
 def _ranked(grid: list[ForestSettings], scores: dict) -> list[tuple[ForestSettings, float]]:
-    return [(c, sum(m for _, _, m in scores[c.mllib_key()]) / len(scores[c.mllib_key()])) for c in grid]
+    return [(c, sum(m for _, _, m in scores[c.forest_key()]) / len(scores[c.forest_key()])) for c in grid]
 
 
 def _best(ranked: list[tuple[ForestSettings, float]]) -> int:
@@ -426,7 +441,7 @@ def _best(ranked: list[tuple[ForestSettings, float]]) -> int:
 def grid_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidate's validation MSE on every fold (216 x 5 rows)."""
     _, grid, scores = grid_search(spark, tuning_rows(spark, data_dir))
-    rows = [(*_candidate_values(c), f, n, m) for c in grid for f, n, m in scores[c.mllib_key()]]
+    rows = [(*_candidate_values(c), f, n, m) for c in grid for f, n, m in scores[c.forest_key()]]
     return _metric_frame(spark, rows, [*CANDIDATE_FIELDS, ("fold", IntegerType()),
                                        ("n_validation", LongType()), ("mse", DoubleType())])
 

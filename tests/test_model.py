@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,29 +48,63 @@ def test_forest_is_deterministic_and_beats_the_mean(spark):
 
 def test_settings_translation():
     s = forest.ForestSettings()
-    assert s.min_instances() == 5 and s.features_per_split() == 1 and s.mllib_depth() == 10
+    assert s.rows_to_split() == 10 and s.features_per_split() == 1 and s.mllib_depth() == 10
     assert forest.ForestSettings(max_depth=None).mllib_depth() == 30
     grid = forest.tuning_grid()
-    assert len(grid) == 216 and len({c.mllib_key() for c in grid}) == 60
+    assert len(grid) == 216 and len({c.forest_key() for c in grid}) == 96
 
 
 def test_tree_chunks_share_trees(spark):
     rows = sampling.kfold_assign(_rows(spark, 60))
     grid = [forest.ForestSettings(n_estimators=n, max_depth=3) for n in (4, 10)]
     scores = forest.fold_scores(rows, grid, k=5, parallelism=2)
-    assert set(scores) == {c.mllib_key() for c in grid}
+    assert set(scores) == {c.forest_key() for c in grid}
     for values in scores.values():
         assert [f for f, _, _ in values] == [0, 1, 2, 3, 4]
         assert all(m >= 0 for _, _, m in values)
 
 
-def test_staged_errors_are_those_of_the_model(spark):
+def test_staged_errors_are_those_of_fitted_forests(spark, monkeypatch):
+    monkeypatch.setattr(forest, "ROWS_TOGETHER", 30)
+    monkeypatch.setattr(forest, "TREES_TOGETHER", 5)
     rows = _rows(spark, 120)
-    model = forest.fit_forest(rows, forest.ForestSettings(n_estimators=12, max_depth=None, min_samples_leaf=1))
-    errors = forest.staged_errors(model, rows, [1, 12], [0, 3, 30])
-    assert errors[12, 30] == pytest.approx(forest.mse(forest.score(model, rows)))
-    assert errors[12, 30] < errors[12, 3] < errors[12, 0]
-    assert errors[1, 30] > errors[12, 30]
+    prepared = forest.prepare(rows)
+    full = forest.ForestSettings(n_estimators=12, max_depth=None, min_samples_split=2, min_samples_leaf=1)
+    errors = forest.staged_errors(forest.fit_prepared(prepared, full), rows, [1, 12], [0, 3, 30], [2, 20])
+    for split in (2, 20):
+        model = forest.fit_prepared(prepared, replace(full, min_samples_split=split))
+        assert errors[12, 30, split] == pytest.approx(forest.mse(forest.score(model, rows)))
+    assert errors[12, 30, 2] < errors[12, 30, 20] < errors[12, 0, 2] == errors[12, 0, 20]
+    assert errors[12, 30, 2] < errors[12, 3, 2] and errors[1, 30, 2] > errors[12, 30, 2]
+
+
+def test_only_nodes_with_enough_rows_are_split(spark):
+    rows = _rows(spark).unionByName(_rows(spark, 20).withColumn("cost_of_living", F.lit(5.0)))
+    model = forest.fit_forest(rows, forest.ForestSettings(n_estimators=15))
+    nodes = forest.saved_nodes(spark, model).collect()
+    split, leaves = [n for n in nodes if n.left is not None], [n for n in nodes if n.left is None]
+    assert min(n.n_rows for n in split) >= 10 and min(n.n_rows for n in leaves) in (2, 3, 4)
+    count = {(n.tree, n.node): n.n_rows for n in nodes}
+    assert all(count[n.tree, n.left] + count[n.tree, n.right] == n.n_rows for n in split)
+    assert len(nodes) == 2 * len(split) + 15 == sum(t.numNodes for t in model.trees)
+
+
+def test_exported_nodes_score_like_the_forest(spark, sf0001, scratch):
+    trees = {}
+    for n in training.export_forest(spark, sf0001, scratch).collect():
+        trees.setdefault(n.tree, {})[n.node] = n
+    feats = spark.read.parquet(f"{sf0001}/hex_features.parquet").limit(20)
+    scored = {r.hex_id: r.cost_of_living for r in training.score_all_cells(spark, sf0001).collect()}
+
+    def reached(tree, row):
+        node = tree[0]
+        while node.prediction is None:
+            node = tree[node.left if row[node.feature] <= node.threshold else node.right]
+        return node.prediction
+
+    assert len(trees) == 300
+    for row in feats.collect():
+        assert scored[row.hex_id] == pytest.approx(sum(reached(t, row) for t in trees.values()) / 300)
 
 
 def test_copies_of_one_cell_spread_over_partitions(spark):
