@@ -9,10 +9,11 @@ cell assignment over the pings.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.regression import RandomForestRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -28,6 +29,7 @@ from hexpulse.operators import activity, forest, labels, sampling
 from hexpulse.operators.forest import FEATURES, LABEL, ForestSettings
 from hexpulse.plans import features as jobs
 from hexpulse.sources import tables
+from hexpulse.sources.journal import StageJournal, fingerprint
 
 
 class NoTrainingRows(RuntimeError):
@@ -82,16 +84,43 @@ def self_training(stage_one_rows: DataFrame, featured: DataFrame, label_rows: Da
     return first, second
 
 
-def stage_report(first: FittedStage, second: FittedStage) -> dict:
-    return {
-        "stage1": {"n_train": first.n_train, "n_validation": first.n_validation, "rmse": first.rmse},
-        "stage2": {"n_train": second.n_train, "n_validation": second.n_validation, "rmse": second.rmse,
-                   "note": "stage-2 validation labels include pseudo labels"},
-    }
+def saved_fit(journal: StageJournal, stage: str, made_of: list, rows: DataFrame, settings: ForestSettings) -> FittedStage:
+    """fit_on_split as a stage of a job; its entry in the journal has the validation error."""
 
+    def make(path: str) -> dict:
+        fitted = fit_on_split(rows, settings)
+        fitted.model.write().save(f"{path}/model")
+        return {"n_train": fitted.n_train, "n_validation": fitted.n_validation, "rmse": fitted.rmse}
 
-def ordered_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labels.with_target_order(tables.read_table(spark, data_dir, "cell_targets"))
+    entry = journal.step(stage, [*made_of, settings], make)
+    model = RandomForestRegressionModel.load(f"{entry['path']}/model")
+    return FittedStage(model, entry["n_train"], entry["n_validation"], entry["rmse"])
+
+
+def saved_self_training(journal: StageJournal, featured: DataFrame, label_rows: DataFrame, sources: list,
+                        settings: ForestSettings = forest.PREDICTION_FOREST) -> tuple[FittedStage, FittedStage]:
+    """self_training on all label rows, with every step saved; sources stand for the features and the labels.
+
+    The second stage's validation labels include labels predicted by the first.
+    """
+    rows = journal.table("labels_with_features", sources, lambda: labels.labels_with_features(label_rows, featured))
+    first = saved_fit(journal, "stage_one_forest", [journal.key("labels_with_features")], rows, settings)
+    second_rows = journal.table("pseudo_labels", [*sources, journal.key("stage_one_forest")],
+                                lambda: stage_two_rows(first.model, featured, label_rows))
+    return first, saved_fit(journal, "stage_two_forest", [journal.key("pseudo_labels")], second_rows, settings)
+
+
+def ordered_targets(spark: SparkSession, path: str) -> DataFrame:
+    return labels.with_target_order(tables.read_parquet_checked(spark, path, tables.CELL_TARGETS))
+
+
+TARGET_ORDER = ["_target_file", "_target_row"]
+
+
+def saved_predictions(journal: StageJournal, made_of: list, scored: Callable[[], DataFrame]) -> DataFrame:
+    """Predictions as the job's last stage, also as CSV in target order."""
+    saved = journal.table("predictions", made_of, scored, lambda df: df.orderBy(*TARGET_ORDER).select("hex_id", LABEL))
+    return saved.select("hex_id", LABEL)
 
 
 def predict_targets(model: RandomForestRegressionModel, targets: DataFrame, featured: DataFrame) -> DataFrame:
@@ -102,15 +131,6 @@ def predict_targets(model: RandomForestRegressionModel, targets: DataFrame, feat
     return scored.select("hex_id", LABEL, "_target_file", "_target_row")
 
 
-def write_predictions(spark: SparkSession, predictions: DataFrame, path: str) -> DataFrame:
-    """Save predictions as CSV in target order and return them as read back."""
-    ordered = predictions.orderBy("_target_file", "_target_row")
-    tables.write_parquet(ordered, f"{path}_parquet")
-    saved = spark.read.parquet(f"{path}_parquet")
-    tables.write_csv(saved.orderBy("_target_file", "_target_row").select("hex_id", LABEL), path)
-    return saved.select("hex_id", F.col(LABEL).cast("double").alias(LABEL))
-
-
 def stage_one_dump(model: RandomForestRegressionModel, targets: DataFrame, featured: DataFrame) -> DataFrame:
     """Targets with their features (null when inactive) and clipped stage-one score."""
     joined = labels.targets_with_features(targets, featured)
@@ -121,49 +141,76 @@ def stage_one_dump(model: RandomForestRegressionModel, targets: DataFrame, featu
                          "_target_file", "_target_row")
 
 
+def saved_stage_one_scores(journal: StageJournal, made_of: list, first: FittedStage, targets: DataFrame, featured: DataFrame) -> DataFrame:
+    """stage_one_dump as a stage of a job that has the stage stage_one_forest, also as CSV in target order."""
+    columns = ["hex_id", *FEATURES, "stage1_prediction"]
+    return journal.table("targets_stage_one", [*made_of, journal.key("stage_one_forest")], lambda: stage_one_dump(first.model, targets, featured),
+                         lambda df: df.orderBy(*TARGET_ORDER).select(*columns)).select(*columns)
+
+
 # Single-stage prediction ----------------------------------------------------
 
-def _single_stage_rows(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
-    """Daily table, features and labelled features from the pings of the surveyed areas,
-    each saved; returns (features, rows with a usable label)."""
-    pings = tables.read_table(spark, data_dir, "area_pings")
-    daily = activity.daily_activity_of_pings(pings)
-    tables.write_parquet(daily, f"{out}/daily")
-    daily = spark.read.schema(tables.DAILY_ACTIVITY).parquet(f"{out}/daily")
-    tables.write_csv(daily.orderBy("hex_id", "day"), f"{out}/daily_csv")
-    feats = activity.cell_features(daily)
-    tables.write_parquet(feats, f"{out}/features")
-    feats = spark.read.schema(tables.HEX_FEATURES).parquet(f"{out}/features")
-    joined = labels.features_with_labels(feats, tables.read_table(spark, data_dir, "cell_labels"))
-    tables.write_csv(joined, f"{out}/features_with_labels")
-    return feats, joined.where(F.col(LABEL).isNotNull())
+SINGLE_STAGE = ["daily_activity", "cell_features", "features_with_labels", "targets_with_features", "predictions"]
+
+
+def single_stage_job(journal: StageJournal, pings_path: str, labels_path: str, targets_path: str,
+                     until: str = SINGLE_STAGE[-1]) -> DataFrame:
+    """One forest on the labelled active cells, from Parquet files of pings, labels and targets.
+
+    Runs the stages of SINGLE_STAGE up to a given one and returns its table.  Fails
+    when no active cell has a usable label.
+    """
+    spark, pings, given, wanted = journal.spark, *[fingerprint(journal.spark, p) for p in (pings_path, labels_path, targets_path)]
+    daily = journal.table("daily_activity", [pings], lambda: activity.daily_activity_of_pings(
+        tables.read_parquet_checked(spark, pings_path, tables.PINGS)), lambda df: df.orderBy("hex_id", "day"))
+    if until == "daily_activity":
+        return daily
+    featured = journal.table("cell_features", [journal.key("daily_activity")], lambda: activity.cell_features(daily))
+    if until == "cell_features":
+        return featured
+    labelled = journal.table("features_with_labels", [journal.key("cell_features"), given], lambda: labels.features_with_labels(
+        featured, tables.read_parquet_checked(spark, labels_path, tables.CELL_LABELS)), lambda df: df)
+    if until == "features_with_labels":
+        return labelled
+    targets = journal.table("targets_with_features", [journal.key("cell_features"), wanted], lambda: labels.targets_with_features(
+        ordered_targets(spark, targets_path), featured), lambda df: df.orderBy(*TARGET_ORDER).select("hex_id", *FEATURES))
+    if until == "targets_with_features":
+        return targets
+
+    def scored() -> DataFrame:
+        model = fit_on_split(usable_rows(labelled)).model
+        return forest.clipped_score(model, targets, LABEL).select("hex_id", LABEL, *TARGET_ORDER)
+
+    return saved_predictions(journal, [journal.key("features_with_labels"), journal.key("targets_with_features"),
+                                       forest.PREDICTION_FOREST], scored)
+
+
+def usable_rows(labelled: DataFrame) -> DataFrame:
+    """The rows with a label; fails if there are none."""
+    rows = labelled.where(F.col(LABEL).isNotNull())
+    if rows.isEmpty():
+        raise NoTrainingRows("no active cell has a usable label")
+    return rows
+
+
+def _area_files(data_dir: str) -> list[str]:
+    return [tables.table_path(data_dir, name) for name in ("area_pings", "cell_labels", "cell_targets")]
 
 
 def predict_single_stage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Features from raw pings, one forest on the labelled cells, clipped
     predictions for every target row, written as CSV in target order.
 
-    Fails when no active cell carries a usable label.
+    Fails when no active cell carries a usable label.  Run again on the same
+    out_dir, it goes on after the last finished stage.
     """
-    out = _out(spark, "predict_single_stage", out_dir)
-    feats, rows = _single_stage_rows(spark, data_dir, out)
-    if rows.limit(1).count() == 0:
-        raise NoTrainingRows("no active cell has a usable label; no predictions written")
-    stage = fit_on_split(rows)
-    targets = ordered_targets(spark, data_dir)
-    joined = labels.targets_with_features(targets, feats)
-    tables.write_csv(joined.orderBy("_target_file", "_target_row").select("hex_id", *FEATURES),
-                     f"{out}/targets_with_features")
-    return write_predictions(spark, predict_targets(stage.model, targets, feats), f"{out}/predictions")
+    return single_stage_job(StageJournal(spark, _out(spark, "predict_single_stage", out_dir)), *_area_files(data_dir))
 
 
 def evaluate_single_stage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Held-out error of the single-stage forest on its own tenth."""
-    out = _out(spark, "evaluate_single_stage", out_dir)
-    _, rows = _single_stage_rows(spark, data_dir, out)
-    if rows.limit(1).count() == 0:
-        raise NoTrainingRows("no active cell has a usable label")
-    stage = fit_on_split(rows)
+    journal = StageJournal(spark, _out(spark, "evaluate_single_stage", out_dir))
+    stage = fit_on_split(usable_rows(single_stage_job(journal, *_area_files(data_dir), until="features_with_labels")))
     return _metric_frame(spark, [(stage.n_train, stage.n_validation, stage.rmse)],
                          [("n_train", LongType()), ("n_validation", LongType()), ("rmse", DoubleType())])
 
@@ -175,48 +222,37 @@ def _metric_frame(spark: SparkSession, rows: list[tuple], fields: list[tuple]) -
 
 # Two-stage self-training ----------------------------------------------------
 
-def two_stage_job(spark: SparkSession, data_dir: str, featured: DataFrame, out: str,
-                  settings: ForestSettings = forest.PREDICTION_FOREST,
-                  dump_stage_one: bool = True) -> tuple[DataFrame, DataFrame | None]:
-    """two_stage_predictions for the saved labels and targets of data_dir."""
-    return two_stage_predictions(spark, featured, tables.read_table(spark, data_dir, "cell_labels"),
-                                 ordered_targets(spark, data_dir), out, settings, dump_stage_one)
+def two_stage_predictions(journal: StageJournal, featured: DataFrame, label_rows: DataFrame, targets: DataFrame,
+                          sources: list, settings: ForestSettings = forest.PREDICTION_FOREST) -> DataFrame:
+    """Self-training from given per-cell features; every stage is saved and reused when the job runs again.
 
+    targets has hex_id and _target_file and _target_row, by which results are
+    ordered.  sources stand for the features, the labels and the targets.
+    """
+    first, second = saved_self_training(journal, featured, label_rows, sources[:2], settings)
+    saved_stage_one_scores(journal, [sources[0], sources[2]], first, targets, featured)
+    return saved_predictions(journal, [sources[0], sources[2], journal.key("stage_two_forest")],
+                             lambda: predict_targets(second.model, targets, featured))
 
-def two_stage_predictions(spark: SparkSession, featured: DataFrame, label_rows: DataFrame, targets: DataFrame, out: str,
-                          settings: ForestSettings = forest.PREDICTION_FOREST,
-                          dump_stage_one: bool = True) -> tuple[DataFrame, DataFrame | None]:
-    """Self-training from given per-cell features; writes the side files and
-    returns (predictions, stage-one dump).
 
-    targets has hex_id and _target_file and _target_row, by which results are ordered.
-    """
-    stage_one_rows = labels.labels_with_features(label_rows, featured)
-    tables.write_parquet(stage_one_rows, f"{out}/labels_with_features")
-    stage_one_rows = spark.read.parquet(f"{out}/labels_with_features")
-    first, second = self_training(stage_one_rows, featured, label_rows, settings)
-    jobs.write_report(spark, f"{out}/validation_rmse.json", stage_report(first, second))
-    dump = None
-    if dump_stage_one:
-        d = stage_one_dump(first.model, targets, featured).orderBy("_target_file", "_target_row")
-        tables.write_parquet(d, f"{out}/targets_stage_one_parquet")
-        dump = spark.read.parquet(f"{out}/targets_stage_one_parquet")
-        tables.write_csv(dump.orderBy("_target_file", "_target_row").select(
-            "hex_id", *FEATURES, "stage1_prediction"), f"{out}/targets_stage_one")
-        dump = dump.select("hex_id", *FEATURES, "stage1_prediction")
-    preds = write_predictions(spark, predict_targets(second.model, targets, featured), f"{out}/predictions")
-    return preds, dump
-
-
-def _features_from_pings(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
-    return jobs.cell_features_from_pings(spark, tables.read_table(spark, data_dir, "pings"), out)
+def _two_stage_from(journal: StageJournal, data_dir: str, featured: DataFrame) -> DataFrame:
+    """two_stage_predictions for the saved labels and targets of data_dir, from the stage cell_features."""
+    spark, (_, labels_path, targets_path) = journal.spark, _area_files(data_dir)
+    return two_stage_predictions(
+        journal, featured, tables.read_table(spark, data_dir, "cell_labels"), ordered_targets(spark, targets_path),
+        [journal.key("cell_features"), fingerprint(spark, labels_path), fingerprint(spark, targets_path)])
+
+
+def saved_features(journal: StageJournal, pings_path: str, resolution: int = activity.DEFAULT_RESOLUTION) -> DataFrame:
+    """Exact per-cell features of a ping file, as a stage of a job."""
+    return journal.table("cell_features", [fingerprint(journal.spark, pings_path), resolution], lambda: activity.cell_features(
+        activity.daily_activity_of_pings(tables.read_parquet_checked(journal.spark, pings_path, tables.PINGS), resolution)))
 
 
 def predict_two_stage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Self-training from raw pings: predictions for every target row."""
-    out = _out(spark, "predict_two_stage", out_dir)
-    preds, _ = two_stage_job(spark, data_dir, _features_from_pings(spark, data_dir, out), out)
-    return preds
+    journal = StageJournal(spark, _out(spark, "predict_two_stage", out_dir))
+    return _two_stage_from(journal, data_dir, saved_features(journal, tables.table_path(data_dir, "pings")))
 
 
 def predict_from_files(spark: SparkSession, pings_path: str, labels_path: str, targets_path: str,
@@ -227,16 +263,16 @@ def predict_from_files(spark: SparkSession, pings_path: str, labels_path: str, t
     Pings are Parquet; labels (hex_id, cost_of_living) and targets (hex_id) are
     CSV with a header, in which other columns are ignored.  Fails on a missing
     column or a label that is no number.  Predictions, each stage's validation
-    error and the side files go to out_dir.
+    error and the side files go to out_dir; run again on it, the job reuses
+    every stage whose files and settings are the same.
     """
-    out = _out(spark, "predict_from_files", out_dir)
-    pings = tables.read_parquet_checked(spark, pings_path, tables.PINGS)
+    journal = StageJournal(spark, _out(spark, "predict_from_files", out_dir))
     label_rows = tables.read_csv_checked(spark, labels_path, tables.CELL_LABELS)
     targets = tables.read_csv_checked(spark, targets_path, StructType([StructField("hex_id", StringType())]),
                                       position=("_target_file", "_target_row"))
-    feats = jobs.cell_features_from_pings(spark, pings, out, resolution)
-    preds, _ = two_stage_predictions(spark, feats, label_rows, tables.materialize(targets), out, settings)
-    return preds
+    featured = saved_features(journal, pings_path, resolution)
+    return two_stage_predictions(journal, featured, label_rows, tables.materialize(targets), [
+        journal.key("cell_features"), fingerprint(spark, labels_path), fingerprint(spark, targets_path)], settings)
 
 
 def compare_training_stages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -270,63 +306,62 @@ def compare_training_stages(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def targets_stage_one_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The self-training job's side file of targets with their stage-one score."""
-    out = _out(spark, "targets_stage_one_dump", out_dir)
-    feats = _features_from_pings(spark, data_dir, out)
-    label_rows = tables.read_table(spark, data_dir, "cell_labels")
-    first = fit_on_split(labels.labels_with_features(label_rows, feats))
-    d = stage_one_dump(first.model, ordered_targets(spark, data_dir), feats).orderBy(
-        "_target_file", "_target_row")
-    tables.write_parquet(d, f"{out}/targets_stage_one_parquet")
-    dump = spark.read.parquet(f"{out}/targets_stage_one_parquet")
-    tables.write_csv(dump.orderBy("_target_file", "_target_row").select(
-        "hex_id", *FEATURES, "stage1_prediction"), f"{out}/targets_stage_one")
-    return dump.select("hex_id", *FEATURES, "stage1_prediction")
+    journal = StageJournal(spark, _out(spark, "targets_stage_one_dump", out_dir))
+    featured = saved_features(journal, tables.table_path(data_dir, "pings"))
+    _, labels_path, targets_path = _area_files(data_dir)
+    sources = [journal.key("cell_features"), fingerprint(spark, labels_path)]
+    rows = journal.table("labels_with_features", sources, lambda: labels.labels_with_features(
+        tables.read_table(spark, data_dir, "cell_labels"), featured))
+    first = saved_fit(journal, "stage_one_forest", [journal.key("labels_with_features")], rows, forest.PREDICTION_FOREST)
+    return saved_stage_one_scores(journal, [journal.key("cell_features"), fingerprint(spark, targets_path)], first,
+                                  ordered_targets(spark, targets_path), featured)
 
 
 def predict_two_stage_batched(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                               batch_rows: int = jobs.DEFAULT_BATCH_ROWS) -> DataFrame:
     """Self-training on features from fixed-size ingest batches, as the low-memory job runs."""
-    out = _out(spark, "predict_two_stage_batched", out_dir)
-    feats = jobs.batched_features_from_pings(spark, tables.read_table(spark, data_dir, "pings"),
-                                             batch_rows, out)
-    preds, _ = two_stage_job(spark, data_dir, feats, out, dump_stage_one=False)
-    return preds
+    journal = StageJournal(spark, _out(spark, "predict_two_stage_batched", out_dir))
+    pings = fingerprint(spark, tables.table_path(data_dir, "pings"))
+    partials = journal.table("batched_partials", [pings, batch_rows], lambda: activity.batched_daily_partials(
+        tables.read_table(spark, data_dir, "pings"), batch_rows))
+    featured = journal.table("cell_features", [journal.key("batched_partials")], lambda: activity.batched_features(partials))
+    return _two_stage_from(journal, data_dir, featured)
+
+
+def features_of_partials(journal: StageJournal, data_dir: str) -> DataFrame:
+    """Per-cell features from saved daily partials, as a stage of a job."""
+    path = tables.table_path(data_dir, "daily_partials")
+    return journal.table("cell_features", [fingerprint(journal.spark, path)], lambda: activity.features_from_partials(
+        tables.read_table(journal.spark, data_dir, "daily_partials")))
 
 
 def predict_two_stage_from_partials(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Self-training restarted from saved daily partials."""
-    out = _out(spark, "predict_two_stage_from_partials", out_dir)
-    feats = jobs.resume_features(spark, tables.read_table(spark, data_dir, "daily_partials"), out)
-    preds, _ = two_stage_job(spark, data_dir, feats, out, dump_stage_one=False)
-    return preds
+    journal = StageJournal(spark, _out(spark, "predict_two_stage_from_partials", out_dir))
+    return _two_stage_from(journal, data_dir, features_of_partials(journal, data_dir))
 
 
 def retrain_from_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Two-stage self-training with 500-tree forests from saved features; one row per stage."""
-    out = _out(spark, "retrain_from_features", out_dir)
-    feats = tables.read_table(spark, data_dir, "hex_features")
-    label_rows = tables.read_table(spark, data_dir, "cell_labels")
-    first, second = self_training(labels.labels_with_features(label_rows, feats), feats, label_rows,
-                                  forest.RETRAIN_FOREST)
-    jobs.write_report(spark, f"{out}/validation_rmse.json", stage_report(first, second))
-    return _metric_frame(
-        spark, [(1, first.n_train, first.n_validation, first.rmse),
-                (2, second.n_train, second.n_validation, second.rmse)],
-        [("stage", IntegerType()), ("n_train", LongType()), ("n_validation", LongType()),
-         ("rmse", DoubleType())])
+    journal = StageJournal(spark, _out(spark, "retrain_from_features", out_dir))
+    stages = saved_self_training(
+        journal, tables.read_table(spark, data_dir, "hex_features"), tables.read_table(spark, data_dir, "cell_labels"),
+        [fingerprint(spark, tables.table_path(data_dir, name)) for name in ("hex_features", "cell_labels")], forest.RETRAIN_FOREST)
+    return _metric_frame(spark, [(i, s.n_train, s.n_validation, s.rmse) for i, s in enumerate(stages, 1)],
+                         [("stage", IntegerType()), ("n_train", LongType()), ("n_validation", LongType()), ("rmse", DoubleType())])
 
 
 def predict_from_saved_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One forest on the labelled saved features; predictions for every target row."""
-    out = _out(spark, "predict_from_saved_features", out_dir)
-    feats = tables.read_table(spark, data_dir, "hex_features")
-    rows = labels.features_with_labels(feats, tables.read_table(spark, data_dir, "cell_labels")).where(
-        F.col(LABEL).isNotNull())
-    if rows.limit(1).count() == 0:
-        raise NoTrainingRows("no saved feature row has a usable label")
-    stage = fit_on_split(rows)
-    return write_predictions(spark, predict_targets(stage.model, ordered_targets(spark, data_dir), feats),
-                             f"{out}/predictions")
+    journal = StageJournal(spark, _out(spark, "predict_from_saved_features", out_dir))
+    featured = tables.read_table(spark, data_dir, "hex_features")
+    paths = [tables.table_path(data_dir, name) for name in ("hex_features", "cell_labels", "cell_targets")]
+
+    def scored() -> DataFrame:
+        labelled = labels.features_with_labels(featured, tables.read_table(spark, data_dir, "cell_labels"))
+        return predict_targets(fit_on_split(usable_rows(labelled)).model, ordered_targets(spark, paths[2]), featured)
+
+    return saved_predictions(journal, [*[fingerprint(spark, p) for p in paths], forest.PREDICTION_FOREST], scored)
 
 
 # Model building blocks on saved features -------------------------------------
@@ -426,18 +461,6 @@ def grid_search(spark: SparkSession, rows: DataFrame, grid: list[ForestSettings]
     return fitting, grid, forest.fold_scores(folded, grid, parallelism=_parallelism(spark))
 
 
-def _ranked(grid: list[ForestSettings], scores: dict) -> list[tuple[ForestSettings, float]]:
-    return [(c, sum(m for _, _, m in scores[c.forest_key()]) / len(scores[c.forest_key()])) for c in grid]
-
-
-def _best(ranked: list[tuple[ForestSettings, float]]) -> int:
-    best = 0
-    for i, (_, m) in enumerate(ranked):
-        if m < ranked[best][1]:
-            best = i
-    return best
-
-
 def grid_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidate's validation MSE on every fold (216 x 5 rows)."""
     _, grid, scores = grid_search(spark, tuning_rows(spark, data_dir))
@@ -446,34 +469,72 @@ def grid_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
                                        ("n_validation", LongType()), ("mse", DoubleType())])
 
 
-def tune(spark: SparkSession, rows: DataFrame, out: str):
-    """Grid search, refit of the winner on the whole 90% part, saved settings."""
-    fitting, grid, scores = grid_search(spark, rows)
-    ranked = _ranked(grid, scores)
-    best = _best(ranked)
-    model = forest.fit_forest(fitting, ranked[best][0])
-    model.write().save(f"{out}/best_model")
-    c, m = ranked[best]
-    jobs.write_report(spark, f"{out}/best_settings.json", {
-        "candidate": best, "n_estimators": c.n_estimators, "max_depth": c.max_depth,
-        "min_samples_split": c.min_samples_split, "min_samples_leaf": c.min_samples_leaf,
-        "max_features": c.max_features, "mean_mse": m})
-    return ranked, best, model
+SCORED_FIELDS = StructType([StructField(n, t) for n, t in [("candidate", IntegerType()), *CANDIDATE_FIELDS, ("mean_mse", DoubleType())]])
+
+
+def tune(journal: StageJournal, rows: DataFrame, made_of: list, grid: list[ForestSettings] | None = None) -> tuple[DataFrame, Row]:
+    """(mean error of every candidate, the best one's row) from a grid search, as the stage candidate_errors.
+
+    Ties go to the first candidate.
+    """
+    grid = grid or forest.tuning_grid()
+
+    def search() -> DataFrame:
+        _, _, scores = grid_search(journal.spark, rows, grid)
+        folds = [scores[c.forest_key()] for c in grid]
+        return journal.spark.createDataFrame([(i, *_candidate_values(c), sum(m for _, _, m in f) / len(f))
+                                              for i, (c, f) in enumerate(zip(grid, folds))], SCORED_FIELDS)
+
+    scored = journal.table("candidate_errors", [*made_of, grid], search, lambda df: df.orderBy("candidate"))
+    return scored, scored.orderBy(F.nanvl("mean_mse", F.lit(float("inf"))), "candidate").first()
 
 
 def tune_from_daily(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Mean five-fold MSE of every grid candidate; the best one is marked and refitted."""
-    out = _out(spark, "tune_from_daily", out_dir)
-    ranked, best, _ = tune(spark, tuning_rows(spark, data_dir), out)
-    rows = [(*_candidate_values(c), m, i == best) for i, (c, m) in enumerate(ranked)]
-    return _metric_frame(spark, rows, [*CANDIDATE_FIELDS, ("mean_mse", DoubleType()),
-                                       ("is_best", BooleanType())])
+    """Mean five-fold MSE of every grid candidate; the best one is marked, and refitted on all fitting rows."""
+    journal = StageJournal(spark, _out(spark, "tune_from_daily", out_dir))
+    scored, best, _ = _tuned_forest(journal, data_dir)
+    return scored.select(*[n for n, _ in CANDIDATE_FIELDS], "mean_mse", (F.col("candidate") == best).alias("is_best"))
+
+
+def _tuned_forest(journal: StageJournal, data_dir: str) -> tuple[DataFrame, int, RandomForestRegressionModel]:
+    """The candidates' errors, the best one, and its forest, from saved partials and labels."""
+    sources = [fingerprint(journal.spark, tables.table_path(data_dir, name)) for name in ("daily_partials", "cell_labels")]
+    rows = journal.table("labels_with_features", sources, lambda: tuning_rows(journal.spark, data_dir))
+    scored, best = tune(journal, rows, [journal.key("labels_with_features")])
+    settings = forest.tuning_grid()[best["candidate"]]
+
+    def refit(path: str) -> dict:
+        forest.fit_forest(_fitting_part(rows), settings).write().save(f"{path}/model")
+        return {"settings": dict(zip([n for n, _ in CANDIDATE_FIELDS], _candidate_values(settings))), "mean_mse": best["mean_mse"]}
+
+    entry = journal.step("best_forest", [journal.key("labels_with_features"), settings], refit)
+    return scored, best["candidate"], RandomForestRegressionModel.load(f"{entry['path']}/model")
 
 
 def refit_best_and_predict(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tune on saved partials, refit the winner, and predict every target row."""
-    out = _out(spark, "refit_best_and_predict", out_dir)
-    _, _, model = tune(spark, tuning_rows(spark, data_dir), out)
-    feats = jobs.resume_features(spark, tables.read_table(spark, data_dir, "daily_partials"), out)
-    return write_predictions(spark, predict_targets(model, ordered_targets(spark, data_dir), feats),
-                             f"{out}/predictions")
+    journal = StageJournal(spark, _out(spark, "refit_best_and_predict", out_dir))
+    _, _, model = _tuned_forest(journal, data_dir)
+    featured, path = features_of_partials(journal, data_dir), tables.table_path(data_dir, "cell_targets")
+    return saved_predictions(journal, [journal.key("best_forest"), journal.key("cell_features"), fingerprint(spark, path)],
+                             lambda: predict_targets(model, ordered_targets(spark, path), featured))
+
+
+def tune_and_retrain_from_files(spark: SparkSession, features_path: str, labels_path: str, out_dir: str | None = None,
+                                grid: list[ForestSettings] | None = None) -> DataFrame:
+    """Tune the forest on the caller's own files and grid, then retrain both stages with the winning settings.
+
+    Features (hex_id and FEATURES) and labels (hex_id, cost_of_living) are CSV with a
+    header, in which other columns are ignored.  Fails on a missing column or a label
+    that is no number.  Returns each stage's settings and validation error; every
+    candidate's mean error and the forests are saved in out_dir.
+    """
+    journal, grid = StageJournal(spark, _out(spark, "tune_and_retrain", out_dir)), grid or forest.tuning_grid()
+    featured = tables.materialize(tables.read_csv_checked(spark, features_path, tables.HEX_FEATURES))
+    label_rows = tables.materialize(tables.read_csv_checked(spark, labels_path, tables.CELL_LABELS))
+    sources = [fingerprint(spark, features_path), fingerprint(spark, labels_path)]
+    _, best = tune(journal, labels.labels_with_features(label_rows, featured), sources, grid)
+    settings = grid[best["candidate"]]
+    stages = saved_self_training(journal, featured, label_rows, sources, settings)
+    return _metric_frame(spark, [(i, *_candidate_values(settings)[:4], s.n_train, s.n_validation, s.rmse) for i, s in enumerate(stages, 1)],
+                         [("stage", IntegerType()), *CANDIDATE_FIELDS[:4], ("n_train", LongType()), ("n_validation", LongType()), ("rmse", DoubleType())])

@@ -34,7 +34,7 @@ def _list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
+def read_text(spark: SparkSession, path: str) -> str | None:
     fs, p, jvm = _hadoop_fs(spark, path)
     if not fs.exists(p):
         return None
@@ -72,7 +72,7 @@ class VersionedTable:
         return f"{self.root}/v={n:08d}"
 
     def _meta(self, n: int) -> dict | None:
-        text = _read_text(self.spark, f"{self._version_dir(n)}/{MARKER}")
+        text = read_text(self.spark, f"{self._version_dir(n)}/{MARKER}")
         return json.loads(text) if text else None
 
     def current_version(self) -> int | None:

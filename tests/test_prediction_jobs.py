@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import json
-
 import pytest
+from pyspark.sql import functions as F
 
 from hexpulse.operators import activity
 from hexpulse.operators.forest import ForestSettings
 from hexpulse.plans import refresh, training
 from hexpulse.sources import tables
+from hexpulse.sources.journal import StageJournal
 
 SMALL = ForestSettings(n_estimators=20)
 
@@ -39,10 +39,10 @@ def test_own_files_and_settings(spark, sf001, csv_files, scratch):
     found = training.predict_from_files(spark, f"{sf001}/area_pings.parquet", f"{csv_files}/cell_labels",
                                         f"{csv_files}/cell_targets", f"{scratch}/out", settings=SMALL)
     assert sorted(r.hex_id for r in found.collect()) == sorted(targets)
-    written = spark.read.option("header", True).csv(f"{scratch}/out/predictions").collect()
+    journal = StageJournal(spark, f"{scratch}/out")
+    written = spark.read.option("header", True).csv(f"{journal.latest('predictions')['path']}/csv").collect()
     assert [r.hex_id for r in written] == targets
-    with open(f"{scratch}/out/validation_rmse.json") as report:
-        assert {"stage1", "stage2"} <= json.load(report).keys()
+    assert all(journal.latest(f"stage_{n}_forest")["rmse"] >= 0 for n in ("one", "two"))
 
 
 def test_wrong_files_fail(spark, sf001, csv_files, scratch):
@@ -68,3 +68,44 @@ def test_refresh_merges_a_load_once(spark, sf001, scratch):
     exact = {r.hex_id: (r.device_count, r.record_count, r.unique_days) for r in activity.cell_features(
         activity.daily_activity_of_pings(pings)).collect()}
     assert all(r[1:4] == exact.get(r[0], (0, 0, 0)) for r in first)
+
+
+def test_stopped_job_goes_on_and_redoes_what_changed(spark, sf001, scratch):
+    names = ("area_pings", "cell_labels", "cell_targets")
+    paths, other = [f"{sf001}/{n}.parquet" for n in names], f"{scratch}/labels.parquet"
+    spark.read.parquet(paths[1]).withColumn("cost_of_living", 1 - F.col("cost_of_living")).write.parquet(other)
+    whole = sorted(map(tuple, training.predict_single_stage(spark, sf001, f"{scratch}/whole").collect()))
+
+    def run(labels=paths[1], until="predictions"):
+        journal = StageJournal(spark, f"{scratch}/out")
+        return sorted(map(tuple, training.single_stage_job(journal, paths[0], labels, paths[2], until).collect())), [r for _, r in journal.run]
+
+    run(until="daily_activity")
+    spark.range(3).write.parquet(f"{scratch}/out/cell_features/half-written/table")  # what a stop may leave
+    assert run() == (whole, [True, False, False, False, False])
+    changed, reused = run(other)
+    assert changed != whole and reused == [True, True, False, True, False]
+    assert run(other) == (changed, [True] * 5) and run() == (whole, [True] * 5)
+    assert StageJournal(spark, f"{scratch}/out").latest("predictions")["schema"]
+
+
+def test_self_training_goes_on_after_the_first_forest(spark, sf0001, scratch, monkeypatch):
+    monkeypatch.setattr(training.forest, "RETRAIN_FOREST", SMALL)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(training, "stage_two_rows", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            training.retrain_from_features(spark, sf0001, scratch)
+    rows = training.retrain_from_features(spark, sf0001, scratch).collect()
+    assert [(r.stage, r.rmse >= 0, r.n_validation) for r in rows] == [(r.stage, True, -(-(r.n_train + r.n_validation) // 10)) for r in rows]
+    assert len(StageJournal(spark, scratch).entries) == 4
+
+
+def test_tuning_on_own_files(spark, sf0001, scratch):
+    for name in ("hex_features", "cell_labels"):
+        tables.write_csv(spark.read.parquet(f"{sf0001}/{name}.parquet"), f"{scratch}/{name}")
+    grid = [ForestSettings(n, 3, split, 2) for n in (2, 4) for split in (4, 9)]
+    first, second = training.tune_and_retrain_from_files(spark, f"{scratch}/hex_features", f"{scratch}/cell_labels", f"{scratch}/out", grid).collect()
+    errors = StageJournal(spark, f"{scratch}/out").latest("candidate_errors")
+    scored = {(r.n_estimators, r.min_samples_split): r.mean_mse for r in spark.read.parquet(f"{errors['path']}/table").collect()}
+    assert len(scored) == 4 and scored[first.n_estimators, first.min_samples_split] == min(scored.values())
+    assert first[1:5] == second[1:5]
