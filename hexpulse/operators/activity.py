@@ -203,11 +203,11 @@ SKETCH_LOG2_SIZE = 13
 
 
 def _approx_daily(placed: DataFrame, log2_size: int, cell_col: str) -> DataFrame:
-    return placed.groupBy(cell_col, "day").agg(
-        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("device_id", F.lit(log2_size))), F.lit(0))
-        .cast("double").alias("device_count_est"),
-        F.count("device_id").alias("record_count"),
-    )
+    sketched = placed.groupBy(cell_col, "day").agg(
+        F.hll_sketch_agg("device_id", F.lit(log2_size)).alias("sketch"), F.count("device_id").alias("record_count"))
+    # A sketch's own estimate depends on how it was put together, that of a union only on the devices in it.
+    estimate = F.coalesce(F.hll_sketch_estimate(F.hll_union("sketch", "sketch")), F.lit(0)).cast("double")
+    return sketched.select(cell_col, "day", estimate.alias("device_count_est"), "record_count")
 
 
 def approx_daily_activity(placed: DataFrame, log2_size: int = SKETCH_LOG2_SIZE,

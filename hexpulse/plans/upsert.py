@@ -42,15 +42,30 @@ class DailyStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.daily = VersionedTable(spark, f"{self.root}/daily")
+        self.features = VersionedTable(spark, f"{self.root}/features")
+        self._landed_here: list[str] = []  # folders that this object made, and so may remove
 
     def _land(self, placed: DataFrame, load_id: str) -> str:
         path = f"{self.root}/landed/load={load_id}/attempt={uuid.uuid4().hex}"
         placed.select("device_id", "hex_id", "day").write.partitionBy("day").parquet(path)
+        self._landed_here.append(path)
         return path
 
-    def _commit(self, daily: DataFrame, load_id: str, landed: list[str], earlier_days: dict[str, int]) -> None:
+    def _landed_rows(self, meta: dict, days: list) -> DataFrame:
+        """The landed pings of some days, without folders whose rows were replaced."""
+        wanted = {f"day={day}" for day in days}
+        folders = [f for load in meta["landed"] for f in tables.list_files(self.spark, load, "day=", files=False) if f.rsplit("/", 1)[1] in wanted]
+        replaced = {f.removeprefix("file:") for f in meta.get("replaced", [])}
+        folders = [f for f in folders if f.removeprefix("file:") not in replaced]
+        if not folders:
+            return self.spark.createDataFrame([], PLACED)
+        return (self.spark.read.schema(LANDED).option("basePath", f"{self.root}/landed").parquet(*folders)
+                .select(*PLACED.fieldNames()))
+
+    def _commit(self, daily: DataFrame, load_id: str | None, landed: list[str], earlier_days: dict[str, int],
+                replaced: list[str] = ()) -> None:
         daily = daily.select("hex_id", "day", "device_count", "record_count").hint("rebalance", F.col("day"))
-        self.daily.commit(daily, load_id, {"landed": landed, "earlier_days": earlier_days}, ["day"])
+        self.daily.commit(daily, load_id, {"landed": landed, "earlier_days": earlier_days, "replaced": list(replaced)}, ["day"])
 
     def read(self) -> DataFrame:
         """The daily table: the newest version's days, and other days from the version that wrote them last."""
@@ -76,14 +91,52 @@ class DailyStore:
             return self.read()
         touched = new_rows.select(*KEYS).distinct()
         days = [r["day"] for r in new_rows.select("day").distinct().collect()]
-        old_rows = (self.spark.read.schema(LANDED).option("basePath", f"{self.root}/landed").parquet(*earlier)
-                    .where(F.col("day").isin(days)).select(*PLACED.fieldNames()).join(touched, KEYS, "left_semi"))
+        old_rows = self._landed_rows(meta, days).join(touched, KEYS, "left_semi")
         recount = activity.daily_activity(new_rows.unionByName(old_rows))
+        self._replace(meta, days, touched, recount, load_id, [*earlier, new_path], meta.get("replaced", []))
+        return self.read()
+
+    def _replace(self, meta: dict, days: list, touched: DataFrame, recount: DataFrame, load_id: str | None,
+                 landed: list[str], replaced: list[str]) -> None:
+        """Commit a version in which the touched cell-days of some days are counted anew."""
         kept = self.read().where(F.col("day").isin(days)).join(touched, KEYS, "left_anti")
         written = dict.fromkeys(self._days(meta["version"]), meta["version"]) | meta["earlier_days"]
-        self._commit(kept.unionByName(recount.select(*kept.columns)), load_id, [*earlier, new_path],
-                     {day: v for day, v in written.items() if day not in set(map(str, days))})
-        return self.read()
+        self._commit(kept.unionByName(recount.select(*kept.columns)), load_id, landed,
+                     {day: v for day, v in written.items() if day not in set(map(str, days))}, replaced)
+
+    def save_features(self) -> DataFrame:
+        """Save the per-cell features of the daily table as it is now."""
+        self.features.commit(activity.cell_features(self.read()))
+        return self.features.read()
+
+    def forget(self, devices: DataFrame) -> list[str]:
+        """Erase devices (device_id) from the saved pings and correct the daily table and saved features.
+
+        Only days that hold such devices are written again.  The new version is
+        committed first, then folders with the old rows are removed if this object
+        made them; the others are returned, for their owner to remove.  They no longer
+        count, and the same request can be repeated at any time.
+        """
+        meta, devices = self.daily.meta(), devices.where("device_id is not null").select("device_id").distinct()
+        known = self._landed_rows(meta, [*self._days(meta["version"]), *meta["earlier_days"]])
+        touched = tables.materialize(known.join(devices, "device_id", "left_semi").select(*KEYS).distinct())
+        days = [r["day"] for r in touched.select("day").distinct().collect()]
+        replaced = meta.get("replaced", [])
+        if days:
+            new_path = self._land(self._landed_rows(meta, days).join(devices, "device_id", "left_anti"), f"kept-{uuid.uuid4().hex}")
+            recount = activity.daily_activity(self.spark.read.schema(PLACED).parquet(new_path).join(touched, KEYS, "left_semi"))
+            wanted = {f"day={day}" for day in days}
+            replaced = sorted({*replaced, *[f for load in meta["landed"] for f in tables.list_files(self.spark, load, "day=", files=False)
+                                            if f.rsplit("/", 1)[1] in wanted]})
+            self._replace(meta, days, touched, recount, None, [*meta["landed"], new_path], replaced)
+        if self.features.exists():
+            self.save_features()
+        own = tuple(f"{path.removeprefix('file:')}/" for path in self._landed_here)
+        left = [f for f in replaced if tables.path_exists(self.spark, f)]
+        for folder in [f for f in left if f.removeprefix("file:").startswith(own)]:
+            tables.remove_folder(self.spark, folder)
+            left.remove(folder)
+        return left
 
     def _days(self, version: int) -> list[str]:
         """The days that a version wrote."""

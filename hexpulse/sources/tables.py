@@ -10,7 +10,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -88,12 +90,64 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
 
 def read_parquet_checked(spark: SparkSession, path: str, declared: StructType,
                          what: str | None = None) -> DataFrame:
-    """Read Parquet, rejecting files whose schema differs from the declared one."""
+    """Read Parquet, failing on any file whose schema differs from the declared one.
+
+    Columns that the folder's names hold, as in day=2025-03-03, need not be in its files.
+    """
     found = spark.read.parquet(path)
+    files = found.inputFiles()
+    for file, schema in zip(files, file_schemas(spark, files)) if len(files) > 1 else ():
+        in_names = [f.name for f in declared.fields if f"/{f.name}=" in file]
+        check_schema(schema or StructType(), StructType([f for f in declared.fields if f.name not in in_names]), file)
     check_schema(found.schema, declared, what or path)
     return found.select(*[F.col(f.name).cast(f.dataType) for f in declared.fields])
 
 
+#: Files whose footers are read at the same time.
+FOOTERS_AT_ONCE = 32
+
+
+def file_schemas(spark: SparkSession, files: list[str]) -> list[StructType | None]:
+    """The schema of each Parquet file, or None where a file cannot be read; Spark's tasks read the footers."""
+
+    def schema(file: str) -> StructType | None:
+        try:
+            return spark.read.option("ignoreCorruptFiles", True).parquet(file).schema
+        except PySparkException:
+            return None
+
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        return list(pool.map(schema, files))
+
+
+FILE_CHECK = StructType([StructField("file", StringType()), StructField("column_name", StringType()),
+                         StructField("status", StringType()), StructField("n_rows", LongType())])
+
+
+def check_files(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
+    """(file, column_name, status, n_rows) for every file under path and every declared column.
+
+    status is ok, missing, wrong_type, or unreadable for all columns of a file that
+    is no Parquet file.  Other columns and the order of columns do not matter.
+    """
+    files = [r["path"] for r in spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path").collect()]
+    schemas = dict(zip(files, file_schemas(spark, files)))
+    readable = [f for f in files if schemas[f] is not None]
+    counts = {}
+    if readable:  # no column is read for this, only footers
+        counted = spark.read.schema(declared).parquet(*readable).groupBy(F.col("_metadata.file_path").alias("file")).count()
+        counts = {r["file"].removeprefix("file:").lstrip("/"): r["count"] for r in counted.collect()}
+    rows = []
+    for file, schema in schemas.items():
+        types = {f.name: f.dataType for f in schema.fields} if schema is not None else {}
+        n_rows = None if schema is None else counts.get(file.removeprefix("file:").lstrip("/"), 0)
+        for f in declared.fields:
+            status = ("unreadable" if schema is None else "missing" if f.name not in types
+                      else "ok" if types[f.name] == f.dataType else "wrong_type")
+            rows.append((file, f.name, status, n_rows))
+    return spark.createDataFrame(rows, FILE_CHECK)
+
+
 def read_csv_checked(spark: SparkSession, path: str, declared: StructType,
                      required: list[str] | None = None, multiline: bool = True,
                      position: tuple[str, str] | None = None) -> DataFrame:
@@ -236,25 +290,24 @@ def append_shard(spark: SparkSession, table_path: str, shard: DataFrame,
                  declared: StructType = DAILY_PARTIALS) -> bool:
     """Append one shard of daily partials to a table partitioned by shard_no.
 
-    The shard's schema is checked first.  A marker names each shard_no whose
-    append was completed; such shards are skipped.  Of other shards only the
-    rows that the table lacks are written, copies counted, so an append that a
-    stop cut short is completed.  Returns whether rows were added.
+    The shard's schema is checked first.  A shard_no that the table already holds is
+    skipped.  Others are written aside, where readers do not look, and their complete
+    folders are then moved into the table, so a half-written shard never shows and a
+    stopped append can be run again.  Returns whether rows were added.
     """
     check_schema(shard.schema, declared, "shard")
-    marker = lambda number: f"{table_path}/_complete/shard_no={number}"
-    numbers = [r["shard_no"] for r in shard.select("shard_no").distinct().collect()]
-    open_ = [n for n in numbers if not path_exists(spark, marker(n))]
-    missing = shard.where(F.col("shard_no").isin(open_)).select(*[F.col(f.name).cast(f.dataType) for f in declared.fields])
-    if path_exists(spark, table_path) and list_files(spark, table_path, "shard_no=", files=False):
-        existing = spark.read.schema(declared).parquet(table_path).where(F.col("shard_no").isin(open_))
-        missing = materialize(missing.exceptAll(existing.select(*missing.columns)))
-    added = not missing.isEmpty()
-    if added:
-        missing.write.mode("append").partitionBy("shard_no").parquet(table_path)
-    for number in open_:
-        touch(spark, marker(number))
-    return added
+    names = lambda folder: {path.rsplit("/", 1)[1] for path in list_files(spark, folder, "shard_no=", files=False)}
+    present = names(table_path) if path_exists(spark, table_path) else set()
+    rows = shard.select(*[F.col(f.name).cast(f.dataType) for f in declared.fields])
+    aside = f"{table_path}/_aside/{uuid.uuid4().hex}"
+    numbers = [int(name.split("=")[1]) for name in present if name.split("=")[1].isdigit()]
+    rows.where(F.col("shard_no").isNull() | ~F.col("shard_no").isin(numbers)).write.partitionBy("shard_no").parquet(aside)
+    new = sorted(names(aside) - present)
+    for name in new:
+        fs, whole = _file_system(spark, f"{aside}/{name}")
+        if not fs.rename(whole, _file_system(spark, f"{table_path}/{name}")[1]):
+            raise OSError(f"could not move {aside}/{name} into {table_path}")
+    return bool(new)
 
 
 def _file_system(spark: SparkSession, path: str):
@@ -267,10 +320,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file."""
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made itself in the same run."""
     fs, p = _file_system(spark, path)
-    fs.create(p, True).close()
+    fs.delete(p, True)
 
 
 def list_files(spark: SparkSession, folder: str, prefix: str = "part-", files: bool = True) -> list[str]:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from hexpulse.functions.columns import is_cell_id, normalized_cell
 from hexpulse.operators import activity
 from hexpulse.plans import features
+from hexpulse.plans.upsert import DailyStore
 from hexpulse.sources import tables
 from hexpulse.streaming import landing
 from tests.helpers import rows_of
@@ -50,15 +51,61 @@ def _partials(spark, odd):
     return spark.read.parquet(f"{odd}/daily_partials.parquet")
 
 
-def test_half_written_shard_is_completed(spark, odd, scratch):
+def test_shards_are_appended_whole_and_once(spark, odd, scratch, monkeypatch):
     partials, path = _partials(spark, odd), f"{scratch}/table"
-    number = partials.agg(F.min("shard_no")).first()[0]
-    shard = partials.where(F.col("shard_no") == number)
-    shard.limit(4).write.partitionBy("shard_no").parquet(path)  # what a stopped append left
-    assert tables.append_shard(spark, path, shard)
-    assert not tables.append_shard(spark, path, shard)
-    got = spark.read.schema(tables.DAILY_PARTIALS).parquet(path)
-    assert rows_of(got.select(*shard.columns).collect()) == rows_of(shard.collect())
+    low, high = partials.agg(F.min("shard_no"), F.max("shard_no")).first()
+    shard = partials.where(F.col("shard_no") == high)
+    assert tables.append_shard(spark, path, partials.where(F.col("shard_no") == low))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(tables, "_file_system", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            tables.append_shard(spark, path, shard)
+    shard.limit(4).write.partitionBy("shard_no").parquet(f"{path}/_aside/stopped")  # what a stopped append may leave
+    read = lambda: rows_of(spark.read.schema(tables.DAILY_PARTIALS).parquet(path).select(*shard.columns).collect())
+    first = read()
+    assert tables.append_shard(spark, path, shard) and read() == first + rows_of(shard.collect())
+    assert not tables.append_shard(spark, path, shard.limit(1).withColumn("record_count", F.lit(7).cast("long")))
+    assert read() == first + rows_of(shard.collect())
+
+
+def test_one_wrong_file_is_named(spark, odd, scratch):
+    pings = spark.read.parquet(f"{odd}/pings.parquet")
+    pings.repartition(3).write.parquet(f"{scratch}/pings.parquet")
+    assert tables.read_table(spark, scratch, "pings").count() == pings.count()
+    pings.drop("lat").coalesce(1).write.mode("append").parquet(f"{scratch}/pings.parquet")
+    with pytest.raises(tables.SchemaMismatch, match="part-.*parquet: missing column lat"):
+        tables.read_table(spark, scratch, "pings")
+    with open(f"{scratch}/pings.parquet/text.parquet", "w") as out:
+        out.write("no Parquet")
+    found = tables.check_files(spark, f"{scratch}/pings.parquet", tables.PINGS).collect()
+    assert len(found) == 20 and sum(r.status == "ok" for r in found) == 15
+    assert {(r.column_name, r.n_rows) for r in found if r.status == "missing"} == {("lat", pings.count())}
+    assert sum(r.status == "unreadable" and r.n_rows is None for r in found) == 4
+
+
+def test_forgotten_devices_leave_no_trace(spark, odd, scratch):
+    pings = spark.read.parquet(f"{odd}/pings.parquet")
+    gone = F.coalesce(F.col("device_id") % 5 == 0, F.lit(False))
+    counted = lambda df: rows_of(activity.daily_activity(activity.placed_pings(df)).select("hex_id", "day", "device_count", "record_count").collect())
+    store = DailyStore(spark, scratch)
+    store.merge(activity.placed_pings(pings.where("coalesce(timestamp, 0) % 2 = 0")), "even")
+    store.merge(activity.placed_pings(pings.where("timestamp % 2 = 1")), "odd")
+    store.save_features()
+    later = DailyStore(spark, scratch)  # did not make the folders, so it names them
+    left = later.forget(pings.where(gone))
+    assert left and rows_of(later.read().collect()) == counted(pings.where(~gone))
+    assert store.forget(pings.where(gone)) == [] and rows_of(store.read().collect()) == counted(pings.where(~gone))
+    saved = spark.read.option("recursiveFileLookup", True).parquet(f"{scratch}/landed")
+    assert saved.where(gone).isEmpty() and not saved.isEmpty()
+    assert rows_of(store.features.read().collect()) == rows_of(activity.cell_features(store.read()).collect())
+    store.merge(activity.placed_pings(pings.where(~gone).limit(50)), "again")  # later loads count on what is left
+    assert rows_of(store.read().collect()) == counted(pings.where(~gone).unionByName(pings.where(~gone).limit(50)))
+
+
+def test_equal_devices_give_equal_estimates(spark):
+    rows = spark.range(20_000).selectExpr("id as device_id", "'a' as hex_id", "date'2025-03-03' as day")
+    found = {activity.approx_daily_activity(rows.repartition(n)).first().device_count_est for n in (1, 3, 7)}
+    assert len(found) == 1 and abs(found.pop() - 20_000) < 800
 
 
 def test_compacted_csv_is_in_shard_order(spark, odd, scratch):
