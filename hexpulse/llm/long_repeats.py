@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,10 +31,14 @@ LENGTH = 100
 ANCHOR = 32
 #: Pieces sorted at once, in whole groups of pieces around equal anchors.
 PIECES_AT_ONCE = 1 << 15
-#: Different pieces in the largest group that is sorted as a whole; larger groups are cut into single strings.
+#: An anchor that occurs more often may have more pieces than can be sorted as a whole, so these are cut into single strings.
 LARGEST_GROUP = PIECES_AT_ONCE
 #: Bytes of text whose anchors are searched at once.
 BYTES_AT_ONCE = 1 << 20
+#: Stands for a missing doc_id, before all others.
+NO_ID = -2**63
+#: Spark's setting to remove a query's shuffle files when it ends.
+REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 SPOTS = pa.schema([("doc", pa.int64()), ("text_hash", pa.int64()), ("anchor", pa.int64()), ("spot", pa.int64())])
 PIECES = pa.schema([("doc", pa.int64()), ("text_hash", pa.int64()), ("start", pa.int64()), ("anchor", pa.int64()), ("before", pa.int32()),
@@ -233,17 +238,23 @@ def remove_long_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "long-repeats")
 
     def saved(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
+        before = spark.conf.get(REMOVE_SHUFFLES, "false")
+        spark.conf.set(REMOVE_SHUFFLES, "true")  # df is used once, so its shuffle files need not outlive it
+        try:
+            df.write.parquet(f"{folder}/{name}")
+        finally:
+            spark.conf.set(REMOVE_SHUFFLES, before)
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
     doc_id, text = F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    texts = docs.select(doc_id.alias("doc_id"), F.coalesce(doc_id, F.lit(-2**63)).alias("doc"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
-    spots = find_all_spots(texts.select("doc", "text_hash", "text"), length)
+    texts = docs.select(F.coalesce(doc_id, F.lit(NO_ID)).alias("doc"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    spots = find_all_spots(texts, length)
     # Saved first, so that the join can split an anchor that occurs very often.
-    repeated = saved(spots.groupBy("anchor").count().where("count > 1").select("anchor"), "anchors")
+    repeated = saved(spots.groupBy("anchor").count().where("count > 1"), "anchors")
     spots = saved(spots.join(repeated, "anchor", "left_semi"), "spots")
     pieces = saved(_distinct(cut_pieces(texts, spots, length)), "pieces")
-    crowded = saved(pieces.groupBy("anchor").count().where(F.col("count") > LARGEST_GROUP).select("anchor"), "crowded")
+    # Few, and saved, so that Spark sees their size and need not shuffle the pieces to find theirs.
+    crowded = saved(repeated.where(F.col("count") > LARGEST_GROUP).select("anchor"), "crowded")
     single = pieces.join(crowded, "anchor", "left_semi").select("doc", "text_hash", "start", F.posexplode(F.transform(
         F.sequence(F.lit(1), F.octet_length("piece") - length + 1), lambda i: F.substring("piece", i, F.lit(length)))).alias("at", "piece"))
     single = _distinct(single.select("doc", "text_hash", (F.col("start") + F.col("at")).alias("start"), F.xxhash64("piece").alias("anchor"),
@@ -261,11 +272,11 @@ def remove_long_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 texts = part["text"].to_pylist()
                 found = [repeated_spans(len(t), m, length) if m else [] for t, m in zip(texts, _mark_arrays(part["marks"]))]
                 yield pa.RecordBatch.from_arrays([
-                    part["doc_id"], pa.array([len(t) for t in texts], pa.int64()),
+                    pc.if_else(pc.equal(part["doc"], NO_ID), None, part["doc"]), pa.array([len(t) for t in texts], pa.int64()),
                     pa.array([[{"start": a, "end": b} for a, b in spans] for spans in found], SPANS),
                     pa.array([_without(t, spans) for t, spans in zip(texts, found)], pa.large_binary())], schema=RESULT)
 
-    return texts.join(marks, ["doc", "text_hash"], "left").select("doc_id", "text", "marks").mapInArrow(
+    return texts.join(marks, ["doc", "text_hash"], "left").select("doc", "text", "marks").mapInArrow(
         remove, "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary")
 
 
