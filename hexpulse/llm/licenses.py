@@ -1,7 +1,8 @@
 """Recognise licences by the sentences that state them.
 
 Texts are normalised and searched for known licence sentences, which start and
-end with a sentence or a line and may be wrapped over any number of lines.  The identifiers found, in order, are then matched with
+end with a sentence or a line, may be wrapped over any number of lines and may
+leave room for a name.  The identifiers found, in order, are then matched with
 rules: a licence is recognised where the sentences of one of its rules follow
 each other, with nothing but unknown sentences between.  Everything runs on
 built-in Spark functions.
@@ -46,6 +47,7 @@ OPENINGS = ["licensed under", "this work is licensed under", "this software is l
             "this file is licensed under", "this code is licensed under", "released under", "distributed under"]
 
 #: Identifiers of known sentences, which are normalised: small letters and digits, single spaces.
+#: A star stands for any words of the sentence, such as the name of a company.
 SENTENCES = {
     **{f"{o} {n}": f"{i}-notice" for n, i in NAMES.items() for o in OPENINGS},
     **{"spdx license identifier " + re.sub("[^a-z0-9]+", " ", i.lower()): f"{i}-notice" for i in NAMES.values() if "Ref" not in i},
@@ -72,14 +74,21 @@ SENTENCES = {
     "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "bsd-grant",
     "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer": "bsd-source",
     "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution": "bsd-binary",
-    "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission": "bsd-name",
+    "* endorse or promote products derived from this software *": "bsd-name",
+    **{f"all advertising materials mentioning features or use of this software must display the following {word}": "bsd-advertising" for word in ("acknowledgement", "acknowledgment")},
+    **{f"the end user documentation included with the redistribution if any must include the following {word}": "apache-documentation" for word in ("acknowledgement", "acknowledgment")},
+    "* shall not be used in advertising or otherwise to promote the sale use or other dealings in this software *": "x11-name",
 }
 
 #: Licences by the sentences that must follow each other.
 RULES = [
+    ("BSD-4-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-name"]),
+    ("Apache-1.1", ["bsd-grant", "bsd-source", "bsd-binary", "apache-documentation", "bsd-name"]),
+    ("LicenseRef-BSD", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-name"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("Apache-2.0", ["Apache-2.0-notice", "apache-use", "apache-copy"]),
+    ("X11", ["mit-grant", "mit-condition", "x11-name"]),
     ("MIT", ["mit-grant", "mit-condition"]),
     *[(i, ["gnu-free", i]) for i in sorted({i for i in SENTENCES.values() if re.search("GPL.*(only|later)$", i)})],
     *[(i.removesuffix("-notice"), [i]) for i in sorted({i for i in SENTENCES.values() if i.endswith("-notice")})],
@@ -89,16 +98,34 @@ RULES = [
 SENTENCE_END = r"[.!?:;]\s+(?:\(?\d+[.)]\s+)?|\n\s*\n"
 #: Stands for a sentence's end in normalised texts.
 END = "\x01"
+#: How many words a star may stand for.
+MAX_NAME = 60
 
 
-def _found_sentences(text: Column, sentences: list[str]) -> Column:
-    """The known sentences in a text, in order; each fills whole lines or goes from one sentence's end to the next."""
+def _pattern(sentence: str) -> str:
+    """A known sentence as a pattern for normalised texts."""
+    # Some sentences hold a mark themselves, as in "v. 2.0", but a star stays within one sentence.
+    fixed = sentence.strip("* ").replace(" ", rf"[ \n{END}]+")
+    word = rf"[^ \n{END}]+"
+    before = rf"(?:{word}[ \n]+){{0,{MAX_NAME}}}?" if sentence.startswith("*") else ""
+    after = rf"(?:[ \n]+{word}){{0,{MAX_NAME}}}?" if sentence.endswith("*") else ""
+    return before + fixed + after
+
+
+def _found_sentences(text: Column, sentences: dict[str, str]) -> Column:
+    """Identifiers of the known sentences in a text, in order; each fills whole lines or goes from one sentence's end to the next."""
     marked = F.regexp_replace(F.lower(text), SENTENCE_END, END)
     normal = F.regexp_replace(marked, rf"[^\p{{L}}\p{{N}}\n{END}]+", " ")
-    between = rf"[ \n{END}]+"  # some known sentences hold a mark themselves, as in "v. 2.0"
-    any_known = "|".join(s.replace(" ", between) for s in sorted(sentences, key=len, reverse=True))
+    ordered = sorted(sentences, key=lambda s: ("*" in s, -len(s)))
+    any_known = "|".join(map(_pattern, ordered))
     found = F.regexp_extract_all(normal, F.lit(rf"(?:^|[\n{END}]) ?(?:\d+ )?({any_known})(?= ?(?:[\n{END}]|\z))"), F.lit(1))
-    return F.transform(found, lambda s: F.regexp_replace(s, between, " "))
+    known = F.create_map(*[F.lit(x) for s in ordered if "*" not in s for x in (s, sentences[s])])
+
+    def identifier(sentence: Column) -> Column:
+        named = [F.when(F.contains(sentence, F.lit(s.strip("* "))), sentences[s]) for s in ordered if "*" in s]
+        return F.coalesce(F.try_element_at(known, sentence), *named)
+
+    return F.transform(found, lambda s: identifier(F.regexp_replace(s, rf"[ \n{END}]+", " ")))
 
 
 def telling_words(sentences: list[str]) -> list[str]:
@@ -125,8 +152,7 @@ def find_licenses(docs: DataFrame, sentences: dict[str, str] = SENTENCES,
     """
     text = F.lower("text")
     told = reduce(Column.__or__, [F.contains(text, F.lit(w)) for w in telling_words(list(sentences))])
-    known = F.create_map(*[F.lit(x) for pair in sentences.items() for x in pair])
-    found = F.transform(_found_sentences(F.col("text"), list(sentences)), lambda s: F.element_at(known, s))
+    found = _found_sentences(F.col("text"), sentences)
     marked = docs.where(told).select("doc_id", F.concat(F.lit("|"), F.array_join(found, "|"), F.lit("|")).alias("left")).where(
         F.col("left") != "||").withColumn("matches", F.array().cast("array<struct<license:string,sentences:array<string>>>"))
     for name, needed in sorted((r for r in rules if len(r[1]) > 1), key=lambda r: -len(r[1])):

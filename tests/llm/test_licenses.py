@@ -69,3 +69,22 @@ def test_other_common_licenses(documents):
     }
     found = licenses.find_licenses(documents([*enumerate(texts.values())])).orderBy("doc_id").collect()
     assert [(r.doc_id, r.license) for r in found] == [*enumerate(texts)]
+
+
+def test_licenses_that_name_a_company(documents):
+    advertising = "3. All advertising materials mentioning features or use of this software\n   must display the following acknowledgement:\n   This product includes software developed by Example.\n"
+    documentation = "3. The end-user documentation included with the redistribution, if any, must\n   include the following acknowledgment: \"This product includes software.\"\n"
+    holder = "the copyright holder"
+    texts = {  # made-up names in the usual variants of each text
+        "1 BSD-3-Clause": BSD + NAME.replace(holder, "Example Inc."),
+        "2 BSD-3-Clause": BSD + NAME.replace(holder, "the University of Example, Department\n   of Examples,"),
+        "3 BSD-3-Clause": BSD + "3. The name of the author may not be used to endorse or promote products\n   derived from this software without specific prior written permission.",
+        "4 BSD-3-Clause": "// " + (BSD + NAME.replace(holder, "Example LLC")).replace("\n", "\n// "),
+        "5 BSD-4-Clause": BSD + advertising + NAME.replace("3.", "4."),
+        "6 LicenseRef-BSD": BSD + advertising,
+        "7 Apache-1.1": BSD + documentation + "4. The names \"Example\" must not be used to endorse or promote products derived from this software without prior written permission.",
+        "8 X11": MIT + "\n\nExcept as contained in this notice, the name of Example Inc. shall not be used in\nadvertising or otherwise to promote the sale, use or other dealings in this\nSoftware without prior written authorization from Example Inc.",
+        "9 BSD-2-Clause": BSD + "\nTHIS SOFTWARE IS PROVIDED AS IS.",
+    }
+    found = licenses.find_licenses(documents([*enumerate(texts.values())])).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.license) for r in found] == [(i, name[2:]) for i, name in enumerate(texts)]
