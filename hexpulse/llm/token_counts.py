@@ -2,10 +2,11 @@
 
 A document is cut into leaves of a few hundred characters, always between a word
 and white space, where the tokenizer starts a new pre-token whatever stands
-around it.  Token counts therefore add up over leaves.  A segment tree over the
+around it, or between a mark and a letter.  Token counts therefore add up over leaves.  A segment tree over the
 leaves holds the sums of characters and tokens.  An edit encodes only the leaves
-that it touches, and their neighbours where a cut no longer lies between a word
-and white space, and renews the sums above them.
+that it touches, and their neighbours where a cut is no longer such a place, and
+renews the sums above them.  Leaves that have grown to more than twice their
+usual length are split.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 
 #: How byte-level BPE vocabularies of this kind split text into pre-tokens.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Marks that never belong to the same pre-token as a letter after them; they cut texts in scripts without spaces.
+MARKS = "。，、！？；：.,!?;:"
 LEAF = 512
 DOCUMENTS_AT_ONCE = 256
 
@@ -35,11 +38,12 @@ def rank_encoding(path: str) -> tiktoken.Encoding:
 
 
 def _is_cut(text: str, at: int) -> bool:
-    return at in (0, len(text)) or text[at] in " \n" and not text[at - 1].isspace()
+    return (at in (0, len(text)) or text[at] in " \n" and not text[at - 1].isspace()
+            or text[at - 1] in MARKS and text[at].isalpha())
 
 
 def cut_leaves(text: str, leaf: int = LEAF) -> list[str]:
-    """text in pieces of leaf characters or somewhat more, cut between words and white space."""
+    """text in pieces of leaf characters or somewhat more, cut where pre-tokens start in any case."""
     pieces, start = [], 0
     while start < len(text):
         end = min(start + leaf, len(text))
@@ -50,6 +54,22 @@ def cut_leaves(text: str, leaf: int = LEAF) -> list[str]:
     return pieces
 
 
+def _counted(pieces: list[str], encoding: tiktoken.Encoding) -> np.ndarray:
+    """(characters, tokens) of each piece."""
+    return np.array([(len(p), len(encoding.encode_ordinary(p))) for p in pieces], np.int64).reshape(-1, 2)
+
+
+def _summed(leaves: np.ndarray) -> np.ndarray:
+    """The nodes of a tree over the given leaves."""
+    width = 1 << max(len(leaves) - 1, 0).bit_length()
+    sums = np.zeros((2 * width, 2), np.int64)
+    sums[width:width + len(leaves)] = leaves
+    while width > 1:
+        width //= 2
+        sums[width:2 * width] = sums[2 * width:4 * width].reshape(width, 2, 2).sum(axis=1)
+    return sums
+
+
 class CountTree:
     """Sums of characters and tokens over leaves: node i sums nodes 2i and 2i + 1, node 1 everything."""
 
@@ -58,15 +78,7 @@ class CountTree:
 
     @classmethod
     def of(cls, text: str, encoding: tiktoken.Encoding) -> CountTree:
-        pieces = cut_leaves(text)
-        width = 1 << max(len(pieces) - 1, 0).bit_length()
-        sums = np.zeros((2 * width, 2), np.int64)
-        for i, piece in enumerate(pieces):
-            sums[width + i] = len(piece), len(encoding.encode_ordinary(piece))
-        while width > 1:
-            width //= 2
-            sums[width:2 * width] = sums[2 * width:4 * width].reshape(width, 2, 2).sum(axis=1)
-        return cls(sums)
+        return cls(_summed(_counted(cut_leaves(text), encoding)))
 
     @property
     def tokens(self) -> int:
@@ -97,12 +109,15 @@ class CountTree:
         while not _is_cut(new, end + grown):
             last += 1
             end += int(self.sums[self.leaves + last, 0])
-        # The leaves keep their places; the region's characters are dealt out over them.
         region, places = new[start:end + grown], last - first + 1
+        if len(region) > 2 * LEAF * places:  # more leaves are needed; the others keep their counts
+            leaves = self.sums[self.leaves:]
+            leaves = np.concatenate([leaves[:first], _counted(cut_leaves(region), encoding), leaves[last + 1:]])
+            self.__init__(_summed(leaves[leaves[:, 0] > 0]))
+            return new, len(region)
+        # The leaves keep their places; the region's characters are dealt out over them.
         pieces = cut_leaves(region, max(LEAF, -(-len(region) // places)))
-        for i in range(places):
-            piece = pieces[i] if i < len(pieces) else ""
-            self.sums[self.leaves + first + i] = len(piece), len(encoding.encode_ordinary(piece))
+        self.sums[self.leaves + first:self.leaves + last + 1] = _counted(pieces + [""] * (places - len(pieces)), encoding)
         low, high = (self.leaves + first) // 2, (self.leaves + last) // 2
         while low:
             for node in range(low, high + 1):

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from hexpulse.llm import token_counts
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-TEXT = st.text(st.sampled_from("ab'sé1 \n\t\x1c\xa0.,"), max_size=60)
+TEXT = st.text(st.sampled_from("ab'sé1 \n\t\x1c\xa0.,今。"), max_size=60)
 
 
 @settings(max_examples=150, deadline=None)
@@ -25,6 +25,19 @@ def test_edits_keep_counts_exact(part, times, edits):
         assert tree.sums[1, 0] == len(text)
 
 
+def test_many_edits_stay_cheap():
+    encoding = token_counts.rank_encoding(RANKS)
+    for part, place in ((" thirty characters of new text", len), (" thirty characters of new text", lambda text: 900), ("今天天气很好，我们去公园。", len)):
+        text = part * 40
+        tree = token_counts.CountTree.of(text, encoding)
+        encoded = []
+        for _ in range(1000):
+            text, n = tree.edit(text, place(text), 0, part, encoding)
+            encoded.append(n)
+        assert tree.tokens == len(encoding.encode_ordinary(text))
+        assert max(encoded) < 4 * token_counts.LEAF
+
+
 def test_edited_documents(spark):
     rng = random.Random(1)
     long = " ".join(rng.choice(["some", "words", "here"]) for _ in range(20_000))
