@@ -4,8 +4,8 @@ Each rule looks at one count of a text and votes good, bad or not at all.  No
 labels are needed: expectation-maximisation estimates from all documents how
 often each rule votes either way on good and on bad texts, and Bayes' rule turns
 a document's votes into the probability that it is good.  Everything runs on
-built-in Spark functions; a step of the estimate reads only the table of distinct
-vote patterns, whose size depends on the number of rules alone.
+built-in Spark functions; the steps of the estimate need only the numbers of
+documents by votes, at most 3 to the power of the number of rules.
 """
 
 from __future__ import annotations
@@ -34,7 +34,8 @@ RULES = {
 #: a bad vote is rare on good texts, while a bad text breaks few of the rules.
 START = {"good": {1: 0.9, -1: 0.005, 0: 0.095}, "bad": {1: 0.6, -1: 0.3, 0: 0.1}}
 PRIOR = 0.8
-MAX_STEPS = 50
+#: The estimate ends when no probability changes by more than this in a step.
+PRECISION = 1e-6
 
 
 def _let(value: Column, use) -> Column:
@@ -100,33 +101,43 @@ def estimate_accuracies(cast: DataFrame, rules: list[str]) -> Column:
 
     cast has a column of votes for each rule.
     """
-    patterns = materialize(cast.groupBy(*rules).count())
+    patterns = sorted(tuple(row) for row in cast.groupBy(*rules).count().collect())
     chances, prior = {r: START for r in rules}, PRIOR
-    good = _posterior(chances, prior)
-    for _ in range(MAX_STEPS):
-        weight = {"good": F.col("count") * good, "bad": F.col("count") * (1 - good)}
-        sums = patterns.agg(*[F.sum(w).alias(kind) for kind, w in weight.items()],
-                            *[F.sum(F.when(F.col(r) == vote, w).otherwise(0.0)).alias(f"{r} {vote} {kind}")
-                              for kind, w in weight.items() for r in rules for vote in (1, 0, -1)]).first()
-        if sums["good"] is None:  # no documents
-            break
-        before, prior = prior, (sums["good"] + 1) / (sums["good"] + sums["bad"] + 2)
-        chances = {r: {kind: {vote: (sums[f"{r} {vote} {kind}"] + START[kind][vote]) / (sums[kind] + 1)
-                              for vote in (1, 0, -1)} for kind in START} for r in rules}
-        good = _posterior(chances, prior)
-        if abs(prior - before) < 1e-5:
-            break
-    return good
-
-
-def _posterior(chances: dict, prior: float) -> Column:
-    odds = F.lit(math.log(prior / (1 - prior)))
-    for rule, on in chances.items():
-        told = {vote: math.log(on["good"][vote] / on["bad"][vote]) for vote in (1, 0, -1)}
+    change = 1.0 if patterns else 0.0
+    while change > PRECISION:
+        total = {kind: 0.0 for kind in START}
+        cast_by = {r: {kind: {1: 0.0, -1: 0.0, 0: 0.0} for kind in START} for r in rules}
+        told = _evidence(chances)
+        for *cast_votes, count in patterns:
+            good = 1 / (1 + math.exp(-_log_odds(prior) - sum(told[r][v] for r, v in zip(rules, cast_votes))))
+            for kind, weight in (("good", count * good), ("bad", count * (1 - good))):
+                total[kind] += weight
+                for r, v in zip(rules, cast_votes):
+                    cast_by[r][kind][v] += weight
+        before = [prior, *_flat(chances)]
+        prior = (total["good"] + 1) / (total["good"] + total["bad"] + 2)
+        chances = {r: {kind: {v: (cast_by[r][kind][v] + START[kind][v]) / (total[kind] + 1) for v in START[kind]}
+                       for kind in START} for r in rules}
+        change = max(abs(new - old) for new, old in zip([prior, *_flat(chances)], before))
+    odds = F.lit(_log_odds(prior))
+    for rule, told in _evidence(chances).items():
         odds = odds + F.when(F.col(rule) == 1, told[1]).when(F.col(rule) == -1, told[-1]).otherwise(told[0])
     return 1 / (1 + F.exp(-odds))
 
 
+def _log_odds(chance: float) -> float:
+    return math.log(chance / (1 - chance))
+
+
+def _evidence(chances: dict) -> dict[str, dict[int, float]]:
+    """By rule and vote, how much the vote adds to the logarithm of the odds that a text is good."""
+    return {rule: {vote: math.log(on["good"][vote] / on["bad"][vote]) for vote in (1, 0, -1)} for rule, on in chances.items()}
+
+
+def _flat(chances: dict) -> list[float]:
+    return [chance for on in chances.values() for of in on.values() for chance in of.values()]
+
+
 def judge_documents(docs: DataFrame, rules: dict[str, tuple[str, str, float, float]] = RULES) -> DataFrame:
     """Counts, votes and good_probability for every row of docs.
 
