@@ -1,6 +1,10 @@
 """Remove passages that occur earlier in the corpus.
 
 Texts are cut into pieces at line ends, sentence ends and capitalised words.
+Where none of these is near, they are cut before words chosen by their hash among
+their neighbours, so that equal stretches are cut alike whatever surrounds them; a
+few words at the ends of a passage without marks may then stay.  In scripts without
+spaces between words, such as Chinese or Thai, two characters count as a word.
 Pieces may be very short, so neighbours are compared together, in groups that
 hold a set number of words and overlap, so that any repeated passage of whole
 pieces with that many words consists of repeated groups.  Groups are normalised
@@ -13,6 +17,7 @@ original text.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,30 +33,74 @@ from hexpulse.sources.tables import materialize
 MIN_WORDS = 20
 
 _UPPER = "".join(c for c in map(chr, range(0x530)) if c.isupper())
-#: A break: a line end, a single sentence mark before white space, or a capital that starts a word after a small letter.
-BREAK = re.compile(rf"\s*\n\s*|(?<=[^.!?\s][.!?])\s+|(?<=[^\W\d_{_UPPER}])[ \t]+(?=[{_UPPER}][^{_UPPER}])")
+#: Characters of scripts that put no spaces between words, with their marks.
+UNSPACED = "\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u2e80-\u2fff\u3001-\u312f\u31a0-\u9fff\uf900-\ufaff\uff01-\uffdc\U00020000-\U0003ffff"
+ANY_UNSPACED = re.compile(f"[{UNSPACED}]")
+#: A break: a line end, a sentence mark of a script without spaces, a single sentence mark before white space, or a
+#: capital that starts a word after a small letter.
+BREAK = re.compile(rf"\s*\n\s*|(?<=[。！？｡।॥။។])\s*|(?<=[^.!?\s][.!?])\s+|(?<=[^\W\d_{_UPPER}])[ \t]+(?=[{_UPPER}][^{_UPPER}])")
+WORD = re.compile(r"\S+")
+WORD_OR_CHARACTER = re.compile(rf"[{UNSPACED}]|[^\s{UNSPACED}]+")
+
+#: Words between a break and the nearest cut by hash, and between such a cut and any word with a smaller hash.
+CALM, NEAR = 12, 6
+
+
+def hash_cuts(words: list[str]) -> list[int]:
+    """The words of a piece before which it is cut: far from its ends, and with the smallest hash around."""
+    hashes = [zlib.crc32(w.encode("utf-8", "surrogatepass")) for w in words]
+    cuts, at = [], CALM
+    while at < len(words) - CALM:
+        around = hashes[at - NEAR:at + NEAR + 1]
+        smallest = min(around)
+        if smallest in around[NEAR + 1:] and around[NEAR] != smallest:
+            at += 1 + around[NEAR + 1:].index(smallest)  # nothing before it has the smallest hash around
+            continue
+        first = around.index(smallest)
+        if first == NEAR:
+            cuts.append(at)
+        at += max(1, first + 1)  # out of reach of the smallest one
+    return cuts
+
+
+def pieces(text: str) -> Iterator[tuple[int, int, int, str]]:
+    """(start, end, half words, normal form) of the pieces of a text that hold a word."""
+    unspaced = bool(ANY_UNSPACED.search(text))
+    word = WORD_OR_CHARACTER if unspaced else WORD
+
+    def piece(start: int, end: int, words: list[str]) -> tuple[int, int, int, str]:
+        return start, end, sum(1 if ANY_UNSPACED.match(w) else 2 for w in words) if unspaced else 2 * len(words), " ".join(words)
+
+    at = 0
+    for cut in [*BREAK.finditer(text), None]:
+        end = cut.start() if cut else len(text)
+        whole = text[at:end]
+        words = word.findall(whole.lower()) if unspaced else whole.lower().split()
+        if len(words) > 2 * CALM and (cuts := hash_cuts(words)):
+            places = [m.span() for m in word.finditer(whole)]
+            for first, last in zip([0, *cuts], [*cuts, len(words)]):
+                yield piece(at + places[first][0] if first else at, at + places[last - 1][1] if last < len(words) else end, words[first:last])
+        elif words:
+            yield piece(at, end, words)
+        at = cut.end() if cut else end
 
 
 def groups(text: str, min_words: int) -> Iterator[tuple[int, int, int, int, bytes]]:
-    """(place, words, start, end, digest) of the groups of neighbouring pieces, place being the number of words before.
+    """(place, size, start, end, digest) of the groups of neighbouring pieces; place and size count half words.
 
     From each piece and up to each piece goes the shortest group with at least
     min_words words.  A text with fewer words has none.
     """
     starts, ends, places, offsets, parts = [], [], [0], [0], []
-    at = 0
-    for cut in [*BREAK.finditer(text), None]:
-        end = cut.start() if cut else len(text)
-        if words := text[at:end].lower().split():
-            starts.append(at)
-            ends.append(end)
-            places.append(places[-1] + len(words))
-            parts.append(" ".join(words).encode("utf-8", "surrogatepass"))
-            offsets.append(offsets[-1] + len(parts[-1]) + 1)
-        at = cut.end() if cut else end
+    for start, end, size, normal in pieces(text):
+        starts.append(start)
+        ends.append(end)
+        places.append(places[-1] + size)
+        parts.append(normal.encode("utf-8", "surrogatepass"))
+        offsets.append(offsets[-1] + len(parts[-1]) + 1)
     normal, last = memoryview(b" ".join(parts)), 0
     for first in range(len(parts)):
-        while last < len(parts) and places[last + 1] - places[first] < min_words:
+        while last < len(parts) and places[last + 1] - places[first] < 2 * min_words:
             last += 1
         if last == len(parts):
             return
@@ -59,13 +108,13 @@ def groups(text: str, min_words: int) -> Iterator[tuple[int, int, int, int, byte
             yield (places[first], places[last + 1] - places[first], starts[first], ends[last],
                    xxhash.xxh3_128_digest(normal[offsets[first]:offsets[last + 1] - 1]))
             # The next piece may also end a shortest group that starts here.
-            if last + 1 == len(parts) or places[last + 2] - places[first + 1] >= min_words:
+            if last + 1 == len(parts) or places[last + 2] - places[first + 1] >= 2 * min_words:
                 break
             last += 1
 
 
 def document_groups(docs: DataFrame, min_words: int) -> DataFrame:
-    """(doc_id, text_hash, place, words, start, end, high, low) for every group of every text; high and low are its digest."""
+    """(doc_id, text_hash, place, size, start, end, high, low) for every group of every text; high and low are its digest."""
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -77,11 +126,11 @@ def document_groups(docs: DataFrame, min_words: int) -> DataFrame:
                 digests = np.frombuffer(b"".join([g[4] for f in found for g in f]), "<i8").reshape(-1, 2)
                 yield pd.DataFrame({
                     "doc_id": np.repeat(part["doc_id"].to_numpy(), times), "text_hash": np.repeat(part["text_hash"].to_numpy(), times),
-                    **dict(zip(("place", "words", "start", "end"), numbers.T)), "high": digests[:, 0], "low": digests[:, 1]})
+                    **dict(zip(("place", "size", "start", "end"), numbers.T)), "high": digests[:, 0], "low": digests[:, 1]})
 
     return docs.where("doc_id is not null and text is not null").select(
         F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text").mapInPandas(
-            split, "doc_id long, text_hash long, place int, words int, start int, end int, high long, low long")
+            split, "doc_id long, text_hash long, place int, size int, start int, end int, high long, low long")
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -100,16 +149,16 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                         .where(F.col("first") != F.col("last")).drop("last"))
     # A text that repeats itself without a pause keeps its first group whole.
     overlaps = ((F.col("doc_id") == F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
-                & (F.col("place") < F.col("first.place") + F.col("words")))
-    later = found.join(first, ["high", "low"]).where(~overlaps).dropDuplicates(["doc_id", "text_hash", "place", "words"])
-    in_text = Window.partitionBy("doc_id", "text_hash").orderBy("place", "words")
-    reached = F.max(F.col("place") + F.col("words")).over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+                & (F.col("place") < F.col("first.place") + F.col("size")))
+    later = found.join(first, ["high", "low"]).where(~overlaps).dropDuplicates(["doc_id", "text_hash", "place", "size"])
+    in_text = Window.partitionBy("doc_id", "text_hash").orderBy("place", "size")
+    reached = F.max(F.col("place") + F.col("size")).over(in_text.rowsBetween(Window.unboundedPreceding, -1))
     runs = later.withColumn("apart", F.coalesce(F.col("place") > reached, F.lit(True)).cast("int")).withColumn(
         "run", F.sum("apart").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
     return (runs.groupBy("doc_id", "text_hash", "run")
             .agg(F.min("start").alias("start"), F.max("end").alias("end"),
-                 (F.max(F.col("place") + F.col("words")) - F.min("place")).alias("words"),
-                 F.min_by("first", F.struct("place", "words")).alias("first"))
+                 F.ceil((F.max(F.col("place") + F.col("size")) - F.min("place")) / 2).cast("int").alias("words"),
+                 F.min_by("first", F.struct("place", "size")).alias("first"))
             .select("doc_id", "text_hash", "start", "end", "words", F.col("first.doc_id").alias("first_doc_id"),
                     F.col("first.start").alias("first_start")))
 
@@ -120,19 +169,20 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     n_chars, where docs has it, is set to the new length of a changed text.
     """
     spans = (repeated_passages(docs, min_words).groupBy("doc_id", "text_hash")
-             .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("cuts"))
-             .withColumnsRenamed({"doc_id": "cut_doc_id", "text_hash": "cut_text_hash"}))
+             .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("cuts")))
 
     @F.pandas_udf("string")
     def without(text: pd.Series, cuts: pd.Series) -> pd.Series:
         return pd.Series([t if t is None or c is None else _cut(t, c) for t, c in zip(text, cuts)], dtype=object)
 
-    joined = docs.join(spans, (F.col("doc_id") == F.col("cut_doc_id")) & (F.xxhash64("text") == F.col("cut_text_hash")), "left")
-    text = F.when(F.col("cuts").isNull(), F.col("text")).otherwise(without("text", "cuts"))
+    # Whole rows travel as one column, so that no name of docs can clash.
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    column = F.col("row").getField
+    text = F.when(F.col("cuts").isNull(), column("text")).otherwise(without(column("text"), "cuts"))
     changed = {"text": text}
     if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(F.col("cuts").isNull(), F.col("n_chars")).otherwise(F.length(text))
-    return joined.select(*[changed.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns])
+        changed["n_chars"] = F.when(F.col("cuts").isNull(), column("n_chars")).otherwise(F.length(text))
+    return rows.join(spans, ["doc_id", "text_hash"], "left").select(*[changed.get(c, column(c)).alias(c) for c in docs.columns])
 
 
 def _cut(text: str, cuts: list[dict]) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 from hexpulse.llm import passages
 
@@ -76,3 +77,46 @@ def test_repeated_short_lines_are_cut(documents):
 def test_a_text_that_repeats_itself_keeps_one_passage(documents):
     after = cleaned_texts(documents, {1: "Ha ha.\n" * 100})
     assert after[1].split() == ["Ha", "ha."] * 10
+
+
+def covered(text, found):
+    return {i for r in found for i in range(r.start, r.end) if not text[i].isspace()}
+
+
+def brute_force(texts, size, unit):
+    """Positions of characters in runs of size words (or characters) that an earlier text has, by comparing all runs."""
+    seen, repeated = set(), {}
+    for doc, text in sorted(texts.items()):
+        words = [m.span() for m in re.finditer(unit, text)]
+        runs = {i: tuple(text[a:b].lower() for a, b in words[i:i + size]) for i in range(len(words) - size + 1)}
+        repeated[doc] = {c for i, run in runs.items() if run in seen for a, b in words[i:i + size] for c in range(a, b)}
+        seen |= set(runs.values())
+    return repeated
+
+
+def test_texts_without_marks_or_spaces_match_brute_force(documents):
+    characters = [chr(c) for c in range(0x4e00, 0x4f00)]
+    scripts = {  # made-up words
+        "plain": (lambda n: " ".join("".join(rng.choice("aeioumnrst") for _ in range(5)) for _ in range(n)), " ", r"\S+", 20),
+        "chinese": (lambda n: "".join(rng.choice(characters) for _ in range(n)), "", r"\S", 40),
+        "chinese sentences": (lambda n: "".join(rng.choice(characters) + "。" * (i % 15 == 14) for i in range(n)), "。", r"\S", 40),
+        "thai": (lambda n: "".join(chr(rng.randrange(0xe01, 0xe2f)) for _ in range(n)), "", r"\S", 40),
+    }
+    for name, (made_up, between, unit, size) in scripts.items():
+        shared = [made_up(4 * size) for _ in range(6)]
+        texts = {i: between.join([made_up(50 + i), shared[i % 6], made_up(70), shared[(i * i + 1) % 6], made_up(40)]) for i in range(30)}
+        expected = brute_force(texts, size, unit)
+        found = {}
+        for r in passages.repeated_passages(documents([*texts.items()])).collect():
+            found.setdefault(r.doc_id, []).append(r)
+        hits = {i: covered(texts[i], found.get(i, [])) for i in texts}
+        assert all(hits[i] <= expected[i] for i in texts), name
+        assert sum(map(len, hits.values())) > 0.7 * sum(map(len, expected.values())), name
+
+
+def test_columns_may_have_any_name(documents):
+    shared = SHARED + " " + prose(30)
+    docs = documents([(1, shared), (2, shared)]).selectExpr("*", "1 as cuts", "2 as text_hash", "3 as row", "4 as `a.b`")
+    after = {r.doc_id: r for r in passages.remove_repeats(docs).collect()}
+    assert after[1].text == shared and not after[2].text.strip()
+    assert (after[2].cuts, after[2].text_hash, after[2].row, after[2]["a.b"]) == (1, 2, 3, 4)
