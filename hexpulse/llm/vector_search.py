@@ -5,7 +5,7 @@ vectors near a pivot form blocks, and a block is a cover tree, whose nodes hold
 centre and a covering radius.  No vector of one node can score more with any of
 another than the centres' product plus what the radii allow, so a pair of nodes
 is left out if that is less than the worst kth score of the queries in it.  The
-same test first leaves out whole pairs of blocks.
+same test first leaves out whole pairs of blocks, and at last single queries.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from hexpulse.sources.tables import materialize
 SAMPLE, PIVOTS = 2048, 32
 DATA_BLOCK, QUERY_BLOCK = 4096, 256
 LEAF = 128
+#: Children hold at least this many vectors; the search for them ends after as many smaller groups in a row.
+CHILD = 8
 #: Data blocks whose outlines one task compares with those of all query blocks.
 OUTLINES = 64
 LOWEST = np.iinfo(np.int64).min
@@ -52,21 +54,24 @@ class CoverTree:
         self.ids, self.points = ids[order], points[order]
         self.largest = int(np.abs(points).max(initial=0))
 
-    def _grow(self, points: np.ndarray, members: np.ndarray, order: list, start: int) -> int:
+    def _grow(self, points: np.ndarray, members: np.ndarray, order: list, start: int, apart: bool = False) -> int:
+        """Adds the node of members and those below it; apart says that members lie too far from each other to be split."""
         centre = points[members[0]]
         far = _far(points[members], centre)
         radius, node = far.max(), len(self.nodes)
         self.nodes.append(())
-        parts, left = [], members
-        while len(members) > LEAF and radius > 0 and len(left) and len(parts) < 16:
+        parts, alone, left, misses = [], [], members, 0
+        while len(members) > LEAF and radius > 0 and not apart and len(left) and misses < CHILD:
             near = _far(points[left], points[left[0]]) <= radius / 2
-            parts.append(left[near])
-            left = left[~near]
+            found, left = left[near], left[~near]
+            misses = 0 if len(found) >= CHILD else misses + 1
+            (alone if misses else parts).append(found)
+        left = np.concatenate([*alone, left])
         children = []
-        if parts and len(left) <= len(members) // 2:
+        if parts:
             at = start
             for part in [*parts, left] if len(left) else parts:
-                children.append(self._grow(points, part, order, at))
+                children.append(self._grow(points, part, order, at, part is left))
                 at += len(part)
         else:
             order.append(members)
@@ -87,34 +92,55 @@ class _Best:
         self.scores: list[np.ndarray] = [np.empty(0, np.int64)] * len(floors)
         self.places: list[np.ndarray] = [np.empty(0, np.int64)] * len(floors)  # of the matches in the data's tree
 
-    def search(self, data: CoverTree, q: int = 0, d: int = 0) -> None:
+    def search(self, data: CoverTree) -> None:
+        leaves = [node for node in data.nodes if not node[-1]]
+        if len(leaves) > 1:  # each query's most promising leaf tells what its matches must score at least
+            promising = np.argmax(self.queries.points.astype(float) @ np.array([node[0] for node in leaves]).T, axis=1)
+            for leaf in np.unique(promising):
+                rows = np.flatnonzero(promising == leaf)
+                scores = self._scores(data, rows, *leaves[leaf][3:5])
+                if scores.shape[1] >= self.k:
+                    self.floors[rows] = np.maximum(self.floors[rows], np.partition(scores, -self.k, axis=1)[:, -self.k])
+        self._search(data, 0, 0)
+
+    def _search(self, data: CoverTree, q: int, d: int) -> None:
         cq, rq, nq, q0, q1, q_children = self.queries.nodes[q]
         cd, rd, nd, d0, d1, d_children = data.nodes[d]
         if most_possible(float((cq * cd).sum()), rq, nq, rd, nd) < self.floors[q0:q1].min():
             return
         if d_children and (rd >= rq or not q_children):
             for child in d_children:
-                self.search(data, q, child)
+                self._search(data, q, child)
         elif q_children:
             for child in q_children:
-                self.search(data, child, d)
+                self._search(data, child, d)
         else:
-            self._compare(data, q0, q1, d0, d1)
-
-    def _compare(self, data: CoverTree, q0: int, q1: int, d0: int, d1: int) -> None:
-        a, b = self.queries.points[q0:q1], data.points[d0:d1]
+            points = self.queries.points[q0:q1].astype(float)
+            able = most_possible(points @ cd, 0.0, np.sqrt((points ** 2).sum(axis=1)), rd, nd) >= self.floors[q0:q1]
+            if able.any():
+                self._compare(data, q0 + np.flatnonzero(able), d0, d1)
+
+    def _scores(self, data: CoverTree, rows: np.ndarray, d0: int, d1: int) -> np.ndarray:
+        """Inner products of some queries with the data from d0 to d1; LOWEST where both have one id."""
+        a, b = self.queries.points[rows], data.points[d0:d1]
         if self.queries.largest * data.largest * a.shape[1] < 2 ** 53:
             scores = (a.astype(float) @ b.T.astype(float)).astype(np.int64)
         else:
             scores = a @ b.T
-        able = (scores >= self.floors[q0:q1, None]) & (self.queries.ids[q0:q1, None] != data.ids[d0:d1])
+        scores[self.queries.ids[rows, None] == data.ids[d0:d1]] = LOWEST
+        return scores
+
+    def _compare(self, data: CoverTree, rows: np.ndarray, d0: int, d1: int) -> None:
+        scores = self._scores(data, rows, d0, d1)
+        able = (scores >= self.floors[rows, None]) & (scores > LOWEST)
         for i in np.flatnonzero(able.any(axis=1)):
-            s = np.concatenate([self.scores[q0 + i], scores[i, able[i]]])
-            places = np.concatenate([self.places[q0 + i], d0 + np.flatnonzero(able[i])])
+            row = rows[i]
+            s = np.concatenate([self.scores[row], scores[i, able[i]]])
+            places = np.concatenate([self.places[row], d0 + np.flatnonzero(able[i])])
             top = np.lexsort((data.ids[places], -s))[:self.k]
-            self.scores[q0 + i], self.places[q0 + i] = s[top], places[top]
+            self.scores[row], self.places[row] = s[top], places[top]
             if len(top) == self.k:
-                self.floors[q0 + i] = s[top[-1]]
+                self.floors[row] = max(self.floors[row], s[top[-1]])
 
 
 def _blocks(vectors: DataFrame, pivots: np.ndarray, block: int, name: str) -> DataFrame:
@@ -164,8 +190,8 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
 
     vectors has vec_id and vector, an array of whole numbers.  Ties go to the
     smaller vec_id; a query with fewer than k other rows gets them all.  Rows
-    with a null vec_id or vector, or a null within it, take no part.  All vectors
-    must be of one length.  Rows with a query's own vec_id are never its matches.
+    with a null vec_id or vector, or a null within it, take no part.  Shorter
+    vectors, also empty ones, count as ending with zeros.  Rows with a query's own vec_id are never its matches.
     Where several rows ask under one vec_id, they are one query: every other row
     is matched once, with its best score.
     """
@@ -175,6 +201,9 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     queries = whole.where(is_query).dropDuplicates(["vec_id", "vector"])
     if queries.isEmpty():
         return whole.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    width = whole.agg(F.greatest(F.max(F.size("vector")), F.lit(1))).first()[0]
+    filled = F.concat("vector", F.array_repeat(F.lit(0).cast("long"), F.lit(width) - F.size("vector")))
+    whole, queries = whole.withColumn("vector", filled), queries.withColumn("vector", filled)
     pivots = choose_pivots(whole)
     data, asked = _blocks(whole, pivots, DATA_BLOCK, "data"), _blocks(queries, pivots, QUERY_BLOCK, "query")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from hexpulse.llm import vector_search
@@ -50,3 +51,25 @@ def test_rows_that_share_a_vec_id(spark, monkeypatch):
         best = [(-max(sum(a * b for a, b in zip(v, w)) for v in asked), j) for j, w in rows if j != i]
         assert found.pop(i) == sorted(best)[:5]
     assert not found
+
+
+def test_shorter_vectors_count_as_ending_with_zeros(spark):
+    df = spark.createDataFrame([(0, [1, 2]), (1, []), (2, [3]), (3, [-1, -1, 9])], "vec_id long, vector array<long>")
+    found = vector_search.top_matches(df, F.col("vec_id") == 0, 5).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [(2, 3), (1, 0), (3, -3)]
+
+
+def test_few_comparisons_between_clusters(monkeypatch):
+    rng = np.random.default_rng(3)
+    centres = rng.integers(-3000, 3000, (60, 8))
+    points = (centres[rng.integers(0, 60, 4000)] + rng.integers(-20, 20, (4000, 8)))
+    data, queries = (vector_search.CoverTree(np.arange(len(p)), p) for p in (points, points[::50]))
+    assert sorted(data.ids) == list(range(4000))
+    compared, compare = [], vector_search._Best._compare
+    monkeypatch.setattr(vector_search._Best, "_compare", lambda self, d, rows, d0, d1: (
+        compared.append(len(rows) * (d1 - d0)), compare(self, d, rows, d0, d1)))
+    best = vector_search._Best(queries, 5, np.full(len(queries.ids), vector_search.LOWEST))
+    best.search(data)
+    exact = np.sort(np.where(queries.ids[:, None] == np.arange(4000), vector_search.LOWEST, queries.points @ points.T), axis=1)[:, :-6:-1]
+    assert (np.array(best.scores) == exact).all()
+    assert sum(compared) < 0.2 * len(queries.ids) * 4000, sum(compared) / len(queries.ids) / 4000
