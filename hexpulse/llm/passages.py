@@ -36,9 +36,13 @@ _UPPER = "".join(c for c in map(chr, range(0x530)) if c.isupper())
 #: Characters of scripts that put no spaces between words, with their marks.
 UNSPACED = "\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u2e80-\u2fff\u3001-\u312f\u31a0-\u9fff\uf900-\ufaff\uff01-\uffdc\U00020000-\U0003ffff"
 ANY_UNSPACED = re.compile(f"[{UNSPACED}]")
-#: A break: a line end, a sentence mark of a script without spaces, a single sentence mark before white space, or a
-#: capital that starts a word after a small letter.
-BREAK = re.compile(rf"\s*\n\s*|(?<=[。！？｡।॥။។])\s*|(?<=[^.!?\s][.!?])\s+|(?<=[^\W\d_{_UPPER}])[ \t]+(?=[{_UPPER}][^{_UPPER}])")
+#: A break: a line end, or white space after a single sentence mark or between a small letter and a capital that starts a
+#: word.  Every break starts with white space, which lets the search skip all else.
+_MARKS = ".!?।॥؟۔"
+BREAK = re.compile(rf"\s(?:(?:(?<=\n)|[^\S\n]*\n)\s*|(?<=[^{_MARKS}\s][{_MARKS}]\s)\s*"
+                   rf"|(?<=[^\W\d_{_UPPER}][ \t])[ \t]*(?=[{_UPPER}][^{_UPPER}]))")
+#: In scripts without spaces, a sentence mark is enough.
+BREAK_UNSPACED = re.compile(rf"(?<=[。！？｡།။។])\s*|{BREAK.pattern}")
 WORD = re.compile(r"\S+")
 WORD_OR_CHARACTER = re.compile(rf"[{UNSPACED}]|[^\s{UNSPACED}]+")
 
@@ -66,13 +70,13 @@ def hash_cuts(words: list[str]) -> list[int]:
 def pieces(text: str) -> Iterator[tuple[int, int, int, str]]:
     """(start, end, half words, normal form) of the pieces of a text that hold a word."""
     unspaced = bool(ANY_UNSPACED.search(text))
-    word = WORD_OR_CHARACTER if unspaced else WORD
+    word, breaks = (WORD_OR_CHARACTER, BREAK_UNSPACED) if unspaced else (WORD, BREAK)
 
     def piece(start: int, end: int, words: list[str]) -> tuple[int, int, int, str]:
         return start, end, sum(1 if ANY_UNSPACED.match(w) else 2 for w in words) if unspaced else 2 * len(words), " ".join(words)
 
     at = 0
-    for cut in [*BREAK.finditer(text), None]:
+    for cut in [*breaks.finditer(text), None]:
         end = cut.start() if cut else len(text)
         whole = text[at:end]
         words = word.findall(whole.lower()) if unspaced else whole.lower().split()
