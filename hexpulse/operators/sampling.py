@@ -27,8 +27,10 @@ def with_ordinal(df: DataFrame, order: list[Column], name: str = "ordinal") -> D
 
     Rows that tie on every order column get adjacent numbers in an arbitrary
     but fixed order; callers pass enough columns that such rows are copies.
+    The partition that a row comes from breaks such ties, so that a row copied
+    very often is sorted by several tasks.
     """
-    ordered = materialize(df.orderBy(*order))
+    ordered = materialize(df.select("*", F.spark_partition_id().alias("_from")).orderBy(*order, "_from").drop("_from"))
     tagged = ordered.select("*", F.spark_partition_id().alias("_pid"),
                             F.monotonically_increasing_id().alias("_mid"))
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_rows"))

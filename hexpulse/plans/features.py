@@ -221,12 +221,14 @@ def compact(spark: SparkSession, partials: DataFrame, out_dir: str) -> DataFrame
     """All shard rows in shard order, as one CSV file and a Parquet copy.
 
     Rows keep their stored order within a shard (file, then row position).
-    The CSV is one file by design, so one task sorts and writes it.
+    The CSV is one file by design: many tasks sort and save the rows, and one
+    joins the sorted parts without holding or sorting them.
     """
     cols = [f.name for f in tables.DAILY_PARTIALS.fields]
-    placed, order = tables.with_row_identity(partials), ["shard_no", "_file", "_row"]
-    tables.write_parquet(placed.orderBy(*order).select(*cols), f"{out_dir}/compacted_parquet")
-    tables.write_csv(placed.repartition(1).sortWithinPartitions(*order).select(*cols), f"{out_dir}/compacted_csv")
+    placed = tables.with_row_identity(partials).orderBy("shard_no", "_file", "_row").select(*cols)
+    ordered = tables.materialize(placed)
+    tables.write_parquet(ordered, f"{out_dir}/compacted_parquet")
+    tables.write_csv(ordered, f"{out_dir}/compacted_csv", single_file=True)
     return spark.read.schema(tables.DAILY_PARTIALS).parquet(f"{out_dir}/compacted_parquet")
 
 
