@@ -103,8 +103,8 @@ def read_parquet_checked(spark: SparkSession, path: str, declared: StructType,
     return found.select(*[F.col(f.name).cast(f.dataType) for f in declared.fields])
 
 
-#: Files whose footers are read at the same time.
-FOOTERS_AT_ONCE = 32
+#: Files whose footers or headers are read at the same time.
+FILES_AT_ONCE = 32
 
 
 def file_schemas(spark: SparkSession, files: list[str]) -> list[StructType | None]:
@@ -116,7 +116,7 @@ def file_schemas(spark: SparkSession, files: list[str]) -> list[StructType | Non
         except PySparkException:
             return None
 
-    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+    with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
         return list(pool.map(schema, files))
 
 
@@ -271,12 +271,13 @@ def read_csv_by_name(spark: SparkSession, paths: list[str], declared: StructType
     """Read CSV files whose columns come in different orders, aligned by name.
 
     A multi-file CSV read binds columns by position, so files are grouped by
-    their header line (one small read per file) and each group is read with
-    its own column order; the groups are then unioned by name.
+    their header line (one small read per file, many at a time) and each group
+    is read with its own column order; the groups are then unioned by name.
     """
     groups: dict[str, list[str]] = {}
-    for path in paths:
-        groups.setdefault(_first_line(spark, path).strip(), []).append(path)
+    with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
+        for path, header in zip(paths, pool.map(lambda p: _first_line(spark, p), paths)):
+            groups.setdefault(header.strip(), []).append(path)
     frames = [read_csv_checked(spark, group, declared, multiline=False) for group in groups.values()]
     if not frames:
         return spark.createDataFrame([], declared)
