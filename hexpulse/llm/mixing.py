@@ -115,7 +115,7 @@ def mix_sizes(docs: DataFrame, weights: list[float], share: float, max_epochs: f
 
 
 def mixed_documents(docs: DataFrame, weights: list[float], share: float, max_epochs: float, seed: int = SEED) -> DataFrame:
-    """The rows of docs, each as often as the mix takes it."""
+    """The rows of docs, each as often as the mix takes it; odd rows are treated as in mix_sizes."""
     plan = plan_mix(document_sizes(docs), weights, share, max_epochs, seed)
     names = docs.columns
     boxed = docs.select("doc_id", "source", F.struct(*[F.col(f"`{c}`") for c in names]).alias("document"))

@@ -26,6 +26,8 @@ FEATURES = 192
 KERNEL_WIDTH = 4.0
 RIDGE = 1.0
 SEED = 42
+#: Labelled documents from which the filter learns at most, chosen by a hash of their doc_id.
+LEARN_FROM = 200_000
 #: Leave-one-out scores are pooled in steps of this size before calibration.
 STEP = 1 / 500
 
@@ -176,8 +178,15 @@ def classify_documents(docs: DataFrame, labels: DataFrame, learn: Column) -> Dat
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, learn: Column) -> DataFrame:
-    """The rows of docs whose text is scored 0.5 or more, with their columns unchanged."""
-    model = fit_quality(document_statistics(docs), labels, learn)
+    """The rows of docs whose text is scored 0.5 or more, with their columns unchanged.
+
+    Scores are those of classify_documents, but learned from LEARN_FROM labelled
+    documents at most, so that other texts are measured only once.  An empty
+    table gives an empty result.
+    """
+    learned = (labels.where(F.col("quality").isin(0, 1) & learn).select("doc_id").distinct()
+               .orderBy(F.xxhash64("doc_id")).limit(LEARN_FROM))
+    model = fit_quality(document_statistics(docs.join(F.broadcast(learned), "doc_id", "left_semi")), labels, learn)
 
     @F.pandas_udf("boolean")
     def good(text: pd.Series) -> pd.Series:
