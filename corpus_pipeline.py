@@ -3,6 +3,11 @@
 Each stage takes (spark, docs, data_dir) and returns what it keeps of docs; the
 next stage reads that from Parquet.  data_dir holds the tables documents and
 labels.
+
+In every stage a null text counts as an empty one, an empty table gives an empty
+result, and columns other than doc_id, text, source and n_chars pass through,
+whatever their names.  Rows without a doc_id are judged and packed like others,
+but are never removed as duplicates, and their passages stay.
 """
 
 from __future__ import annotations
@@ -14,23 +19,23 @@ from hexpulse.sources.tables import run_dir
 
 
 def drop_bad_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that the quality classifier accepts."""
+    """The documents that the quality classifier accepts; repeated rows are judged alike."""
     labels = queries.read_table(spark, data_dir, "labels")
     return quality_classifier.keep_good_documents(docs, labels, ~queries.held_out())
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
+    """One document of each group of near-duplicates, and one of each repeated row with a doc_id."""
     return simhash.keep_one_of_each_group(docs, queries.SHINGLE, queries.MAX_BITS)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, without passages that an earlier one has."""
+    """All documents, without passages that an earlier one has; the first place of a passage stays."""
     return passages.remove_repeats(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each document as often as its source's share of the mix asks."""
+    """Each document as often as its source's share of the mix asks; documents without words count nothing."""
     return mixing.mixed_documents(docs, queries.MIX_WEIGHTS, queries.MIX_SHARE, queries.MAX_EPOCHS)
 
 
