@@ -9,7 +9,10 @@ needed to split, rows per leaf, features tried per split) and translated:
 * ``sqrt`` and ``log2`` of 3 features round down to 1 feature per split;
   MLlib would round up to 2, so the count is passed explicitly.
 * An unlimited depth becomes MLlib's maximum of 30; a warning tells when a tree
-  reaches it.
+  of a fitted model reaches it.
+
+Tuning needs the errors of many thousand deep trees but no model; there, tasks grow
+the trees under the same rules (see ``trees``).
 
 MLlib draws bootstrap weights by partition and splits nodes in groups that fit
 its budget for statistics.  So the training rows are laid out by their seeded
@@ -36,6 +39,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from hexpulse.functions.columns import clip_unit
+from hexpulse.operators import trees
 from hexpulse.operators.sampling import shuffle_order, with_ordinal
 from hexpulse.sources.tables import run_dir
 
@@ -243,6 +247,26 @@ def prune(spark: SparkSession, model: RandomForestRegressionModel, rows_to_split
 
 #: Trees, and different rows, that one task scores.
 TREES_TOGETHER, ROWS_TOGETHER = 100, 5000
+#: Training rows, at most, from which a task grows whole trees.  MLlib, which spreads the rows, fits more.
+ROWS_TO_GROW = 1_000_000
+
+
+def grown_nodes(prepared: DataFrame, settings: ForestSettings) -> DataFrame:
+    """The nodes of a forest, as from saved_nodes, without a model in the driver; tasks grow some trees each.
+
+    Nodes are split as far as the depth and the leaf size allow.
+    """
+    groups = math.ceil(settings.n_estimators / TREES_TOGETHER)
+
+    def grow(rows: pd.DataFrame) -> pd.DataFrame:
+        first = int(rows["group"].iloc[0]) * TREES_TOGETHER
+        rows = rows.sort_values("_position")
+        return trees.grow(rows[FEATURES].to_numpy(float), rows[LABEL].to_numpy(float),
+                          np.arange(first, min(first + TREES_TOGETHER, settings.n_estimators)), settings.seed,
+                          settings.mllib_depth(), settings.min_samples_leaf, settings.features_per_split())
+
+    rows = prepared.select("_position", *FEATURES, LABEL, F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"))
+    return rows.repartition(groups, "group").groupBy("group").applyInPandas(grow, trees.NODES)
 
 
 def _stage_sums(nodes: pd.DataFrame, rows: pd.DataFrame, depths: list[int], splits: list[int]) -> pd.DataFrame:
@@ -268,12 +292,12 @@ def _stage_sums(nodes: pd.DataFrame, rows: pd.DataFrame, depths: list[int], spli
     return pd.concat([rows.assign(setting=setting, total=np.concatenate(sums)) for setting, sums in found.items()])
 
 
-def staged_errors(model: RandomForestRegressionModel, held: DataFrame, tree_counts: list[int],
+def staged_errors(model: RandomForestRegressionModel | DataFrame, held: DataFrame, tree_counts: list[int],
                   depths: list[int], splits: list[int]) -> dict[tuple[int, int, int], float]:
     """Mean squared error on held for each number of trees, maximum depth and number of rows needed to split.
 
-    A forest of n trees is the first n trees of the model, and smaller trees are the
-    model's trees cut where they get too deep or have too few rows.  Groups of trees
+    A forest of n trees is the first n trees of the model, or of a table of nodes, and smaller
+    trees are its trees cut where they get too deep or have too few rows.  Groups of trees
     meet groups of rows in tasks, and only the errors come to the driver.
     """
     bounds = sorted({*tree_counts, *range(0, max(tree_counts), TREES_TOGETHER)})
@@ -282,7 +306,8 @@ def staged_errors(model: RandomForestRegressionModel, held: DataFrame, tree_coun
     parts = max(1, math.ceil(held.count() / ROWS_TOGETHER))
     rows = distinct.withColumn("part", F.pmod(F.xxhash64(*FEATURES), F.lit(parts))).withColumn(
         "trees", F.explode(F.sequence(F.lit(1), F.lit(len(bounds) - 1))))
-    nodes = saved_nodes(held.sparkSession, model).withColumn("trees", group(F.col("tree"))).withColumn(
+    nodes = model if isinstance(model, DataFrame) else saved_nodes(held.sparkSession, model)
+    nodes = nodes.withColumn("trees", group(F.col("tree"))).withColumn(
         "part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
 
     def sums(nodes: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
@@ -306,9 +331,11 @@ def fold_scores(folded: DataFrame, candidates: list[ForestSettings], k: int = 5,
 
     folded holds training rows with a fold column.  Candidates that differ only
     in their number of trees, their depth or the rows needed to split share one
-    fit of the largest trees (see staged_errors).  Each fold's training rows are
-    laid out and cached once; fits run as concurrent Spark jobs from a thread
-    pool, as Spark's own cross-validator does.  An empty fold has no error (NaN).
+    forest of the largest trees (see staged_errors).  Each fold's training rows are
+    laid out and cached once; forests are grown in tasks (see grown_nodes), or fitted by
+    MLlib if a fold has more than ROWS_TO_GROW training rows.  They run as concurrent
+    Spark jobs from a thread pool, as Spark's own cross-validator does.  An empty fold
+    has no error (NaN).
     Returns {forest_key: [(fold, n_validation, mse), ...]} in fold order.
     """
     folded = folded.select("hex_id", *FEATURES, LABEL, "fold")
@@ -326,7 +353,8 @@ def fold_scores(folded: DataFrame, candidates: list[ForestSettings], k: int = 5,
         depths = sorted({c.mllib_depth() for c in members})
         splits = sorted({c.rows_to_split() for c in members})
         largest = replace(max(members, key=lambda c: c.mllib_depth()), n_estimators=counts[-1], min_samples_split=2)
-        errors = staged_errors(fit_prepared(train[f], largest), held[f], counts, depths, splits)
+        fit = grown_nodes if 0 < sum(sizes.values()) - sizes.get(f, 0) <= ROWS_TO_GROW else fit_prepared
+        errors = staged_errors(fit(train[f], largest), held[f], counts, depths, splits)
         return f, {c.forest_key(): errors.get((c.n_estimators, c.mllib_depth(), c.rows_to_split()), math.nan) for c in members}
 
     out: dict[tuple, list[tuple[int, int, float]]] = {}
