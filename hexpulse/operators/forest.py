@@ -11,8 +11,8 @@ needed to split, rows per leaf, features tried per split) and translated:
 * An unlimited depth becomes MLlib's maximum of 30; a warning tells when a tree
   of a fitted model reaches it.
 
-Tuning needs the errors of many thousand deep trees but no model; there, tasks grow
-the trees under the same rules (see ``trees``).
+Tuning needs many thousand deep trees, which would fill the driver; there, tasks grow
+the trees under the same rules (see ``trees``), and a forest is a table of nodes.
 
 MLlib draws bootstrap weights by partition and splits nodes in groups that fit
 its budget for statistics.  So the training rows are laid out by their seeded
@@ -41,7 +41,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from hexpulse.functions.columns import clip_unit
 from hexpulse.operators import trees
 from hexpulse.operators.sampling import shuffle_order, with_ordinal
-from hexpulse.sources.tables import run_dir
+from hexpulse.sources.tables import path_exists, run_dir
 
 FEATURES = ["device_count", "record_count", "unique_days"]
 LABEL = "cost_of_living"
@@ -164,16 +164,18 @@ def fit_forest(train_rows: DataFrame, settings: ForestSettings = PREDICTION_FORE
         prepared.unpersist()
 
 
-def score(model: RandomForestRegressionModel, rows: DataFrame, out: str = "score") -> DataFrame:
-    """Add the unclipped prediction; missing features are read as 0."""
+def score(model: RandomForestRegressionModel | DataFrame, rows: DataFrame, out: str = "score") -> DataFrame:
+    """Add the unclipped prediction of a model, or of a table of nodes; missing features are read as 0."""
     filled = rows.withColumns({f: F.coalesce(F.col(c).cast("double"), F.lit(0.0))
                                for f, c in zip(_FILLED, FEATURES)})
     keep = rows.columns
+    if isinstance(model, DataFrame):
+        return _scored_by_nodes(model, filled, "_mean").select(*[F.col(c) for c in keep], F.col("_mean").alias(out))
     return model.transform(_assembler(_FILLED).transform(filled)).select(
         *[F.col(c) for c in keep], F.col("prediction").alias(out))
 
 
-def clipped_score(model: RandomForestRegressionModel, rows: DataFrame, out: str = LABEL) -> DataFrame:
+def clipped_score(model: RandomForestRegressionModel | DataFrame, rows: DataFrame, out: str = LABEL) -> DataFrame:
     """Prediction clamped to [0, 1] under the name out; feature columns keep their values."""
     s = score(model, rows, "_score")
     return s.select(*[c for c in rows.columns if c != out], clip_unit("_score").alias(out))
@@ -249,70 +251,106 @@ def prune(spark: SparkSession, model: RandomForestRegressionModel, rows_to_split
 TREES_TOGETHER, ROWS_TOGETHER = 100, 5000
 #: Training rows, at most, from which a task grows whole trees.  MLlib, which spreads the rows, fits more.
 ROWS_TO_GROW = 1_000_000
+#: Trees of one forest that a task grows, and later scores.
+TREES_GROWN = 25
 
 
-def grown_nodes(prepared: DataFrame, settings: ForestSettings) -> DataFrame:
-    """The nodes of a forest, as from saved_nodes, without a model in the driver; tasks grow some trees each.
+def _placed(rows: DataFrame, *more: str) -> DataFrame:
+    """Training rows with _place, by which tasks sort them; rows of one place differ in their values or not at all."""
+    return rows.select(shuffle_order(["hex_id"])[0].alias("_place"), *FEATURES, LABEL, *more)
 
-    Nodes are split as far as the depth and the leaf size allow.
+
+def _sorted_values(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    rows = rows.sort_values(["_place", *FEATURES, LABEL])
+    return rows[FEATURES].to_numpy(float), rows[LABEL].to_numpy(float)
+
+
+def grow_forest(rows: DataFrame, settings: ForestSettings = PREDICTION_FOREST) -> DataFrame:
+    """A forest fitted on rows as a saved table of nodes, as from saved_nodes; tasks grow some trees each.
+
+    No model comes to the driver, and an unlimited depth has no limit.  MLlib fits the forest
+    if there are more than ROWS_TO_GROW rows.  score takes the table as it takes a model.
     """
-    groups = math.ceil(settings.n_estimators / TREES_TOGETHER)
+    if not 0 < rows.count() <= ROWS_TO_GROW:
+        return saved_nodes(rows.sparkSession, fit_forest(rows, settings))
+    groups = math.ceil(settings.n_estimators / TREES_GROWN)
 
     def grow(rows: pd.DataFrame) -> pd.DataFrame:
-        first = int(rows["group"].iloc[0]) * TREES_TOGETHER
-        rows = rows.sort_values("_position")
-        return trees.grow(rows[FEATURES].to_numpy(float), rows[LABEL].to_numpy(float),
-                          np.arange(first, min(first + TREES_TOGETHER, settings.n_estimators)), settings.seed,
-                          settings.mllib_depth(), settings.min_samples_leaf, settings.features_per_split())
-
-    rows = prepared.select("_position", *FEATURES, LABEL, F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"))
-    return rows.repartition(groups, "group").groupBy("group").applyInPandas(grow, trees.NODES)
-
-
-def _stage_sums(nodes: pd.DataFrame, rows: pd.DataFrame, depths: list[int], splits: list[int]) -> pd.DataFrame:
-    """For each row and each choice of depth and split, numbered in this order, the sum of the trees' predictions."""
-    nodes = nodes.sort_values(["tree", "node"], ignore_index=True)
-    tree, own = nodes["tree"].to_numpy(), np.arange(len(nodes))
-    first = np.flatnonzero(np.r_[True, tree[1:] != tree[:-1]])
-    offset = first[np.cumsum(np.r_[True, tree[1:] != tree[:-1]]) - 1]
-    leaf = nodes["left"].isna().to_numpy()
-    left, right = (np.where(leaf, own, offset + nodes[c].fillna(0).to_numpy(int)) for c in ("left", "right"))
-    feature, threshold, prediction = nodes["feature"].fillna(0).to_numpy(int), nodes["threshold"].to_numpy(), nodes["prediction"].to_numpy()
-    x, found = rows[FEATURES].to_numpy(float), {}
-    for s, split in enumerate(splits):
-        stops = leaf | (nodes["n_rows"].to_numpy() < split)
-        for at in range(0, len(x), 500):
-            part = x[at:at + 500]
-            node = np.tile(first, (len(part), 1))
-            for depth in range(max(depths) + 1):
-                if depth in depths:
-                    found.setdefault(depths.index(depth) * len(splits) + s, []).append(prediction[node].sum(axis=1))
-                goes_left = np.take_along_axis(part, feature[node], axis=1) <= threshold[node]
-                node = np.where(stops[node], node, np.where(goes_left, left[node], right[node]))
-    return pd.concat([rows.assign(setting=setting, total=np.concatenate(sums)) for setting, sums in found.items()])
-
-
-def staged_errors(model: RandomForestRegressionModel | DataFrame, held: DataFrame, tree_counts: list[int],
+        first = int(rows["group"].iloc[0]) * TREES_GROWN
+        x, y = _sorted_values(rows)
+        return trees.grow(
+            x, y, np.arange(first, min(first + TREES_GROWN, settings.n_estimators)), settings.seed,
+            len(y) if settings.max_depth is None else settings.max_depth, settings.min_samples_leaf,
+            settings.features_per_split(), settings.rows_to_split())
+
+    path = run_dir(rows.sparkSession, "forest")
+    dealt = _placed(rows).withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    dealt.repartition(groups, "group").groupBy("group").applyInPandas(grow, trees.NODES).write.parquet(path)
+    return rows.sparkSession.read.schema(trees.NODES).parquet(path)
+
+
+def _scored_by_nodes(nodes: DataFrame, filled: DataFrame, out: str) -> DataFrame:
+    """Add the mean prediction of the trees for the columns _FILLED; groups of trees meet all different rows in tasks."""
+    rows = filled.select(*_FILLED).distinct()
+    parts = max(1, math.ceil(rows.count() / ROWS_TO_GROW))
+    nodes = nodes.withColumn("group", F.floor(F.col("tree") / TREES_GROWN))
+    rows = rows.withColumn("part", F.pmod(F.xxhash64(*_FILLED), F.lit(parts))).crossJoin(F.broadcast(nodes.select(F.col("group").alias("trees")).distinct()))
+    nodes = nodes.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
+
+    def sums(nodes: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        if not len(rows):
+            return pd.DataFrame(columns=[*_FILLED, "total", "n"])
+        # No node is deeper than there are nodes, and none has fewer than 0 rows: the trees stay whole.
+        total = trees.staged_sums(nodes, rows[_FILLED].to_numpy(float), [len(nodes)], [0])[:, 0]
+        return rows[_FILLED].assign(total=total, n=nodes["tree"].nunique())
+
+    kinds = ", ".join(f"{c} double" for c in _FILLED)
+    found = nodes.groupBy("group", "part").cogroup(rows.groupBy("trees", "part")).applyInPandas(sums, f"{kinds}, total double, n long")
+    return filled.join(found.groupBy(*_FILLED).agg((F.sum("total") / F.sum("n")).alias(out)), _FILLED)
+
+
+def save_model(model: RandomForestRegressionModel | DataFrame, path: str) -> None:
+    """Save a fitted model, or a forest's table of nodes, in the folder path."""
+    if isinstance(model, DataFrame):
+        model.write.parquet(f"{path}/nodes")
+    else:
+        model.write().save(f"{path}/model")
+
+
+def load_model(spark: SparkSession, path: str) -> RandomForestRegressionModel | DataFrame:
+    """What save_model saved."""
+    if path_exists(spark, f"{path}/nodes"):
+        return spark.read.schema(trees.NODES).parquet(f"{path}/nodes")
+    return RandomForestRegressionModel.load(f"{path}/model")
+
+
+def _tree_bounds(tree_counts: list[int]) -> list[int]:
+    return sorted({*tree_counts, *range(0, max(tree_counts), TREES_TOGETHER)})
+
+
+def staged_errors(model: RandomForestRegressionModel, held: DataFrame, tree_counts: list[int],
                   depths: list[int], splits: list[int]) -> dict[tuple[int, int, int], float]:
     """Mean squared error on held for each number of trees, maximum depth and number of rows needed to split.
 
-    A forest of n trees is the first n trees of the model, or of a table of nodes, and smaller
-    trees are its trees cut where they get too deep or have too few rows.  Groups of trees
+    A forest of n trees is the first n trees of the model, and smaller trees are the
+    model's trees cut where they get too deep or have too few rows.  Groups of trees
     meet groups of rows in tasks, and only the errors come to the driver.
     """
-    bounds = sorted({*tree_counts, *range(0, max(tree_counts), TREES_TOGETHER)})
+    bounds = _tree_bounds(tree_counts)
     group = lambda tree: F.size(F.filter(F.array(*map(F.lit, bounds)), lambda b: b <= tree))  # up to bounds[group]
     distinct = held.groupBy(*FEATURES, LABEL).agg(F.count(F.lit(1)).alias("n"))
     parts = max(1, math.ceil(held.count() / ROWS_TOGETHER))
     rows = distinct.withColumn("part", F.pmod(F.xxhash64(*FEATURES), F.lit(parts))).withColumn(
         "trees", F.explode(F.sequence(F.lit(1), F.lit(len(bounds) - 1))))
-    nodes = model if isinstance(model, DataFrame) else saved_nodes(held.sparkSession, model)
-    nodes = nodes.withColumn("trees", group(F.col("tree"))).withColumn(
+    nodes = saved_nodes(held.sparkSession, model).withColumn("trees", group(F.col("tree"))).withColumn(
         "part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
 
     def sums(nodes: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         columns = [*FEATURES, LABEL, "n", "trees", "setting", "total"]
-        return _stage_sums(nodes, rows, depths, splits)[columns] if len(rows) and len(nodes) else pd.DataFrame(columns=columns)
+        if not len(rows) or not len(nodes):
+            return pd.DataFrame(columns=columns)
+        totals = trees.staged_sums(nodes, rows[FEATURES].to_numpy(float), depths, splits)
+        return pd.concat([rows.assign(setting=setting, total=total) for setting, total in enumerate(totals.T)])[columns]
 
     kinds = ", ".join(f"{c} {held.schema[c].dataType.simpleString()}" for c in (*FEATURES, LABEL))
     scored = nodes.groupBy("trees", "part").cogroup(rows.groupBy("trees", "part")).applyInPandas(
@@ -325,50 +363,89 @@ def staged_errors(model: RandomForestRegressionModel | DataFrame, held: DataFram
             for r in errors for count in tree_counts}
 
 
+def grown_errors(folded: DataFrame, groups: list[list[ForestSettings]], folds: list[int]) -> dict[tuple[int, int], dict[tuple[int, int, int], float]]:
+    """For each group of settings, by its number, and each fold, the errors as from staged_errors.
+
+    The settings of a group share one forest for each fold.  All forests are one Spark job: each
+    task gets the rows, grows some trees of one forest on the other folds and scores the fold with them.
+    """
+    stages = [[sorted({f(c) for c in group}) for f in (lambda c: c.n_estimators, ForestSettings.mllib_depth, ForestSettings.rows_to_split)]
+              for group in groups]
+    work = [(g, f, *some) for g, (counts, _, _) in enumerate(stages) for f in folds for some in itertools.pairwise(_tree_bounds(counts))]
+    columns = ["group", "fold", "kind", "n", "label", "spread", "setting", "upto", "total"]
+
+    def errors(rows: pd.DataFrame) -> pd.DataFrame:
+        g, f, first, last = work[rows["work"].iloc[0]]
+        (_, depths, splits), one = stages[g], groups[g][0]
+        held = rows[rows["fold"] == f].astype({LABEL: float}).sort_values([*FEATURES, LABEL]).groupby(FEATURES)[LABEL]
+        kinds = held.agg(n="size", label="mean", spread="var").reset_index()  # rows of like features
+        if not len(kinds):
+            return pd.DataFrame(columns=columns)
+        grown = trees.grow_some(*_sorted_values(rows[rows["fold"] != f]), np.arange(first, last), one.seed, depths[-1],
+                           one.min_samples_leaf, one.features_per_split())
+        totals = sum(trees.staged_sums(nodes, kinds[FEATURES].to_numpy(float), depths, splits) for nodes in grown)
+        kinds["spread"] = kinds["spread"].fillna(0) * (kinds["n"] - 1)  # squared distances from the mean label
+        kinds = kinds.assign(group=g, fold=f, kind=np.arange(len(kinds)), upto=last)
+        return pd.concat([kinds.assign(setting=setting, total=total) for setting, total in enumerate(totals.T)])[columns]
+
+    dealt = _placed(folded, "fold").withColumn("work", F.explode(F.sequence(F.lit(0), F.lit(len(work) - 1))))
+    sums = dealt.repartition(len(work), "work").groupBy("work").applyInPandas(
+        errors, "group int, fold int, kind int, n long, label double, spread double, setting int, upto int, total double")
+    counts = sorted({c.n_estimators for group in groups for c in group})
+    scores = sums.groupBy("group", "fold", "setting", "kind").agg(
+        *[F.first(c).alias(c) for c in ("n", "label", "spread")],
+        *[(F.sum(F.when(F.col("upto") <= c, F.col("total"))) / c).alias(f"of_{c}") for c in counts])
+    error = lambda c: F.sum(F.col("n") * (F.col(f"of_{c}") - F.col("label")) ** 2 + F.col("spread")) / F.sum("n")
+    out: dict[tuple[int, int], dict[tuple[int, int, int], float]] = {}
+    for r in scores.groupBy("group", "fold", "setting").agg(*[error(c).alias(f"of_{c}") for c in counts]).collect():
+        of_group, depths, splits = stages[r["group"]]
+        out.setdefault((r["group"], r["fold"]), {}).update({
+            (c, depths[r["setting"] // len(splits)], splits[r["setting"] % len(splits)]): r[f"of_{c}"] for c in of_group})
+    return out
+
+
 def fold_scores(folded: DataFrame, candidates: list[ForestSettings], k: int = 5,
                 parallelism: int = 3) -> dict[tuple, list[tuple[int, int, float]]]:
     """Validation MSE of each distinct setting on each of k folds.
 
     folded holds training rows with a fold column.  Candidates that differ only
     in their number of trees, their depth or the rows needed to split share one
-    forest of the largest trees (see staged_errors).  Each fold's training rows are
-    laid out and cached once; forests are grown in tasks (see grown_nodes), or fitted by
-    MLlib if a fold has more than ROWS_TO_GROW training rows.  They run as concurrent
-    Spark jobs from a thread pool, as Spark's own cross-validator does.  An empty fold
-    has no error (NaN).
+    forest of the largest trees, grown and scored in tasks (see grown_errors).  If a fold
+    has more than ROWS_TO_GROW training rows, MLlib fits its forests (see staged_errors)
+    as concurrent Spark jobs from a thread pool, as Spark's own cross-validator does.
+    An empty fold has no error (NaN).
     Returns {forest_key: [(fold, n_validation, mse), ...]} in fold order.
     """
     folded = folded.select("hex_id", *FEATURES, LABEL, "fold")
     groups: dict[tuple, list[ForestSettings]] = {}
     for c in candidates:
         groups.setdefault((c.min_samples_leaf, c.features_per_split(), c.seed), []).append(c)
+    shared = list(groups.values())
     sizes = {r["fold"]: r["n"] for r in folded.groupBy("fold").agg(
         F.count(F.lit(1)).alias("n")).collect()}
-    train = {f: prepare(folded.where(F.col("fold") != f)) for f in range(k)}
-    held = {f: folded.where(F.col("fold") == f).cache() for f in range(k)}
+    small = [f for f in range(k) if 0 < sum(sizes.values()) - sizes.get(f, 0) <= ROWS_TO_GROW]
+    found = grown_errors(folded, shared, small) if small else {}
+    large = [f for f in range(k) if f not in small]
+    train = {f: prepare(folded.where(F.col("fold") != f)) for f in large}
+    held = {f: folded.where(F.col("fold") == f).cache() for f in large}
 
     def run(task):
-        members, f = task
+        g, f = task
+        members = shared[g]
         counts = sorted({c.n_estimators for c in members})
         depths = sorted({c.mllib_depth() for c in members})
         splits = sorted({c.rows_to_split() for c in members})
         largest = replace(max(members, key=lambda c: c.mllib_depth()), n_estimators=counts[-1], min_samples_split=2)
-        fit = grown_nodes if 0 < sum(sizes.values()) - sizes.get(f, 0) <= ROWS_TO_GROW else fit_prepared
-        errors = staged_errors(fit(train[f], largest), held[f], counts, depths, splits)
-        return f, {c.forest_key(): errors.get((c.n_estimators, c.mllib_depth(), c.rows_to_split()), math.nan) for c in members}
+        return task, staged_errors(fit_prepared(train[f], largest), held[f], counts, depths, splits)
 
-    out: dict[tuple, list[tuple[int, int, float]]] = {}
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            for f, errors in pool.map(run, itertools.product(groups.values(), range(k))):
-                for key, value in errors.items():
-                    out.setdefault(key, []).append((f, int(sizes.get(f, 0)), value))
+            found |= dict(pool.map(run, itertools.product(range(len(shared)), large)))
     finally:
         for frame in (*train.values(), *held.values()):
             frame.unpersist()
-    for key in out:
-        out[key].sort()
-    return out
+    return {c.forest_key(): [(f, int(sizes.get(f, 0)), found.get((g, f), {}).get((c.n_estimators, c.mllib_depth(), c.rows_to_split()), math.nan))
+                             for f in range(k)] for g, members in enumerate(shared) for c in members}
 
 
 def best_candidate(scores: DataFrame) -> DataFrame:

@@ -10,6 +10,9 @@ quantiles, and a node tries only the features drawn for it.
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 
@@ -34,21 +37,27 @@ def thresholds(values: np.ndarray) -> np.ndarray:
     return middle[chosen]
 
 
-def grow(x: np.ndarray, y: np.ndarray, trees: np.ndarray, seed: int, depth: int, leaf: int, tried: int) -> pd.DataFrame:
+def grow(x: np.ndarray, y: np.ndarray, trees: np.ndarray, seed: int, depth: int, leaf: int, tried: int, to_split: int = 2) -> pd.DataFrame:
     """The nodes of the numbered trees on rows x with labels y, as in NODES.
 
-    depth is the greatest depth, leaf the fewest rows of a leaf and tried the number
-    of features drawn for each node.  Rows in the same order give the same trees.
+    depth is the greatest depth, leaf the fewest rows of a leaf, tried the number of
+    features drawn for each node and to_split the fewest rows of a node that is split.
+    Rows in the same order give the same trees.
     """
+    return pd.concat(grow_some(x, y, trees, seed, depth, leaf, tried, to_split))
+
+
+def grow_some(x: np.ndarray, y: np.ndarray, trees: np.ndarray, seed: int, depth: int, leaf: int, tried: int, to_split: int = 2) -> Iterator[pd.DataFrame]:
+    """As grow, but gives some trees at a time, so that the nodes of all need not fit in memory."""
     cuts = [thresholds(column) for column in x.T]
     bins = np.column_stack([np.searchsorted(c, column) for c, column in zip(cuts, x.T)])
     alike, group = np.unique(bins, axis=0, return_inverse=True)  # rows that no threshold separates
     at_once = max(1, ROWS_AT_ONCE // len(alike))
-    return pd.concat([_grow_some(alike, group.ravel(), y, cuts, trees[at:at + at_once], seed, depth, leaf, tried)
-                      for at in range(0, len(trees), at_once)])
+    for at in range(0, len(trees), at_once):
+        yield _grow_together(alike, group.ravel(), y, cuts, trees[at:at + at_once], seed, depth, leaf, tried, to_split)
 
 
-def _grow_some(bins, group, y, cuts, trees, seed, depth, leaf, tried) -> pd.DataFrame:
+def _grow_together(bins, group, y, cuts, trees, seed, depth, leaf, tried, to_split) -> pd.DataFrame:
     drawn = (np.random.default_rng([seed, t]).poisson(1.0, len(y)) for t in trees)
     n, total = np.concatenate([[np.bincount(group, w, len(bins)), np.bincount(group, w * y, len(bins))] for w in drawn], axis=1)
     mean = total / np.maximum(n, 1)
@@ -60,7 +69,7 @@ def _grow_some(bins, group, y, cuts, trees, seed, depth, leaf, tried) -> pd.Data
         prediction = np.bincount(node, n * mean, len(tree)) / np.maximum(size, 1)
         feature, cut = np.full(len(tree), -1), np.zeros(len(tree), int)
         if level < depth and len(node):
-            _best_cuts(bins, node, row, n, mean - prediction[node], size, leaf, random.random((len(tree), len(cuts))).argsort(axis=1)[:, :tried], feature, cut)
+            _best_cuts(bins, node, row, n, mean - prediction[node], size, leaf, to_split, random.random((len(tree), len(cuts))).argsort(axis=1)[:, :tried], feature, cut)
         split = feature >= 0
         rank = np.cumsum(split) - 1
         left = np.where(split, first + len(tree) + 2 * rank, -1)
@@ -85,14 +94,14 @@ def _grow_some(bins, group, y, cuts, trees, seed, depth, leaf, tried) -> pd.Data
                          "left": child(nodes["left"]), "right": child(nodes["left"] + 1), "n_rows": nodes["n_rows"], "prediction": nodes["prediction"]})
 
 
-def _best_cuts(bins, node, row, n, off, size, leaf, features, feature, cut) -> None:
+def _best_cuts(bins, node, row, n, off, size, leaf, to_split, features, feature, cut) -> None:
     """Set each node's feature and cut to those that lower its squared error most; off is each label less its node's mean."""
     error = np.bincount(node, n * off ** 2, len(size))
-    best = 1e-9 * error  # less is a rounding error
+    best = np.where(size < to_split, np.inf, 1e-9 * error)  # less is a rounding error
+    place = len(node).bit_length()
     for tried in features.T:
-        key = node * MAX_BINS + bins[row, tried[node]]
-        order = np.argsort(key, kind="stable")
-        key = key[order]
+        key = np.sort((node * MAX_BINS + bins[row, tried[node]] << place) + np.arange(len(node)))  # faster than argsort
+        order, key = key & (1 << place) - 1, key >> place
         last = np.flatnonzero(np.r_[key[1:] != key[:-1], True])
         at, value = np.divmod(key[last], MAX_BINS)
         start = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
@@ -106,3 +115,44 @@ def _best_cuts(bins, node, row, n, off, size, leaf, features, feature, cut) -> N
         found = np.flatnonzero((gain == top[at]) & (gain > best[at]))[::-1]  # of equal ones, the lowest is set last
         feature[at[found]], cut[at[found]] = tried[at[found]], value[found]
         best = np.maximum(best, top)
+
+
+def staged_sums(nodes: pd.DataFrame, x: np.ndarray, depths: list[int], splits: list[int]) -> np.ndarray:
+    """For each row of x and each choice of depth and split, numbered in this order, the sum of the trees' predictions.
+
+    Each choice stands for the trees cut at that depth and where a node has fewer rows than split.
+    """
+    nodes = nodes.sort_values(["tree", "node"], ignore_index=True)
+    tree, size, prediction = (nodes[c].to_numpy() for c in ("tree", "n_rows", "prediction"))
+    starts = np.r_[True, tree[1:] != tree[:-1]]
+    roots = np.flatnonzero(starts)
+    offset, leaf = roots[np.cumsum(starts) - 1], nodes["left"].isna().to_numpy()
+    left, right = (offset + nodes[c].fillna(0).to_numpy(int) for c in ("left", "right"))
+    feature, threshold = nodes["feature"].fillna(0).to_numpy(int), nodes["threshold"].to_numpy(float)
+    values = _cut_predictions(roots, leaf, left, right, size, prediction, depths, splits)
+    sums, at_once = [np.empty((0, len(values)))], max(1, 100_000 // len(roots))
+    for at in range(0, len(x), at_once):
+        part = x[at:at + at_once]
+        node, row = np.tile(roots, len(part)), np.repeat(np.arange(len(part)), len(roots))
+        inner = np.flatnonzero(~leaf[node])
+        while len(inner):
+            now = node[inner]
+            node[inner] = now = np.where(part[row[inner], feature[now]] <= threshold[now], left[now], right[now])
+            inner = inner[~leaf[now]]
+        sums.append(np.column_stack([v[node].reshape(len(part), -1).sum(axis=1) for v in values]))
+    return np.concatenate(sums)
+
+
+def _cut_predictions(level, leaf, left, right, size, prediction, depths, splits) -> np.ndarray:
+    """For each choice of depth and split, every node's prediction, or that of the node above it at which the tree is cut."""
+    choices = list(itertools.product(depths, splits))
+    values, cut, depth = np.tile(prediction, (len(choices), 1)), np.zeros((len(choices), len(leaf)), bool), 0
+    while len(level):
+        inner = level[~leaf[level]]
+        for i, (deepest, split) in enumerate(choices):
+            cut[i, inner] |= (size[inner] < split) | (depth >= deepest)
+            for child in (left[inner], right[inner]):
+                cut[i, child] = cut[i, inner]
+                values[i, child] = np.where(cut[i, inner], values[i, inner], prediction[child])
+        level, depth = np.r_[left[inner], right[inner]], depth + 1
+    return values

@@ -35,9 +35,13 @@ class NoTrainingRows(RuntimeError):
     """No labelled row is left to train on."""
 
 
+#: Fits a forest on rows: forest.fit_forest, or forest.grow_forest for many deep trees.
+Fit = Callable[[DataFrame, ForestSettings], RandomForestRegressionModel | DataFrame]
+
+
 @dataclass
 class FittedStage:
-    model: RandomForestRegressionModel
+    model: RandomForestRegressionModel | DataFrame
     n_train: int
     n_validation: int
     rmse: float | None
@@ -48,7 +52,7 @@ def _out(spark: SparkSession, job: str, out_dir: str | None) -> str:
 
 
 def fit_on_split(rows: DataFrame, settings: ForestSettings = forest.PREDICTION_FOREST,
-                 seed: int = sampling.DEFAULT_SEED) -> FittedStage:
+                 seed: int = sampling.DEFAULT_SEED, fit: Fit = forest.fit_forest) -> FittedStage:
     """Hold out ceil(10%) of rows by the seed, fit on the rest, score the held-out part.
 
     rmse is the root mean squared error of unclipped predictions on the
@@ -61,12 +65,12 @@ def fit_on_split(rows: DataFrame, settings: ForestSettings = forest.PREDICTION_F
     n_train = train.count()
     if n_train == 0:
         raise NoTrainingRows("no rows left to fit the forest on")
-    model = forest.fit_forest(train, settings)
+    model = fit(train, settings)
     rmse = forest.rmse_of(forest.score(model, held)) if n_val else None
     return FittedStage(model, n_train, n_val, rmse)
 
 
-def stage_two_rows(stage_one: RandomForestRegressionModel, featured: DataFrame,
+def stage_two_rows(stage_one: RandomForestRegressionModel | DataFrame, featured: DataFrame,
                    label_rows: DataFrame) -> DataFrame:
     """Every featured cell with its true label, or else its clipped stage-one score."""
     scored = tables.materialize(forest.score(stage_one, featured.select("hex_id", *FEATURES), "score"))
@@ -83,30 +87,32 @@ def self_training(stage_one_rows: DataFrame, featured: DataFrame, label_rows: Da
     return first, second
 
 
-def saved_fit(journal: StageJournal, stage: str, made_of: list, rows: DataFrame, settings: ForestSettings) -> FittedStage:
+def saved_fit(journal: StageJournal, stage: str, made_of: list, rows: DataFrame, settings: ForestSettings,
+              fit: Fit = forest.fit_forest) -> FittedStage:
     """fit_on_split as a stage of a job; its entry in the journal has the validation error."""
 
     def make(path: str) -> dict:
-        fitted = fit_on_split(rows, settings)
-        fitted.model.write().save(f"{path}/model")
+        fitted = fit_on_split(rows, settings, fit=fit)
+        forest.save_model(fitted.model, path)
         return {"n_train": fitted.n_train, "n_validation": fitted.n_validation, "rmse": fitted.rmse}
 
     entry = journal.step(stage, [*made_of, settings], make)
-    model = RandomForestRegressionModel.load(f"{entry['path']}/model")
+    model = forest.load_model(journal.spark, entry["path"])
     return FittedStage(model, entry["n_train"], entry["n_validation"], entry["rmse"])
 
 
 def saved_self_training(journal: StageJournal, featured: DataFrame, label_rows: DataFrame, sources: list,
-                        settings: ForestSettings = forest.PREDICTION_FOREST) -> tuple[FittedStage, FittedStage]:
+                        settings: ForestSettings = forest.PREDICTION_FOREST,
+                        fit: Fit = forest.fit_forest) -> tuple[FittedStage, FittedStage]:
     """self_training on all label rows, with every step saved; sources stand for the features and the labels.
 
     The second stage's validation labels include labels predicted by the first.
     """
     rows = journal.table("labels_with_features", sources, lambda: labels.labels_with_features(label_rows, featured))
-    first = saved_fit(journal, "stage_one_forest", [journal.key("labels_with_features")], rows, settings)
+    first = saved_fit(journal, "stage_one_forest", [journal.key("labels_with_features")], rows, settings, fit)
     second_rows = journal.table("pseudo_labels", [*sources, journal.key("stage_one_forest")],
                                 lambda: stage_two_rows(first.model, featured, label_rows))
-    return first, saved_fit(journal, "stage_two_forest", [journal.key("pseudo_labels")], second_rows, settings)
+    return first, saved_fit(journal, "stage_two_forest", [journal.key("pseudo_labels")], second_rows, settings, fit)
 
 
 def ordered_targets(spark: SparkSession, path: str) -> DataFrame:
@@ -122,7 +128,7 @@ def saved_predictions(journal: StageJournal, made_of: list, scored: Callable[[],
     return saved.select("hex_id", LABEL)
 
 
-def predict_targets(model: RandomForestRegressionModel, targets: DataFrame, featured: DataFrame) -> DataFrame:
+def predict_targets(model: RandomForestRegressionModel | DataFrame, targets: DataFrame, featured: DataFrame) -> DataFrame:
     """One row per target row (per feature match): hex_id, clipped prediction,
     and the target's stored position.  Targets without features score as 0, 0, 0."""
     joined = labels.targets_with_features(targets, featured)
@@ -130,7 +136,7 @@ def predict_targets(model: RandomForestRegressionModel, targets: DataFrame, feat
     return scored.select("hex_id", LABEL, "_target_file", "_target_row")
 
 
-def stage_one_dump(model: RandomForestRegressionModel, targets: DataFrame, featured: DataFrame) -> DataFrame:
+def stage_one_dump(model: RandomForestRegressionModel | DataFrame, targets: DataFrame, featured: DataFrame) -> DataFrame:
     """Targets with their features (null when inactive) and clipped stage-one score."""
     joined = labels.targets_with_features(targets, featured)
     scored = forest.score(model, joined, "_score")
@@ -495,7 +501,7 @@ def tune_from_daily(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return scored.select(*[n for n, _ in CANDIDATE_FIELDS], "mean_mse", (F.col("candidate") == best).alias("is_best"))
 
 
-def _tuned_forest(journal: StageJournal, data_dir: str) -> tuple[DataFrame, int, RandomForestRegressionModel]:
+def _tuned_forest(journal: StageJournal, data_dir: str) -> tuple[DataFrame, int, RandomForestRegressionModel | DataFrame]:
     """The candidates' errors, the best one, and its forest, from saved partials and labels."""
     sources = [fingerprint(journal.spark, tables.table_path(data_dir, name)) for name in ("daily_partials", "cell_labels")]
     rows = journal.table("labels_with_features", sources, lambda: tuning_rows(journal.spark, data_dir))
@@ -503,11 +509,11 @@ def _tuned_forest(journal: StageJournal, data_dir: str) -> tuple[DataFrame, int,
     settings = forest.tuning_grid()[best["candidate"]]
 
     def refit(path: str) -> dict:
-        forest.fit_forest(_fitting_part(rows), settings).write().save(f"{path}/model")
+        forest.save_model(forest.grow_forest(_fitting_part(rows), settings), path)
         return {"settings": dict(zip([n for n, _ in CANDIDATE_FIELDS], _candidate_values(settings))), "mean_mse": best["mean_mse"]}
 
     entry = journal.step("best_forest", [journal.key("labels_with_features"), settings], refit)
-    return scored, best["candidate"], RandomForestRegressionModel.load(f"{entry['path']}/model")
+    return scored, best["candidate"], forest.load_model(journal.spark, entry["path"])
 
 
 def refit_best_and_predict(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hexpulse.operators import forest, sampling, trees
+from hexpulse.plans import training
 
 
 def _table(n):
@@ -80,3 +81,52 @@ def test_tuning_collects_no_deep_forest_in_the_driver(spark, monkeypatch):
     assert grown == {k: [(f, n, pytest.approx(e)) for f, n, e in v] for k, v in forest.fold_scores(folded, grid).items()}
     mean = lambda scores: {key: sum(e for _, _, e in folds) / len(folds) for key, folds in scores.items()}
     assert mean(grown) == pytest.approx(mean(fitted), rel=0.1)
+
+
+def test_sums_over_cut_trees_follow_each_row_down():
+    x, y = _table(200)
+    nodes = trees.grow(x, y, np.arange(7), seed=3, depth=9, leaf=1, tried=1)
+    depths, splits = [2, 9], [2, 12]
+    found, inner = trees.staged_sums(nodes, x[:25], depths, splits), nodes.set_index(["tree", "node"]).to_dict("index")
+    for row, sums in zip(x, found):
+        for setting, total in enumerate(sums):
+            depth, split, expected = depths[setting // 2], splits[setting % 2], 0
+            for tree in range(7):
+                at, level = inner[tree, 0], 0
+                while at["threshold"] == at["threshold"] and level < depth and at["n_rows"] >= split:
+                    at, level = inner[tree, int(at["left"] if row[int(at["feature"])] <= at["threshold"] else at["right"])], level + 1
+                expected += at["prediction"]
+            assert total == pytest.approx(expected)
+
+
+def _training_rows(spark):
+    return spark.range(400).select(
+        F.format_string("88%013x", F.col("id")).alias("hex_id"), (F.col("id") % 17).alias("device_count"),
+        (F.col("id") % 29 + 1).alias("record_count"), (F.col("id") % 5 + 1).alias("unique_days"),
+        (F.col("id") % 29 / 40 + F.pmod(F.xxhash64("id"), F.lit(100)) / 500).alias("cost_of_living"))
+
+
+def test_a_table_of_nodes_scores_rows_as_a_model_does(spark, monkeypatch, tmp_path):
+    rows, settings = _training_rows(spark), forest.ForestSettings(300, None, 10, 2)
+    fitted = forest.mse(forest.score(forest.fit_forest(rows, settings), rows))
+    monkeypatch.setattr(forest, "fit_prepared", lambda *_: pytest.fail("fitted in the driver"))
+    forest.save_model(forest.grow_forest(rows, settings), str(tmp_path))
+    nodes = forest.load_model(spark, str(tmp_path))
+    assert nodes.select("tree").distinct().count() == 300 and nodes.where("left is not null and n_rows < 10").isEmpty()
+    assert forest.mse(forest.score(nodes, rows)) == pytest.approx(fitted, rel=0.15)
+    odd = spark.createDataFrame([("a", None, 3, 1), ("b", 0, 3, 1), ("b", 0, 3, 1)], "hex_id string, device_count long, record_count long, unique_days long")
+    scored = forest.clipped_score(nodes, odd).collect()
+    assert sorted(r.hex_id for r in scored) == ["a", "b", "b"] and len({r.cost_of_living for r in scored}) == 1
+    assert {r.device_count for r in scored} == {None, 0}
+
+
+def test_tuned_forests_stay_out_of_the_driver(spark, monkeypatch, tmp_path):
+    rows, data, grid = _training_rows(spark), str(tmp_path), [forest.ForestSettings(30, depth, 2, 1) for depth in (2, None)]
+    rows.select("hex_id", F.lit("2025-03-03").cast("date").alias("timestamp"), "device_count", "record_count", F.lit(0).cast("long").alias("shard_no")
+                ).write.parquet(f"{data}/daily_partials.parquet")
+    rows.select("hex_id", "cost_of_living").write.parquet(f"{data}/cell_labels.parquet")
+    rows.limit(9).select("hex_id", F.lit("x").alias("district")).write.parquet(f"{data}/cell_targets.parquet")
+    monkeypatch.setattr(forest, "tuning_grid", lambda: grid)
+    monkeypatch.setattr(forest, "fit_prepared", lambda *_: pytest.fail("fitted in the driver"))
+    assert sum(r.is_best for r in training.tune_from_daily(spark, data, f"{data}/tuned").collect()) == 1
+    assert training.refit_best_and_predict(spark, data, f"{data}/refitted").count() == 9
