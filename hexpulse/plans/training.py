@@ -540,6 +540,6 @@ def tune_and_retrain_from_files(spark: SparkSession, features_path: str, labels_
     sources = [fingerprint(spark, features_path), fingerprint(spark, labels_path)]
     _, best = tune(journal, labels.labels_with_features(label_rows, featured), sources, grid)
     settings = grid[best["candidate"]]
-    stages = saved_self_training(journal, featured, label_rows, sources, settings)
+    stages = saved_self_training(journal, featured, label_rows, sources, settings, forest.grow_forest)
     return _metric_frame(spark, [(i, *_candidate_values(settings)[:4], s.n_train, s.n_validation, s.rmse) for i, s in enumerate(stages, 1)],
                          [("stage", IntegerType()), *CANDIDATE_FIELDS[:4], ("n_train", LongType()), ("n_validation", LongType()), ("rmse", DoubleType())])

@@ -130,3 +130,12 @@ def test_tuned_forests_stay_out_of_the_driver(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(forest, "fit_prepared", lambda *_: pytest.fail("fitted in the driver"))
     assert sum(r.is_best for r in training.tune_from_daily(spark, data, f"{data}/tuned").collect()) == 1
     assert training.refit_best_and_predict(spark, data, f"{data}/refitted").count() == 9
+
+
+def test_retrained_forests_stay_out_of_the_driver(spark, monkeypatch, tmp_path):
+    rows, data, grid = _training_rows(spark), str(tmp_path), [forest.ForestSettings(30, depth, 2, 1) for depth in (2, None)]
+    for name, columns in (("features", ["hex_id", *forest.FEATURES]), ("labels", ["hex_id", "cost_of_living"])):
+        rows.select(*columns).write.option("header", True).csv(f"{data}/{name}")
+    monkeypatch.setattr(forest, "fit_prepared", lambda *_: pytest.fail("fitted in the driver"))
+    stages = training.tune_and_retrain_from_files(spark, f"{data}/features", f"{data}/labels", f"{data}/retrained", grid).collect()
+    assert [(s.n_train, s.n_validation) for s in stages] == [(360, 40)] * 2 and all(0 < s.rmse < 0.3 for s in stages)
