@@ -260,11 +260,6 @@ def _placed(rows: DataFrame, *more: str) -> DataFrame:
     return rows.select(shuffle_order(["hex_id"])[0].alias("_place"), *FEATURES, LABEL, *more)
 
 
-def _sorted_values(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    rows = rows.sort_values(["_place", *FEATURES, LABEL])
-    return rows[FEATURES].to_numpy(float), rows[LABEL].to_numpy(float)
-
-
 def grow_forest(rows: DataFrame, settings: ForestSettings = PREDICTION_FOREST) -> DataFrame:
     """A forest fitted on rows as a saved table of nodes, as from saved_nodes; tasks grow some trees each.
 
@@ -274,14 +269,13 @@ def grow_forest(rows: DataFrame, settings: ForestSettings = PREDICTION_FOREST) -
     if not 0 < rows.count() <= ROWS_TO_GROW:
         return saved_nodes(rows.sparkSession, fit_forest(rows, settings))
     groups = math.ceil(settings.n_estimators / TREES_GROWN)
+    n_trees, seed, depth = settings.n_estimators, settings.seed, settings.max_depth
+    limits = settings.min_samples_leaf, settings.features_per_split(), settings.rows_to_split()
 
     def grow(rows: pd.DataFrame) -> pd.DataFrame:
         first = int(rows["group"].iloc[0]) * TREES_GROWN
-        x, y = _sorted_values(rows)
-        return trees.grow(
-            x, y, np.arange(first, min(first + TREES_GROWN, settings.n_estimators)), settings.seed,
-            len(y) if settings.max_depth is None else settings.max_depth, settings.min_samples_leaf,
-            settings.features_per_split(), settings.rows_to_split())
+        x, y = trees.in_order(rows, FEATURES, LABEL)
+        return trees.grow(x, y, np.arange(first, min(first + TREES_GROWN, n_trees)), seed, len(y) if depth is None else depth, *limits)
 
     path = run_dir(rows.sparkSession, "forest")
     dealt = _placed(rows).withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
@@ -372,23 +366,26 @@ def grown_errors(folded: DataFrame, groups: list[list[ForestSettings]], folds: l
     stages = [[sorted({f(c) for c in group}) for f in (lambda c: c.n_estimators, ForestSettings.mllib_depth, ForestSettings.rows_to_split)]
               for group in groups]
     work = [(g, f, *some) for g, (counts, _, _) in enumerate(stages) for f in folds for some in itertools.pairwise(_tree_bounds(counts))]
+    limits = [(group[0].seed, group[0].min_samples_leaf, group[0].features_per_split()) for group in groups]
     columns = ["group", "fold", "kind", "n", "label", "spread", "setting", "upto", "total"]
 
     def errors(rows: pd.DataFrame) -> pd.DataFrame:
         g, f, first, last = work[rows["work"].iloc[0]]
-        (_, depths, splits), one = stages[g], groups[g][0]
+        _, depths, splits = stages[g]
         held = rows[rows["fold"] == f].astype({LABEL: float}).sort_values([*FEATURES, LABEL]).groupby(FEATURES)[LABEL]
         kinds = held.agg(n="size", label="mean", spread="var").reset_index()  # rows of like features
         if not len(kinds):
             return pd.DataFrame(columns=columns)
-        grown = trees.grow_some(*_sorted_values(rows[rows["fold"] != f]), np.arange(first, last), one.seed, depths[-1],
-                           one.min_samples_leaf, one.features_per_split())
-        totals = sum(trees.staged_sums(nodes, kinds[FEATURES].to_numpy(float), depths, splits) for nodes in grown)
-        kinds["spread"] = kinds["spread"].fillna(0) * (kinds["n"] - 1)  # squared distances from the mean label
-        kinds = kinds.assign(group=g, fold=f, kind=np.arange(len(kinds)), upto=last)
-        return pd.concat([kinds.assign(setting=setting, total=total) for setting, total in enumerate(totals.T)])[columns]
-
-    dealt = _placed(folded, "fold").withColumn("work", F.explode(F.sequence(F.lit(0), F.lit(len(work) - 1))))
+        x, y = trees.in_order(rows[rows["fold"] != f], FEATURES, LABEL)
+        totals = trees.grown_sums(x, y, np.arange(first, last), *limits[g], kinds[FEATURES].to_numpy(float), depths, splits)
+        spread = kinds["spread"].fillna(0) * (kinds["n"] - 1)  # squared distances from the mean label
+        each = [np.tile(c, totals.shape[1]) for c in (np.arange(len(kinds)), kinds["n"], kinds["label"], spread)]
+        setting = np.repeat(np.arange(totals.shape[1]), len(kinds))
+        return pd.DataFrame(dict(zip(columns, [g, f, *each, setting, last, totals.T.ravel()])))
+
+    # Several tasks copy the rows for each piece of work.
+    dealt = _placed(folded, "fold").repartition(folded.sparkSession.sparkContext.defaultParallelism).withColumn(
+        "work", F.explode(F.sequence(F.lit(0), F.lit(len(work) - 1))))
     sums = dealt.repartition(len(work), "work").groupBy("work").applyInPandas(
         errors, "group int, fold int, kind int, n long, label double, spread double, setting int, upto int, total double")
     counts = sorted({c.n_estimators for group in groups for c in group})

@@ -47,51 +47,115 @@ def grow(x: np.ndarray, y: np.ndarray, trees: np.ndarray, seed: int, depth: int,
     return pd.concat(grow_some(x, y, trees, seed, depth, leaf, tried, to_split))
 
 
+def in_order(rows: pd.DataFrame, features: list[str], label: str) -> tuple[np.ndarray, np.ndarray]:
+    """Features and labels of rows in the order of _place, so that the same rows give the same trees."""
+    rows = rows.sort_values(["_place", *features, label])
+    return rows[features].to_numpy(float), rows[label].to_numpy(float)
+
+
 def grow_some(x: np.ndarray, y: np.ndarray, trees: np.ndarray, seed: int, depth: int, leaf: int, tried: int, to_split: int = 2) -> Iterator[pd.DataFrame]:
     """As grow, but gives some trees at a time, so that the nodes of all need not fit in memory."""
     cuts = [thresholds(column) for column in x.T]
-    bins = np.column_stack([np.searchsorted(c, column) for c, column in zip(cuts, x.T)])
-    alike, group = np.unique(bins, axis=0, return_inverse=True)  # rows that no threshold separates
+    for some, levels in _grown(x, y, cuts, trees, seed, depth, leaf, tried, to_split):
+        yield _nodes(some, levels, cuts)
+
+
+def grown_sums(x: np.ndarray, y: np.ndarray, trees: np.ndarray, seed: int, leaf: int, tried: int, held: np.ndarray, depths: list[int], splits: list[int]) -> np.ndarray:
+    """staged_sums of the rows held for the trees that grow gives for the greatest of depths.
+
+    Rows go down while the trees grow, so that no nodes are kept.  depths ascend.
+    """
+    cuts = [thresholds(column) for column in x.T]
+    below, kind = np.unique(_bins(held, cuts), axis=0, return_inverse=True)
+    sums = np.zeros((len(below), len(depths) * len(splits)))
+    for some, levels in _grown(x, y, cuts, trees, seed, depths[-1], leaf, tried, 2):
+        sums += _sums(len(some), levels, below.ravel(), len(cuts), depths, splits)
+    return sums[kind.ravel()]
+
+
+def _bins(x: np.ndarray, cuts: list[np.ndarray]) -> np.ndarray:
+    return np.column_stack([np.searchsorted(c, column) for c, column in zip(cuts, x.T)])
+
+
+def _grown(x, y, cuts, trees, seed, depth, leaf, tried, to_split) -> Iterator[tuple[np.ndarray, Iterator[tuple]]]:
+    """Some of the trees at a time, with their levels."""
+    alike, group = np.unique(_bins(x, cuts), axis=0, return_inverse=True)  # rows that no threshold separates
     at_once = max(1, ROWS_AT_ONCE // len(alike))
     for at in range(0, len(trees), at_once):
-        yield _grow_together(alike, group.ravel(), y, cuts, trees[at:at + at_once], seed, depth, leaf, tried, to_split)
+        some = trees[at:at + at_once]
+        yield some, _levels(alike, group.ravel(), y, some, seed, depth, leaf, tried, to_split)
+
 
+def _levels(bins, group, y, trees, seed, depth, leaf, tried, to_split) -> Iterator[tuple]:
+    """From the roots down, each level's nodes: tree, feature (-1 for a leaf), cut, rows and prediction.
 
-def _grow_together(bins, group, y, cuts, trees, seed, depth, leaf, tried, to_split) -> pd.DataFrame:
+    The next level has the two children of each split node, in the same order.
+    """
     drawn = (np.random.default_rng([seed, t]).poisson(1.0, len(y)) for t in trees)
     n, total = np.concatenate([[np.bincount(group, w, len(bins)), np.bincount(group, w * y, len(bins))] for w in drawn], axis=1)
     mean = total / np.maximum(n, 1)
     node, row = np.divmod(np.flatnonzero(n), len(bins))
     n, mean = n[n > 0], mean[n > 0]
-    random, tree, levels, first = np.random.default_rng([seed, trees[0], len(trees)]), trees, [], 0
+    features, bins = bins.shape[1], bins.ravel()
+    row *= features  # where a row's bins begin
+    random, tree = np.random.default_rng([seed, trees[0], len(trees)]), trees
     for level in range(depth + 1):
         size = np.bincount(node, n, len(tree))
         prediction = np.bincount(node, n * mean, len(tree)) / np.maximum(size, 1)
         feature, cut = np.full(len(tree), -1), np.zeros(len(tree), int)
         if level < depth and len(node):
-            _best_cuts(bins, node, row, n, mean - prediction[node], size, leaf, to_split, random.random((len(tree), len(cuts))).argsort(axis=1)[:, :tried], feature, cut)
+            _best_cuts(bins, node, row, n, mean - prediction[node], size, leaf, to_split, random.random((len(tree), features)).argsort(axis=1)[:, :tried], feature, cut)
+        yield tree, feature, cut, size, prediction
         split = feature >= 0
-        rank = np.cumsum(split) - 1
-        left = np.where(split, first + len(tree) + 2 * rank, -1)
-        levels.append(pd.DataFrame({"tree": tree, "feature": feature, "cut": cut, "left": left, "n_rows": size.astype(int), "prediction": prediction}))
         if not split.any():
             break
-        first, stays = first + len(tree), split[node]
+        stays = np.flatnonzero(split[node])
         node, row, n, mean = node[stays], row[stays], n[stays], mean[stays]
-        node = 2 * rank[node] + (bins[row, feature[node]] > cut[node])
+        node = 2 * (np.cumsum(split) - 1)[node] + (bins[row + feature[node]] > cut[node])
         tree = np.repeat(tree[split], 2)
-    nodes = pd.concat(levels, ignore_index=True)
-    order = np.argsort(nodes["tree"].to_numpy(), kind="stable")
-    number = np.empty(len(nodes), int)
-    number[order] = nodes.groupby("tree").cumcount().to_numpy()[order]
-    inner = nodes["left"].ge(0)
-    threshold = np.full(len(nodes), np.nan)
+
+
+def _nodes(trees, levels, cuts) -> pd.DataFrame:
+    """The nodes of all levels as in NODES."""
+    tree, feature, cut, size, prediction = map(np.concatenate, zip(*levels))
+    inner = feature >= 0
+    left = len(trees) + 2 * (np.cumsum(inner) - 1)
+    order = np.argsort(tree, kind="stable")
+    number = np.empty(len(tree), int)
+    number[order] = np.arange(len(tree)) - np.searchsorted(tree[order], tree[order])
+    threshold = np.full(len(tree), np.nan)
     for f, c in enumerate(cuts):
-        here = nodes["feature"].eq(f)
-        threshold[here] = c[nodes["cut"][here]]
-    child = lambda at: pd.Series(number[np.where(inner, at, 0)]).where(inner).astype("Int32")
-    return pd.DataFrame({"tree": nodes["tree"], "node": number, "feature": nodes["feature"].where(inner).astype("Int32"), "threshold": threshold,
-                         "left": child(nodes["left"]), "right": child(nodes["left"] + 1), "n_rows": nodes["n_rows"], "prediction": nodes["prediction"]})
+        threshold[feature == f] = c[cut[feature == f]]
+    whole = lambda of: pd.Series(pd.arrays.IntegerArray(of.astype(np.int32), ~inner))
+    child = lambda at: whole(number[np.where(inner, at, 0)])
+    return pd.DataFrame({"tree": tree, "node": number, "feature": whole(feature), "threshold": threshold,
+                         "left": child(left), "right": child(left + 1), "n_rows": size.astype(int), "prediction": prediction})
+
+
+def _sums(n_trees, levels, below, features, depths, splits) -> np.ndarray:
+    """For each row and each choice of depth and split, the sum over the trees of the prediction where the row stops."""
+    rows = len(below) // features
+    node, row = np.tile(np.arange(n_trees), rows), np.repeat(np.arange(rows) * features, n_trees)
+    pair, found, above = np.arange(len(node)), np.zeros((len(splits), len(node))), np.full(n_trees, np.inf)
+    sums = np.empty((rows, len(depths), len(splits)))
+    total = lambda: found.reshape(len(splits), rows, n_trees).sum(axis=2).T
+    for level, (_, feature, cut, size, prediction) in enumerate(levels):
+        inner, value = feature >= 0, prediction[node]
+        for i, split in enumerate(splits):
+            # Where the node above had too few rows, the row has stopped before.
+            stops = (above >= split) & (~inner | (size < split) | (level in depths))
+            here = np.flatnonzero(stops[node])
+            found[i, pair[here]] = value[here]
+        if level in depths:
+            sums[:, depths.index(level)] = total()
+        stays = np.flatnonzero(inner[node])
+        node, row, pair = node[stays], row[stays], pair[stays]
+        node = 2 * (np.cumsum(inner) - 1)[node] + (below[row + feature[node]] > cut[node])
+        above = np.repeat(size[inner], 2)
+    for i, depth in enumerate(depths):
+        if depth > level:
+            sums[:, i] = total()
+    return sums.reshape(rows, -1)
 
 
 def _best_cuts(bins, node, row, n, off, size, leaf, to_split, features, feature, cut) -> None:
@@ -100,10 +164,10 @@ def _best_cuts(bins, node, row, n, off, size, leaf, to_split, features, feature,
     best = np.where(size < to_split, np.inf, 1e-9 * error)  # less is a rounding error
     place = len(node).bit_length()
     for tried in features.T:
-        key = np.sort((node * MAX_BINS + bins[row, tried[node]] << place) + np.arange(len(node)))  # faster than argsort
+        key = np.sort((node * MAX_BINS + bins[row + tried[node]] << place) + np.arange(len(node)))  # faster than argsort
         order, key = key & (1 << place) - 1, key >> place
         last = np.flatnonzero(np.r_[key[1:] != key[:-1], True])
-        at, value = np.divmod(key[last], MAX_BINS)
+        at, value = key[last] // MAX_BINS, key[last] % MAX_BINS
         start = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
         count, total = np.cumsum(n[order])[last], np.cumsum((n * off)[order])[last]
         before = np.repeat(np.r_[0, start[1:]], np.diff(np.r_[start, len(at)])) - 1

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -455,20 +456,16 @@ def tuning_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.labels_with_features(tables.read_table(spark, data_dir, "cell_labels"), feats)
 
 
-def grid_search(spark: SparkSession, rows: DataFrame, grid: list[ForestSettings] | None = None):
-    """Fold scores of every grid candidate on the 90% part of rows.
-
-    Returns (fitting rows, candidates, {forest_key: [(fold, n, mse)]}).
-    """
-    grid = grid or forest.tuning_grid()
-    fitting = tables.materialize(_fitting_part(rows))
+def grid_search(spark: SparkSession, fitting: DataFrame, grid: list[ForestSettings]) -> dict[tuple, list[tuple[int, int, float]]]:
+    """Fold scores of every grid candidate on the fitting part of the rows, as {forest_key: [(fold, n, mse)]}."""
     folded = tables.materialize(sampling.kfold_assign(fitting))
-    return fitting, grid, forest.fold_scores(folded, grid, parallelism=_parallelism(spark))
+    return forest.fold_scores(folded, grid, parallelism=_parallelism(spark))
 
 
 def grid_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidate's validation MSE on every fold (216 x 5 rows)."""
-    _, grid, scores = grid_search(spark, tuning_rows(spark, data_dir))
+    grid = forest.tuning_grid()
+    scores = grid_search(spark, tables.materialize(_fitting_part(tuning_rows(spark, data_dir))), grid)
     rows = [(*_candidate_values(c), f, n, m) for c in grid for f, n, m in scores[c.forest_key()]]
     return _metric_frame(spark, rows, [*CANDIDATE_FIELDS, ("fold", IntegerType()),
                                        ("n_validation", LongType()), ("mse", DoubleType())])
@@ -477,18 +474,17 @@ def grid_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 SCORED_FIELDS = StructType([StructField(n, t) for n, t in [("candidate", IntegerType()), *CANDIDATE_FIELDS, ("mean_mse", DoubleType())]])
 
 
-def tune(journal: StageJournal, rows: DataFrame, made_of: list, grid: list[ForestSettings] | None = None) -> tuple[DataFrame, Row]:
+def tune(journal: StageJournal, fitting: DataFrame, made_of: list, grid: list[ForestSettings]) -> tuple[DataFrame, Row]:
     """(mean error of every candidate, the best one's row) from a grid search, as the stage candidate_errors.
 
-    Ties go to the first candidate.
+    fitting is the part of the rows to fit on.  Ties go to the first candidate.
     """
-    grid = grid or forest.tuning_grid()
 
     def search() -> DataFrame:
-        _, _, scores = grid_search(journal.spark, rows, grid)
+        scores = grid_search(journal.spark, fitting, grid)
         folds = [scores[c.forest_key()] for c in grid]
-        return journal.spark.createDataFrame([(i, *_candidate_values(c), sum(m for _, _, m in f) / len(f))
-                                              for i, (c, f) in enumerate(zip(grid, folds))], SCORED_FIELDS)
+        means = [(i, *_candidate_values(c), sum(m for _, _, m in f) / len(f)) for i, (c, f) in enumerate(zip(grid, folds))]
+        return journal.spark.createDataFrame(pa.table(list(map(pa.array, zip(*means))), SCORED_FIELDS.names), SCORED_FIELDS)
 
     scored = journal.table("candidate_errors", [*made_of, grid], search, lambda df: df.orderBy("candidate"))
     return scored, scored.orderBy(F.nanvl("mean_mse", F.lit(float("inf"))), "candidate").first()
@@ -501,18 +497,24 @@ def tune_from_daily(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return scored.select(*[n for n, _ in CANDIDATE_FIELDS], "mean_mse", (F.col("candidate") == best).alias("is_best"))
 
 
+def saved_fitting_part(journal: StageJournal, made_of: list, rows: Callable[[], DataFrame]) -> DataFrame:
+    """The 90% part of rows as a stage of a job, on which it tunes and then fits."""
+    return journal.table("fitting_rows", made_of, lambda: _fitting_part(rows()))
+
+
 def _tuned_forest(journal: StageJournal, data_dir: str) -> tuple[DataFrame, int, RandomForestRegressionModel | DataFrame]:
     """The candidates' errors, the best one, and its forest, from saved partials and labels."""
     sources = [fingerprint(journal.spark, tables.table_path(data_dir, name)) for name in ("daily_partials", "cell_labels")]
     rows = journal.table("labels_with_features", sources, lambda: tuning_rows(journal.spark, data_dir))
-    scored, best = tune(journal, rows, [journal.key("labels_with_features")])
-    settings = forest.tuning_grid()[best["candidate"]]
+    fitting, grid = saved_fitting_part(journal, [journal.key("labels_with_features")], lambda: rows), forest.tuning_grid()
+    scored, best = tune(journal, fitting, [journal.key("fitting_rows")], grid)
+    settings = grid[best["candidate"]]
 
     def refit(path: str) -> dict:
-        forest.save_model(forest.grow_forest(_fitting_part(rows), settings), path)
+        forest.save_model(forest.grow_forest(fitting, settings), path)
         return {"settings": dict(zip([n for n, _ in CANDIDATE_FIELDS], _candidate_values(settings))), "mean_mse": best["mean_mse"]}
 
-    entry = journal.step("best_forest", [journal.key("labels_with_features"), settings], refit)
+    entry = journal.step("best_forest", [journal.key("fitting_rows"), settings], refit)
     return scored, best["candidate"], forest.load_model(journal.spark, entry["path"])
 
 
@@ -538,7 +540,8 @@ def tune_and_retrain_from_files(spark: SparkSession, features_path: str, labels_
     featured = tables.materialize(tables.read_csv_checked(spark, features_path, tables.HEX_FEATURES))
     label_rows = tables.materialize(tables.read_csv_checked(spark, labels_path, tables.CELL_LABELS))
     sources = [fingerprint(spark, features_path), fingerprint(spark, labels_path)]
-    _, best = tune(journal, labels.labels_with_features(label_rows, featured), sources, grid)
+    fitting = saved_fitting_part(journal, sources, lambda: labels.labels_with_features(label_rows, featured))
+    _, best = tune(journal, fitting, [journal.key("fitting_rows")], grid)
     settings = grid[best["candidate"]]
     stages = saved_self_training(journal, featured, label_rows, sources, settings, forest.grow_forest)
     return _metric_frame(spark, [(i, *_candidate_values(settings)[:4], s.n_train, s.n_validation, s.rmse) for i, s in enumerate(stages, 1)],

@@ -99,6 +99,16 @@ def test_sums_over_cut_trees_follow_each_row_down():
             assert total == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("at_once", [500, 10 ** 6])
+def test_rows_that_go_down_growing_trees_end_where_the_nodes_send_them(monkeypatch, at_once):
+    monkeypatch.setattr(trees, "ROWS_AT_ONCE", at_once)
+    x, y = _table(260)
+    held, depths, splits = np.r_[x[200:], x[200:205], [[-1.0, 99.0, 0.5]]], [0, 3, 40], [4, 5, 20]
+    found = trees.grown_sums(x[:200], y[:200], np.arange(30, 41), 3, 2, 1, held, depths, splits)
+    nodes = trees.grow(x[:200], y[:200], np.arange(30, 41), seed=3, depth=40, leaf=2, tried=1)
+    assert found == pytest.approx(trees.staged_sums(nodes, held, depths, splits)) and found.shape == (66, 9)
+
+
 def _training_rows(spark):
     return spark.range(400).select(
         F.format_string("88%013x", F.col("id")).alias("hex_id"), (F.col("id") % 17).alias("device_count"),
@@ -132,6 +142,17 @@ def test_tuned_forests_stay_out_of_the_driver(spark, monkeypatch, tmp_path):
     assert training.refit_best_and_predict(spark, data, f"{data}/refitted").count() == 9
 
 
+def test_the_best_forest_is_fitted_on_the_rows_of_the_search(spark, monkeypatch, tmp_path):
+    rows, data, splits, split = _training_rows(spark), str(tmp_path), [], sampling.holdout_split
+    rows.select("hex_id", F.lit("2025-03-03").cast("date").alias("timestamp"), "device_count", "record_count", F.lit(0).cast("long").alias("shard_no")
+                ).write.parquet(f"{data}/daily_partials.parquet")
+    rows.select("hex_id", "cost_of_living").write.parquet(f"{data}/cell_labels.parquet")
+    monkeypatch.setattr(sampling, "holdout_split", lambda rows: splits.append(rows) or split(rows))
+    monkeypatch.setattr(forest, "tuning_grid", lambda: [forest.ForestSettings(30, depth, 2, 1) for depth in (2, None)])
+    first = training.tune_from_daily(spark, data, f"{data}/tuned").collect()
+    assert len(splits) == 1 and training.tune_from_daily(spark, data, f"{data}/tuned").collect() == first and len(splits) == 1
+
+
 def test_retrained_forests_stay_out_of_the_driver(spark, monkeypatch, tmp_path):
     rows, data, grid = _training_rows(spark), str(tmp_path), [forest.ForestSettings(30, depth, 2, 1) for depth in (2, None)]
     for name, columns in (("features", ["hex_id", *forest.FEATURES]), ("labels", ["hex_id", "cost_of_living"])):
