@@ -112,23 +112,24 @@ class DailyStore:
     def forget(self, devices: DataFrame) -> list[str]:
         """Erase devices (device_id) from the saved pings and correct the daily table and saved features.
 
-        Only days that hold such devices are written again.  The new version is
+        Only days that hold such devices are written again, and only the pings of such
+        devices are counted: their counts are taken off the saved ones.  The new version is
         committed first, then folders with the old rows are removed if this object
         made them; the others are returned, for their owner to remove.  They no longer
         count, and the same request can be repeated at any time.
         """
         meta, devices = self.daily.meta(), devices.where("device_id is not null").select("device_id").distinct()
         known = self._landed_rows(meta, [*self._days(meta["version"]), *meta["earlier_days"]])
-        touched = tables.materialize(known.join(devices, "device_id", "left_semi").select(*KEYS).distinct())
-        days = [r["day"] for r in touched.select("day").distinct().collect()]
+        erased = tables.materialize(activity.daily_activity(known.join(devices, "device_id", "left_semi")))
+        days = [r["day"] for r in erased.select("day").distinct().collect()]
         replaced = meta.get("replaced", [])
         if days:
             new_path = self._land(self._landed_rows(meta, days).join(devices, "device_id", "left_anti"), f"kept-{uuid.uuid4().hex}")
-            recount = activity.daily_activity(self.spark.read.schema(PLACED).parquet(new_path).join(touched, KEYS, "left_semi"))
+            recount = self._without(erased, days, self.spark.read.schema(PLACED).parquet(new_path))
             wanted = {f"day={day}" for day in days}
             replaced = sorted({*replaced, *[f for load in meta["landed"] for f in tables.list_files(self.spark, load, "day=", files=False)
                                             if f.rsplit("/", 1)[1] in wanted]})
-            self._replace(meta, days, touched, recount, None, [*meta["landed"], new_path], replaced)
+            self._replace(meta, days, erased.select(*KEYS), recount, None, [*meta["landed"], new_path], replaced)
         if self.features.exists():
             self.save_features()
         own = tuple(f"{path.removeprefix('file:')}/" for path in self._landed_here)
@@ -138,6 +139,18 @@ class DailyStore:
             left.remove(folder)
         return left
 
+    def _without(self, erased: DataFrame, days: list, left: DataFrame) -> DataFrame:
+        """The saved cell-days that erased counts, less its counts; those without any ping left are dropped.
+
+        A device is erased from all its cell-days, so distinct devices can be subtracted too.
+        """
+        gone = erased.select(*KEYS, F.col("device_count").alias("gone_devices"), F.col("record_count").alias("gone_records"))
+        nameless = left.where("device_id is null").select(*KEYS).distinct().withColumn("nameless", F.lit(True))
+        saved = self.read().where(F.col("day").isin(days)).join(gone, KEYS).join(nameless, KEYS, "left")
+        return saved.where("record_count > gone_records or nameless").select(
+            *KEYS, (F.col("device_count") - F.col("gone_devices")).alias("device_count"),
+            (F.col("record_count") - F.col("gone_records")).alias("record_count"))
+
     def _days(self, version: int) -> list[str]:
         """The days that a version wrote."""
         folders = tables.list_files(self.spark, self.daily._version_dir(version), "day=", files=False)

@@ -132,3 +132,20 @@ def test_cell_ids_have_exactly_fifteen_digits(spark):
     texts = spark.createDataFrame([(good,), (good + "\n",), ("\t" + good.upper() + " \r\n",), (good + "f",)], "id string")
     assert [r[0] for r in texts.select(is_cell_id("id")).collect()] == [True, False, False, False]
     assert [r[0] for r in texts.select(is_cell_id(normalized_cell("id"))).collect()] == [True, True, True, False]
+
+
+def test_forgetting_counts_only_the_pings_it_erases(spark, scratch, monkeypatch):
+    load = lambda *rows: spark.createDataFrame(rows, "device_id long, hex_id string, day string").withColumn("day", F.to_date("day"))
+    store = DailyStore(spark, scratch)
+    store.merge(load((1, "a", "2025-03-01"), (1, "a", "2025-03-01"), (2, "a", "2025-03-01"), (2, "a", "2025-03-01"),
+                     (None, "a", "2025-03-01"), (1, "b", "2025-03-01"), (None, "b", "2025-03-01"), (1, "c", "2025-03-01"),
+                     (2, "d", "2025-03-01"), (None, "e", "2025-03-01"), (2, "a", "2025-03-02"), (1, None, "2025-03-02")), "first")
+    store.merge(load((1, "a", "2025-03-01"), (3, "a", "2025-03-01")), "second")
+    counted, count = [], activity.daily_activity
+    monkeypatch.setattr(activity, "daily_activity", lambda placed: counted.extend(r.device_id for r in placed.collect()) or count(placed))
+    for _ in range(2):
+        store.forget(load((1, "x", "2025-03-09"), (1, "y", "2025-03-09"), (None, "a", "2025-03-01"), (9, "a", "2025-03-01")))
+        assert sorted((r.hex_id or "", str(r.day), r.device_count, r.record_count) for r in store.read().collect()) == [
+            ("", "2025-03-02", 1, 1),  # a cell-day without a cell keeps its counts
+            ("a", "2025-03-01", 2, 3), ("a", "2025-03-02", 1, 1), ("b", "2025-03-01", 0, 0), ("d", "2025-03-01", 1, 1), ("e", "2025-03-01", 0, 0)]
+    assert counted == [1] * 6
