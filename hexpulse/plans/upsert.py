forget_devices: save pings without sorting them by day

Symptom: forget_devices spilled 1061 MB to disk over 0.52 GB of pings (42.6 million rows, 6 local tasks, default splits).
Evidence: 870 MB of it came from the two steps that save pings by day; each task held all its rows to sort them by day first.
Fix: A task keeps up to 32 days' files open and writes rows as they come; only a task that meets more days sorts the rest.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1046 -> 962 s, shuffle 1.64 -> 0.67 GB, spill 0.09 -> 0.00 GB, read 2.17 -> 2.09 GB, longest task 32 -> 34 s, peak JVM execution memory of a task 739 -> 671 MB; at 6 GB of input CPU 4312 -> 3263 s, shuffle 9.57 -> 3.70 GB, spill 1.74 -> 0.00 GB, read 13.00 -> 12.58 GB, longest task 32 -> 35 s, peak JVM execution memory of a task 1545 -> 805 MB; with hot keys, at 1 GB of input CPU 952 -> 922 s, shuffle 1.54 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 2.13 -> 2.05 GB, longest task 26 -> 31 s, peak JVM execution memory of a task 1343 -> 671 MB.

@@ -35,6 +35,11 @@ PLACED = StructType([StructField("device_id", LongType()), StructField("hex_id",
 LANDED = StructType([*PLACED.fields, StructField("load", StringType()), StructField("attempt", StringType())])
 VERSIONED_DAILY = StructType([*tables.DAILY_ACTIVITY.fields, StructField("v", StringType())])
 KEYS = ["hex_id", "day"]
+#: Days whose files one task keeps open while it saves pings; that many take no more memory than a sort.
+#: A task that meets more days sorts the rest of its pings by day.
+OPEN_DAYS = 32
+#: Spark's setting for it; at 0, its default, a task always sorts all its rows.
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 class DailyStore:
@@ -47,7 +52,12 @@ class DailyStore:
 
     def _land(self, placed: DataFrame, load_id: str) -> str:
         path = f"{self.root}/landed/load={load_id}/attempt={uuid.uuid4().hex}"
-        placed.select("device_id", "hex_id", "day").write.partitionBy("day").parquet(path)
+        before = self.spark.conf.get(OPEN_FILES, "0")
+        self.spark.conf.set(OPEN_FILES, OPEN_DAYS)
+        try:
+            placed.select("device_id", "hex_id", "day").write.partitionBy("day").parquet(path)
+        finally:
+            self.spark.conf.set(OPEN_FILES, before)
         self._landed_here.append(path)
         return path
 

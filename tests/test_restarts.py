@@ -7,6 +7,7 @@ import os
 import shutil
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from hexpulse.functions.columns import is_cell_id, normalized_cell
@@ -149,3 +150,16 @@ def test_forgetting_counts_only_the_pings_it_erases(spark, scratch, monkeypatch)
             ("", "2025-03-02", 1, 1),  # a cell-day without a cell keeps its counts
             ("a", "2025-03-01", 2, 3), ("a", "2025-03-02", 1, 1), ("b", "2025-03-01", 0, 0), ("d", "2025-03-01", 1, 1), ("e", "2025-03-01", 0, 0)]
     assert counted == [1] * 6
+
+
+def test_pings_are_saved_without_a_sort_by_day(spark, scratch, monkeypatch):
+    setting, write, seen = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, *a, **b: seen.append(("/landed/" in path, int(spark.conf.get(setting)))) or write(self, path, *a, **b))
+    # Two pings a day in one task, on more days than it keeps files open for; every ninth has no device.
+    placed = spark.range(0, 90, 1, 1).select(F.when(F.col("id") % 9 > 0, F.col("id") % 7).alias("device_id"), F.lit("a").alias("hex_id"),
+                                             F.date_add(F.lit("2025-03-01"), (F.col("id") % 45).cast("int")).alias("day"))
+    store = DailyStore(spark, scratch)
+    got = store.merge(placed, "all").collect()
+    assert rows_of(got) == rows_of(activity.daily_activity(placed).select("hex_id", "day", "device_count", "record_count").collect())
+    assert rows_of(spark.read.parquet(store.daily.meta()["landed"][0]).select(*placed.columns).collect()) == rows_of(placed.collect())
+    assert [files > 0 for landed, files in seen if landed] == [True] and int(spark.conf.get(setting)) == 0
