forget_devices: do not shuffle all pings to leave out a few devices

Symptom: forget_devices shuffled 1181 MB over 0.52 GB of pings (42.6 million rows, 6 local tasks, default splits).
Evidence: 649 MB of it dealt out every saved ping by device, because Spark could not tell that the list of devices was short.
Fix: The list is kept on disk for the run, so Spark knows its size and broadcasts a short one; a long one is joined as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1046 -> 962 s, shuffle 1.64 -> 0.67 GB, spill 0.09 -> 0.00 GB, read 2.17 -> 2.09 GB, longest task 32 -> 34 s, peak JVM execution memory of a task 739 -> 671 MB; at 6 GB of input CPU 4312 -> 3263 s, shuffle 9.57 -> 3.70 GB, spill 1.74 -> 0.00 GB, read 13.00 -> 12.58 GB, longest task 32 -> 35 s, peak JVM execution memory of a task 1545 -> 805 MB; with hot keys, at 1 GB of input CPU 952 -> 922 s, shuffle 1.54 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 2.13 -> 2.05 GB, longest task 26 -> 31 s, peak JVM execution memory of a task 1343 -> 671 MB.

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
@@ -128,7 +129,8 @@ class DailyStore:
         made them; the others are returned, for their owner to remove.  They no longer
         count, and the same request can be repeated at any time.
         """
-        meta, devices = self.daily.meta(), devices.where("device_id is not null").select("device_id").distinct()
+        meta, devices = self.daily.meta(), devices.where("device_id is not null").select("device_id").distinct().persist(StorageLevel.DISK_ONLY)
+        devices.count()  # once they are kept, Spark knows their size and need not shuffle all pings to join a short list
         known = self._landed_rows(meta, [*self._days(meta["version"]), *meta["earlier_days"]])
         erased = tables.materialize(activity.daily_activity(known.join(devices, "device_id", "left_semi")))
         days = [r["day"] for r in erased.select("day").distinct().collect()]
@@ -140,6 +142,7 @@ class DailyStore:
             replaced = sorted({*replaced, *[f for load in meta["landed"] for f in tables.list_files(self.spark, load, "day=", files=False)
                                             if f.rsplit("/", 1)[1] in wanted]})
             self._replace(meta, days, erased.select(*KEYS), recount, None, [*meta["landed"], new_path], replaced)
+        devices.unpersist()
         if self.features.exists():
             self.save_features()
         own = tuple(f"{path.removeprefix('file:')}/" for path in self._landed_here)

@@ -163,3 +163,14 @@ def test_pings_are_saved_without_a_sort_by_day(spark, scratch, monkeypatch):
     assert rows_of(got) == rows_of(activity.daily_activity(placed).select("hex_id", "day", "device_count", "record_count").collect())
     assert rows_of(spark.read.parquet(store.daily.meta()["landed"][0]).select(*placed.columns).collect()) == rows_of(placed.collect())
     assert [files > 0 for landed, files in seen if landed] == [True] and int(spark.conf.get(setting)) == 0
+
+
+def test_forgetting_a_few_devices_does_not_shuffle_all_pings(spark, scratch, monkeypatch):
+    store, land, plans = DailyStore(spark, scratch), DailyStore._land, []
+    placed = spark.range(60).select((F.col("id") % 6).alias("device_id"), F.lit("a").alias("hex_id"), F.lit("2025-03-01").cast("date").alias("day"))
+    store.merge(placed, "all")
+    monkeypatch.setattr(DailyStore, "_land", lambda self, kept, load_id: plans.append(
+        kept._jdf.queryExecution().executedPlan().toString()) or land(self, kept, load_id))
+    store.forget(spark.createDataFrame([(1,), (1,), (None,), (4,)], "device_id long"))
+    assert [(r.device_count, r.record_count) for r in store.read().collect()] == [(4, 40)]
+    assert len(plans) == 1 and "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
